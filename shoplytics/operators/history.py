@@ -50,7 +50,7 @@ def count_regressions(funnel: DataFrame) -> DataFrame:
     (window, type, batch_time, count) is reported once.
     """
     distinct_rows = (funnel.where(F.col("event_type").isNotNull())
-                     .groupBy("window_start", "event_type", "batch_time", "unique_users").agg())
+                     .select("window_start", "event_type", "batch_time", "unique_users").distinct())
     earlier = (Window.partitionBy("window_start", "event_type")
                .orderBy(F.unix_micros(F.col("batch_time")))
                .rangeBetween(Window.unboundedPreceding, -1))

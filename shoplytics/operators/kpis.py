@@ -62,7 +62,7 @@ def distinct_users(events: DataFrame, keys: list[str], user: str = "user_id") ->
     Reduces to distinct (keys, user) first, then counts; both steps aggregate
     map-side, so no task ever holds a whole hot group.
     """
-    pairs = events.groupBy(*keys, user).agg()
+    pairs = events.select(*keys, user).distinct()
     return pairs.groupBy(*keys).agg(F.count(user).alias("unique_users"))
 
 

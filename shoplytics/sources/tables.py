@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Raw messages as a stream source delivers them.
 EVENT_MESSAGES = "event_messages"
@@ -29,9 +31,24 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """A timestamp without time zone, read as a UTC wall clock, as an instant.
+
+    Independent of the session time zone: the wall clock is first moved from
+    UTC into the session zone, then cast (which reads it in that zone).
+    """
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall_clock).cast("timestamp")
+
+
+def as_utc_instants(df: DataFrame) -> DataFrame:
+    """Turn every ``timestamp_ntz`` column (stored UTC wall clocks) into a timestamp."""
+    ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
+    return df.withColumns({name: utc_instant(F.col(name)) for name in ntz}) if ntz else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of the folder."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one table of the folder; stored UTC wall clocks become timestamps."""
+    return as_utc_instants(spark.read.parquet(table_path(folder, name)))
 
 
 def read_event_messages(spark: SparkSession, folder: str) -> DataFrame:
