@@ -23,17 +23,22 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Repeats are kept and undecodable messages become rows of nulls. ``keep``
     names message columns (such as ``partition`` and ``offset``) to carry
-    along. Only the payload fields a later step uses are decoded: the
-    optimizer prunes the JSON schema to them.
+    along.
+
+    The payload is decoded exactly once per message. The decoded fields are
+    emitted through a one-row generator (``inline``): a later filter on a
+    decoded field, such as dropping rows without an event time, then stays
+    above the decoding instead of being pushed below it, where the optimizer
+    would inline the JSON parse once per reference.
     """
     parsed = messages.select(*keep, parse_event_payload(F.col("value")).alias("_event"))
-    return parsed.select(
-        *keep,
+    event = F.struct(
         F.col("_event.user_id").alias("user_id"),
         F.col("_event.product_id").alias("product_id"),
         F.col("_event.event_type").alias("event_type"),
         parse_event_time(F.col("_event.timestamp")).alias("event_time"),
     )
+    return parsed.select(*keep, F.inline(F.array(event)))
 
 
 def decode_raw_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -72,8 +77,9 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
               .when(e["product_id"].isNull(), F.lit("product_id"))
               .when(e["event_type"].isNull(), F.lit("event_type"))
               .when(event_time.isNull(), F.lit("event_time")))
-    return (parsed.select("partition", "offset", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    # Emitted through a generator so the filter below does not re-parse.
+    reasons = parsed.select("partition", "offset", F.inline(F.array(F.struct(reason.alias("reason")))))
+    return reasons.where(F.col("reason").isNotNull())
 
 
 def event_type_audit(events: DataFrame) -> DataFrame:

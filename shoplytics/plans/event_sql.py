@@ -195,3 +195,14 @@ SELECT hour_start, position, product_id, clicks FROM (
         GROUP BY 1, 2))
 WHERE position <= 10
 """
+
+EVENT_CONSOLE_STREAM_SQL = PARSED_EVENTS + r"""
+SELECT user_id, product_id, event_type, time_text AS "timestamp" FROM parsed_events
+"""
+
+TREND_TABLE_UPSERT_SQL = PARSED_EVENTS + r"""
+SELECT date_trunc('minute', event_time) AS window_start,
+       date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end, event_type, count(*) AS "count"
+FROM parsed_events WHERE event_time IS NOT NULL
+GROUP BY event_type, date_trunc('minute', event_time)
+"""

@@ -65,5 +65,52 @@ def show_batch(df: DataFrame, rows: int = 20) -> None:
     df.show(n=rows, truncate=False)
 
 
+VERSION_PREFIX = "version="
+
+
 def versioned_path(path: str, version: int) -> str:
-    return os.path.join(path, f"version={version}")
+    return os.path.join(path, f"{VERSION_PREFIX}{version}")
+
+
+def _committed_versions(spark, path: str) -> list[int]:
+    """Versions of a keyed table whose write finished (a _SUCCESS marker exists)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(int(name[len(VERSION_PREFIX):]))
+    return sorted(versions)
+
+
+def read_versioned(spark, path: str) -> DataFrame | None:
+    """The newest committed version of a keyed table, or None if there is none."""
+    versions = _committed_versions(spark, path)
+    return spark.read.parquet(versioned_path(path, versions[-1])) if versions else None
+
+
+def merge_versioned(changed: DataFrame, path: str, keys: list[str], version: int) -> None:
+    """Upsert ``changed`` rows by ``keys`` into a versioned keyed table.
+
+    The new version is the newest committed version older than ``version``,
+    minus the changed keys, plus the changed rows, written whole to its own
+    folder. A replayed ``version`` rebuilds the same content from the same
+    base, so replays leave the table unchanged, and readers only ever see a
+    complete version in which no key appears twice. Keys compare null-safely.
+    """
+    spark = changed.sparkSession
+    older = [v for v in _committed_versions(spark, path) if v < version]
+    merged = changed
+    if older:
+        base = spark.read.parquet(versioned_path(path, older[-1]))
+        cond = None
+        for k in keys:
+            c = base[k].eqNullSafe(changed[k])
+            cond = c if cond is None else cond & c
+        kept = base.join(changed, cond, "left_anti")
+        merged = kept.unionByName(changed)
+    merged.write.mode("overwrite").parquet(versioned_path(path, version))
