@@ -33,7 +33,7 @@ from shoplytics.sources.tables import (
 
 LIVE_WINDOWS = 100
 # Bumped when training changes, so older saved models are not reused.
-MODEL_VERSION = "forest-v1"
+MODEL_VERSION = "forest-v2"
 
 
 def _labelled_sessions(spark: SparkSession, folder: str) -> DataFrame:
