@@ -81,3 +81,19 @@ def user_engagement_features(events: DataFrame) -> DataFrame:
     )
     return per_user.withColumn(
         "churn", label_low_engagement(F.col("num_views"), F.col("num_cart_adds")))
+
+
+def churn_features(funnel: DataFrame, snapshots: str = "latest") -> DataFrame:
+    """One feature row per window from funnel history.
+
+    ``snapshots`` says how repeated snapshots of a (window, stage) combine:
+    ``latest`` keeps the newest, ``sum`` adds them all (normalized types) and
+    ``mean`` averages them (exact type spellings, with the no-purchase label).
+    """
+    if snapshots == "latest":
+        return window_features_latest(funnel)
+    if snapshots == "sum":
+        return window_features_summed(funnel)
+    if snapshots == "mean":
+        return training_windows_no_purchase(funnel)
+    raise ValueError(f"snapshots must be 'latest', 'sum' or 'mean', not {snapshots!r}")

@@ -193,3 +193,18 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def score_fallback(scored: DataFrame, default: float = 0.0, column: str = "churn_probability") -> DataFrame:
+    """Fill unscored rows with ``default`` and flag which rows were really scored.
+
+    Opt-in: a filled 0.0 reads as "no risk", so the ``scored`` flag must travel
+    with it.
+    """
+    return (scored.withColumn("scored", F.col(column).isNotNull())
+            .withColumn(column, F.coalesce(F.col(column), F.lit(default))))
+
+
+def drop_unscored(scored: DataFrame, column: str = "churn_probability") -> DataFrame:
+    """Keep only rows that received a score."""
+    return scored.where(F.col(column).isNotNull())

@@ -37,3 +37,8 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     joined = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
     return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_offset"))
+
+
+def newest_first(df: DataFrame, column: str = "window_end") -> DataFrame:
+    """Rows sorted newest first by ``column``."""
+    return df.orderBy(F.col(column).desc())

@@ -9,6 +9,7 @@ sessions are unchanged.
 from __future__ import annotations
 
 import hashlib
+import time
 import os
 
 from pyspark.ml import PipelineModel
@@ -187,9 +188,29 @@ def live_churn_scoring(spark: SparkSession, folder: str, predictions: str | None
     model = saved_session_model(spark, folder)
     batch = live_churn_batch(model, read_funnel_snapshots(spark, folder))
     target = predictions or os.path.join(run_dir(spark, "live_churn_scoring"), "churn_predictions")
-    staged = os.path.join(target + "_staging")
+    # The batch is materialized once, so the stored rows and the returned rows
+    # share one batch time.
+    staged = os.path.join(run_dir(spark, "live_churn_batch"), "scored")
     write_table(batch, staged)
     written = spark.read.parquet(staged)
     if not written.isEmpty():
         write_table(written, target, mode="append")
     return written
+
+
+def refresh_live_scoring(spark: SparkSession, folder: str, predictions: str, period_seconds: float = 10.0,
+                         refreshes: int | None = None) -> int:
+    """Re-run :func:`live_churn_scoring` every ``period_seconds``, appending to ``predictions``.
+
+    Runs ``refreshes`` times (forever when None); each refresh is one
+    distributed job with its own batch time. Returns the refreshes done.
+    """
+    done = 0
+    while refreshes is None or done < refreshes:
+        started = time.monotonic()
+        live_churn_scoring(spark, folder, predictions=predictions)
+        done += 1
+        if refreshes is not None and done >= refreshes:
+            break
+        time.sleep(max(0.0, period_seconds - (time.monotonic() - started)))
+    return done

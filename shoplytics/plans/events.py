@@ -18,7 +18,7 @@ from shoplytics.operators import events as ev
 from shoplytics.operators import features, kpis
 from shoplytics.operators.ranking import with_positions
 from shoplytics.session import run_dir
-from shoplytics.sources.sinks import write_table
+from shoplytics.sources.sinks import publish_to_folder, write_table
 from shoplytics.sources.tables import read_event_messages
 
 
@@ -143,5 +143,5 @@ def event_replay_publish(spark: SparkSession, folder: str, target: str | None =
     messages = timed.select(encode_event_json(F.col("user_id"), F.col("product_id"),
                                               F.col("event_type"), F.col("event_time")).alias("value"))
     out = target or os.path.join(run_dir(spark, "event_replay_publish"), "messages")
-    messages.write.mode("overwrite").text(out)
+    publish_to_folder(messages, out)
     return spark.read.text(out)

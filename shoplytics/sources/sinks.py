@@ -114,3 +114,15 @@ def merge_versioned(changed: DataFrame, path: str, keys: list[str], version: int
         kept = base.join(changed, cond, "left_anti")
         merged = kept.unionByName(changed)
     merged.write.mode("overwrite").parquet(versioned_path(path, version))
+
+
+def publish_to_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
+    """Publish a ``value`` column as keyless Kafka messages (needs the Kafka connector)."""
+    (messages.select("value").write.format("kafka")
+     .option("kafka.bootstrap.servers", brokers).option("topic", topic).save())
+
+
+def publish_to_folder(messages: DataFrame, path: str) -> str:
+    """Write a ``value`` column as text lines, one message per line."""
+    messages.select("value").write.mode("overwrite").text(path)
+    return path

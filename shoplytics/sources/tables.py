@@ -87,3 +87,23 @@ def read_training_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SCORE_REQUESTS)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a whole database table, split into parallel range reads when a
+    numeric ``partition_column`` and its bounds are given. Credentials come
+    from ``properties``."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions, properties=properties)
+    return spark.read.jdbc(url, table, properties=properties)
+
+
+def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[str, str]) -> DataFrame:
+    """Run a query in the database and read its result (for example a pushed-down top-k)."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    return reader.load()
