@@ -21,22 +21,24 @@ def newest_rows(df: DataFrame, order: list[Column], n: int = 100) -> DataFrame:
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number every row 1..N in ``order`` without funnelling rows through one task.
 
-    Rows are range-partitioned by the order, numbered within each partition,
-    and shifted by the sizes of the partitions before them. Only the
-    per-partition sizes (one row per partition) are combined in one place.
-    ``order`` must be total (no ties) for the numbering to be unique.
+    Rows are range-partitioned and sorted by the order; each row's index
+    within its partition comes from ``monotonically_increasing_id`` (whose
+    high bits are the partition), and is shifted by the sizes of the
+    partitions before it. Only the per-partition sizes, one row per
+    partition, are combined in one place and broadcast back. ``order`` must be
+    total (no ties) for the numbering to be unique. The result keeps the range
+    partitioning, so a final sort on ``order`` adds no shuffle.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    joined = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ids = ranged.withColumn("_id", F.monotonically_increasing_id())
+    located = (ids.withColumn("_part", F.shiftright(F.col("_id"), 33))
+               .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
+    sizes = located.groupBy("_part").agg(F.max("_local").alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = located.join(F.broadcast(offsets), "_part")
     return (joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+            .drop("_id", "_part", "_local", "_offset"))
 
 
 def newest_first(df: DataFrame, column: str = "window_end") -> DataFrame:

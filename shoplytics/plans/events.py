@@ -68,7 +68,8 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
     order = [F.col("event_count").desc(), F.col("product_id").asc_nulls_first(),
              F.col("event_type").asc_nulls_first()]
     ranked = with_positions(counts, order)
-    return ranked.select("position", "product_id", "event_type", "event_count").orderBy("position")
+    # Sorting on the ranking order reuses the range partitioning: no shuffle.
+    return ranked.select("position", "product_id", "event_type", "event_count").orderBy(*order)
 
 
 def event_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,22 +51,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return as_utc_instants(spark.read.parquet(table_path(folder, name)))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores.
 
     A small input stored as one large row group is read by a single task;
     the CPU-heavy steps after it (JSON decoding) would then use one core.
-    Such scans are redistributed round-robin over all cores. Large inputs
-    already have more splits than cores and are left alone, so no shuffle
-    is added at scale.
+    Such scans are hash-partitioned on ``keys`` (cheap columns with many
+    values) over all cores: unlike a round-robin split this needs no sort
+    to stay deterministic when a task is retried. Large inputs already have
+    more splits than cores and are left alone, so no shuffle is added at
+    scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def read_event_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw messages, spread over all cores when the scan is undersized."""
-    return spread(read_table(spark, folder, EVENT_MESSAGES))
+    return spread(read_table(spark, folder, EVENT_MESSAGES), "partition", "offset")
 
 
 def read_funnel_snapshots(spark: SparkSession, folder: str) -> DataFrame:
