@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.churn import risk_level, round_probability
@@ -185,12 +185,34 @@ def _report_row(name: str, precision: Column, recall: Column, f1: Column, suppor
                     support.cast("bigint").alias("support"))
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save, replacing any model already at ``path``."""
+    """Save, replacing any model already at ``path``.
+
+    A marker file is written last, so a reader can tell a complete model from
+    one whose save was interrupted (see :func:`model_committed`).
+    """
     model.write().overwrite().save(path)
+    spark = SparkSession.getActiveSession()
+    fs, hadoop_path = _hadoop_path(spark, path, COMMIT_MARKER)
+    fs.create(hadoop_path, True).close()
     return path
 
 
+def model_committed(spark: SparkSession, path: str) -> bool:
+    """True when a model was completely saved at ``path`` (any file system)."""
+    fs, hadoop_path = _hadoop_path(spark, path, COMMIT_MARKER)
+    return fs.exists(hadoop_path)
+
+
+def _hadoop_path(spark: SparkSession, folder: str, name: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(folder), name)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 

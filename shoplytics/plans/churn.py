@@ -104,19 +104,11 @@ def session_model_path(spark: SparkSession, folder: str) -> str:
 def saved_session_model(spark: SparkSession, folder: str) -> PipelineModel:
     """Load the session-trained model, training and saving it first if absent."""
     path = session_model_path(spark, folder)
-    if not _model_saved(spark, path):
+    if not m.model_committed(spark, path):
         train_churn_from_sessions(spark, folder, model_path=path).collect()
     return m.load_model(path)
 
 
-def _model_saved(spark: SparkSession, path: str) -> bool:
-    """True when a saved model's metadata exists at ``path`` (any file system)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "metadata"))
-
-
 def score_training_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable session scored by the saved model: class-1 probability and class."""
     model = saved_session_model(spark, folder)
