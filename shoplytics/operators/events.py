@@ -89,21 +89,53 @@ def event_type_audit(events: DataFrame) -> DataFrame:
                     "messages"))
 
 
+def _repeated_digests(present: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a 256-bit payload digest and find the digests seen at least twice.
+
+    Only the 32-byte digests are shuffled for this. The repeated digests are
+    joined back without a hint: adaptive execution measures them once they
+    are computed and broadcasts them when they fit the broadcast threshold,
+    or falls back to a shuffled join when they do not.
+    """
+    digested = present.withColumn("_digest", F.sha2(F.col("value"), 256))
+    repeated = (digested.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_digest"))
+    return digested, repeated
+
+
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads stored more than once, compared byte for byte.
 
     ``copies`` counts rows, ``positions`` distinct (topic, partition, offset).
-    Both steps aggregate map-side first, so a payload repeated very often
-    shuffles one partial row per task rather than all its copies.
+    Every repeated payload has a repeated digest, so only rows with such a
+    digest are grouped by their exact bytes; unique payloads never have their
+    bytes shuffled. The grouping aggregates map-side first, so a payload
+    repeated very often shuffles one partial row per task.
     """
-    per_position = (messages.where(F.col("value").isNotNull())
-                    .groupBy("value", "topic", "partition", "offset")
+    present = messages.where(F.col("value").isNotNull())
+    digested, repeated = _repeated_digests(present)
+    candidates = digested.join(repeated, "_digest", "left_semi").drop("_digest")
+    per_position = (candidates.groupBy("value", "topic", "partition", "offset")
                     .agg(F.count(F.lit(1)).alias("n")))
     return (per_position.groupBy("value")
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("positions"))
             .where(F.col("copies") >= 2))
 
 
+def distinct_payloads(messages: DataFrame) -> DataFrame:
+    """Each distinct non-null payload once, as a ``value`` column.
+
+    Payloads whose digest occurs once are unique and pass without a shuffle
+    of their bytes; only payloads with a repeated digest are deduplicated on
+    their exact bytes.
+    """
+    present = messages.where(F.col("value").isNotNull()).select("value")
+    digested, repeated = _repeated_digests(present)
+    unique = digested.join(repeated, "_digest", "left_anti").select("value")
+    repeats = digested.join(repeated, "_digest", "left_semi").select("value").distinct()
+    return unique.unionByName(repeats)
+
+
 def lateness_profile(messages: DataFrame) -> DataFrame:
     """How far event times trail the broker record time, per UTC record hour.
 

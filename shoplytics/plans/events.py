@@ -82,9 +82,10 @@ def event_trends_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Events per one-minute window and type, each distinct payload once.
 
     Payloads are reduced to distinct values before decoding, so a retried or
-    replayed message is neither parsed nor counted twice.
+    replayed message is neither parsed nor counted twice. Only payloads whose
+    digest repeats have their bytes shuffled for that.
     """
-    payloads = read_event_messages(spark, folder).where(F.col("value").isNotNull()).select("value").distinct()
+    payloads = ev.distinct_payloads(read_event_messages(spark, folder))
     trends = kpis.event_trends(ev.decode_events(payloads))
     return trends.orderBy("window_start", F.col("event_type").asc_nulls_first())
 
