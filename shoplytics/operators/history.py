@@ -2,8 +2,8 @@
 
 A streaming job in complete mode appends its whole result every micro-batch,
 so one (window, type) has many rows. These operators collapse that history.
-They are keyed aggregates; the one window function (count regressions) runs
-over rows already reduced to distinct values.
+They are keyed aggregates; the look-back for count regressions is a
+two-level prefix scan over slices of batch time.
 """
 
 from __future__ import annotations
@@ -41,20 +41,38 @@ def latest_snapshot(funnel: DataFrame, type_column: str = "event_type") -> DataF
                     F.col("_latest.batch_time").alias("batch_time")))
 
 
-def count_regressions(funnel: DataFrame) -> DataFrame:
+# Batch-time span of one slice when looking back over a group's snapshots.
+REGRESSION_SLICE_MICROS = 60 * 1_000_000
+
+
+def count_regressions(funnel: DataFrame, slice_micros: int = REGRESSION_SLICE_MICROS) -> DataFrame:
     """Snapshot rows whose count fell below an earlier snapshot of the same group.
 
     Groups are (window_start, raw event_type); null types are skipped.
     ``previous_max`` is the largest count among rows with a strictly earlier
     batch_time. Repeated rows are reduced first, so each distinct
     (window, type, batch_time, count) is reported once.
+
+    The running maximum is a two-level prefix scan, so a group holding a large
+    share of all snapshots is not funnelled through one task: snapshots are
+    cut into slices of batch time; within a slice a window function looks
+    back over earlier rows, and across slices a prefix maximum over per-slice
+    maxima (one row per slice) supplies everything before the slice.
     """
-    distinct_rows = (funnel.where(F.col("event_type").isNotNull())
-                     .select("window_start", "event_type", "batch_time", "unique_users").distinct())
-    earlier = (Window.partitionBy("window_start", "event_type")
-               .orderBy(F.unix_micros(F.col("batch_time")))
-               .rangeBetween(Window.unboundedPreceding, -1))
-    return (distinct_rows.withColumn("previous_max", F.max("unique_users").over(earlier))
+    group = ["window_start", "event_type"]
+    rows = (funnel.where(F.col("event_type").isNotNull())
+            .select(*group, "batch_time", "unique_users").distinct()
+            .withColumn("_at", F.unix_micros(F.col("batch_time")))
+            .withColumn("_slice", F.floor(F.col("_at") / F.lit(slice_micros))))
+    within = Window.partitionBy(*group, "_slice").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in_slice", F.max("unique_users").over(within))
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (rows.groupBy(*group, "_slice").agg(F.max("unique_users").alias("_slice_max"))
+              .withColumn("_before", F.max("_slice_max").over(earlier_slices))
+              .select(*group, "_slice", "_before"))
+    joined = rows.join(slices, [*group, "_slice"])
+    previous = F.greatest(F.col("_in_slice"), F.col("_before"))
+    return (joined.withColumn("previous_max", previous)
             .where(F.col("unique_users") < F.col("previous_max"))
             .select("window_start", "event_type", "batch_time", "unique_users", "previous_max"))
 

@@ -111,3 +111,34 @@ def test_watermarked_stream_emits_each_window_once(spark, odd):
     full = {(r.window_start, r.event_type): r["count"] for r in events.event_trends(spark, odd).collect()}
     for r in out.collect():
         assert r["count"] <= full[(r.window_start, r.event_type)]
+
+
+def test_count_regressions_match_a_brute_force_scan(spark):
+    import datetime as dt
+    import random
+
+    from shoplytics.operators.history import count_regressions
+
+    rng = random.Random(7)
+    base = dt.datetime(2026, 10, 5)  # naive, in the process zone, as collected rows come back
+    rows = []
+    for window in range(3):
+        for kind in ("click", " Click", None):
+            for _ in range(40):
+                at = base + dt.timedelta(seconds=rng.randrange(0, 600))
+                rows.append((base + dt.timedelta(minutes=window), base + dt.timedelta(minutes=window + 1),
+                             kind, rng.randrange(0, 6), at))
+    rows += rows[:10]  # repeated rows
+    df = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, event_type string, "
+                                     "unique_users bigint, batch_time timestamp")
+    expected = set()
+    for ws, _, kind, users, at in rows:
+        if kind is None:
+            continue
+        earlier = [u for w2, _, k2, u, a2 in rows if w2 == ws and k2 == kind and a2 < at]
+        if earlier and users < max(earlier):
+            expected.add((ws, kind, at, users, max(earlier)))
+    for width in (30 * 1_000_000, 3600 * 1_000_000):
+        got = {(r.window_start, r.event_type, r.batch_time, r.unique_users, r.previous_max)
+               for r in count_regressions(df, slice_micros=width).collect()}
+        assert got == expected and expected
