@@ -34,7 +34,8 @@ def _run(query) -> None:
 
 
 def _messages(spark: SparkSession, folder: str, starting_offsets: dict[int, int] | None = None) -> DataFrame:
-    stream = read_file_stream(spark, table_path(folder, EVENT_MESSAGES), MAX_FILES_PER_TRIGGER)
+    stream = read_file_stream(spark, table_path(folder, EVENT_MESSAGES), MAX_FILES_PER_TRIGGER,
+                              spread_keys=("partition", "offset"))
     return from_offsets(stream, starting_offsets)
 
 
@@ -126,7 +127,8 @@ def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_session_model(spark, folder)
     base = run_dir(spark, "score_request_stream")
     output = os.path.join(base, "scored")
-    requests = read_file_stream(spark, table_path(folder, SCORE_REQUESTS), MAX_FILES_PER_TRIGGER)
+    requests = read_file_stream(spark, table_path(folder, SCORE_REQUESTS), MAX_FILES_PER_TRIGGER,
+                                spread_keys=("request_id",))
     _run(jobs.request_scoring(requests, lambda batch: score_requests(model, batch),
                               os.path.join(base, "checkpoint"), output, trigger="available_now"))
     return read_batches(spark, os.path.join(output, "all")).select(*REQUEST_RESULT_COLUMNS)

@@ -16,11 +16,14 @@ from shoplytics.sources.tables import as_utc_instants
 
 def read_kafka_messages(spark: SparkSession, brokers: str, topic: str,
                         starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                        min_partitions: int | None = None,
                         options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to a Kafka topic (needs the Spark Kafka connector on the classpath).
 
     ``starting_offsets`` is ``earliest``, ``latest`` or Kafka's JSON offset
     map; a restarted query resumes from its checkpoint instead.
+    ``min_partitions`` splits topic partitions into more read tasks when the
+    topic has fewer partitions than the cluster has cores.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
@@ -29,17 +32,22 @@ def read_kafka_messages(spark: SparkSession, brokers: str, topic: str,
               .option("failOnDataLoss", "false"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load()
 
 
-def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     spread_keys: tuple[str, ...] = ()) -> DataFrame:
     """Stream the Parquet files of a table as they appear.
 
     The schema is taken from the files once, when the query is defined. Each
     file is processed exactly once over the query's life; the checkpoint
-    remembers which.
+    remembers which. A replay of a few large files reads each file in one
+    task; ``spread_keys`` hash-distributes every micro-batch over all cores
+    on those columns before the heavy steps.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -50,7 +58,10 @@ def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         path = f"{parent}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return as_utc_instants(reader.parquet(path))
+    stream = as_utc_instants(reader.parquet(path))
+    if spread_keys:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, *spread_keys)
+    return stream
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
