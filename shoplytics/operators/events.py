@@ -15,9 +15,6 @@ from shoplytics.functions.events import (
     utc_hour_start,
 )
 
-EVENT_FIELDS = ("user_id", "product_id", "event_type", "event_time")
-
-
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse every message into typed event fields, one row per message.
 
@@ -48,11 +45,6 @@ def decode_raw_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
                          "_event.event_type", "_event.timestamp")
 
 
-def with_stage(events: DataFrame, column: str = "stage") -> DataFrame:
-    """Add the normalized event type (lower case, no outer white space)."""
-    return events.withColumn(column, normalize_event_type(F.col("event_type")))
-
-
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """Messages that lack a usable payload or field, with the first reason.
 

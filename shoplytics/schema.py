@@ -23,6 +23,3 @@ STAGE_FEATURES = {
 FEATURES = ("num_views", "num_cart_adds", "session_duration")
 
 WINDOW_WIDTH = "1 minute"
-
-# Report rows of a binary classification report, in display order.
-REPORT_ROWS = ("0", "1", "macro avg", "weighted avg", "accuracy")

@@ -134,3 +134,19 @@ def test_funnel_training_report_is_consistent(spark, data_root, tmp_path):
         assert 0.0 <= r.precision <= 1.0 and 0.0 <= r.recall <= 1.0 and 0.0 <= r.f1 <= 1.0
     majority = max(report["0"].support, report["1"].support) / report["accuracy"].support
     assert report["accuracy"].precision >= majority - 0.05
+
+
+def test_fallback_fills_and_flags_unscored_rows(spark):
+    df = spark.createDataFrame([(1, 0.42), (2, None)], "id int, churn_probability double")
+    filled = {r.id: (r.churn_probability, r.scored) for r in m.score_fallback(df).collect()}
+    assert filled == {1: (0.42, True), 2: (0.0, False)}
+    assert [r.id for r in m.drop_unscored(df).collect()] == [1]
+
+
+def test_refresh_appends_one_batch_per_refresh(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    target = str(tmp_path / "predictions")
+    assert churn.refresh_live_scoring(spark, folder, target, period_seconds=0, refreshes=2) == 2
+    stored = spark.read.parquet(target)
+    assert stored.count() == 200
+    assert stored.select("batch_time").distinct().count() == 2

@@ -142,3 +142,22 @@ def test_count_regressions_match_a_brute_force_scan(spark):
         got = {(r.window_start, r.event_type, r.batch_time, r.unique_users, r.previous_max)
                for r in count_regressions(df, slice_micros=width).collect()}
         assert got == expected and expected
+
+
+def test_feature_modes_match_their_queries(spark, odd):
+    from shoplytics.operators.features import churn_features
+    from shoplytics.sources.tables import read_funnel_snapshots
+
+    funnel = read_funnel_snapshots(spark, odd)
+    for mode, query in (("latest", history.window_features_latest), ("sum", history.window_features_summed),
+                        ("mean", history.training_windows_no_purchase)):
+        assert churn_features(funnel, mode).exceptAll(query(spark, odd)).count() == 0
+    with pytest.raises(ValueError):
+        churn_features(funnel, "median")
+
+
+def test_newest_first_orders_by_window_end(spark, odd):
+    from shoplytics.operators.ranking import newest_first
+
+    ends = [r.window_end for r in newest_first(history.latest_predictions(spark, odd)).collect()]
+    assert ends == sorted(ends, reverse=True)
