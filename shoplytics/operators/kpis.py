@@ -162,3 +162,34 @@ def hourly_product_leaderboard(events: DataFrame, top: int = 10) -> DataFrame:
     return (clicks.withColumn("position", F.row_number().over(order))
             .where(F.col("position") <= top)
             .select("hour_start", "position", "product_id", "clicks"))
+
+
+def product_conversion_rates(events: DataFrame) -> DataFrame:
+    """Per product: distinct clickers, carters and buyers and the ratios between them.
+
+    ``cart_rate`` = carters / clickers and ``purchase_rate`` = buyers /
+    carters, null when the divisor is 0; stages are independent, so a ratio
+    can exceed 1.
+    """
+    counts = product_funnel_counts(events)
+    return counts.select(
+        "product_id", "clickers", "carters", "buyers",
+        ratio(F.col("carters"), F.col("clickers")).alias("cart_rate"),
+        ratio(F.col("buyers"), F.col("carters")).alias("purchase_rate"),
+    )
+
+
+def late_arrivals_per_window(events: DataFrame, allowed_lateness_seconds: int = 120,
+                             width: str = WINDOW_WIDTH) -> DataFrame:
+    """Per event-time window: events, and those recorded after the window end plus a lateness allowance.
+
+    ``events`` carries the broker record time as ``timestamp``. The late
+    share shows what a watermark of that allowance would leave out of each
+    window, to choose the allowance.
+    """
+    windowed = time_window(events, width)
+    cutoff = F.col("window_end") + F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
+    return windowed.groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("timestamp") > cutoff, True)).alias("late_events"),
+    ).withColumn("late_share", F.col("late_events") / F.col("events"))

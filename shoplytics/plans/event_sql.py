@@ -206,3 +206,26 @@ SELECT date_trunc('minute', event_time) AS window_start,
 FROM parsed_events WHERE event_time IS NOT NULL
 GROUP BY event_type, date_trunc('minute', event_time)
 """
+
+PRODUCT_CONVERSION_RATES_SQL = PARSED_EVENTS + r"""
+SELECT product_id, clickers, carters, buyers,
+       CASE WHEN clickers > 0 THEN carters / clickers END AS cart_rate,
+       CASE WHEN carters > 0 THEN buyers / carters END AS purchase_rate
+FROM (
+  SELECT product_id,
+         count(DISTINCT user_id) FILTER (WHERE stage = 'click') AS clickers,
+         count(DISTINCT user_id) FILTER (WHERE stage = 'add_to_cart') AS carters,
+         count(DISTINCT user_id) FILTER (WHERE stage = 'purchase') AS buyers
+  FROM parsed_events
+  WHERE product_id IS NOT NULL AND stage IN ('click', 'add_to_cart', 'purchase')
+  GROUP BY product_id)
+"""
+
+LATE_ARRIVALS_PER_WINDOW_SQL = PARSED_EVENTS + r"""
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, count(*) AS events,
+       count(*) FILTER (WHERE record_time > window_start + INTERVAL 3 MINUTE) AS late_events,
+       count(*) FILTER (WHERE record_time > window_start + INTERVAL 3 MINUTE) / count(*) AS late_share
+FROM (SELECT date_trunc('minute', event_time) AS window_start, record_time
+      FROM parsed_events WHERE event_time IS NOT NULL)
+GROUP BY window_start
+"""

@@ -147,3 +147,13 @@ def event_replay_publish(spark: SparkSession, folder: str, target: str | None =
     out = target or os.path.join(run_dir(spark, "event_replay_publish"), "messages")
     publish_to_folder(messages, out)
     return spark.read.text(out)
+
+
+def product_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: distinct users at each funnel stage and the stage-to-stage ratios."""
+    return kpis.product_conversion_rates(_events(spark, folder))
+
+
+def late_arrivals_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute window: events, and those recorded more than two minutes after it closed."""
+    return kpis.late_arrivals_per_window(_events(spark, folder, keep=("timestamp",)))

@@ -54,6 +54,8 @@ CASES = {
     "classification_report": (churn.classification_report, churn_sql.CLASSIFICATION_REPORT_SQL),
     "train_test_split": (churn.train_test_split, churn_sql.TRAIN_TEST_SPLIT_SQL),
     "validate_score_requests": (churn.validate_score_requests, churn_sql.VALIDATE_SCORE_REQUESTS_SQL),
+    "product_conversion_rates": (events.product_conversion_rates, event_sql.PRODUCT_CONVERSION_RATES_SQL),
+    "late_arrivals_per_window": (events.late_arrivals_per_window, event_sql.LATE_ARRIVALS_PER_WINDOW_SQL),
 }
 
 STREAM_CASES = {
