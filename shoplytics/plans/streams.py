@@ -11,6 +11,7 @@ the same jobs run unchanged against Kafka through
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,28 @@ from shoplytics.streaming import jobs
 MAX_FILES_PER_TRIGGER = None
 
 
-def _run(query) -> None:
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start stateful queries with ``partitions`` state partitions (default: the cores).
+
+    A streaming query fixes its shuffle and state partition count when its
+    checkpoint is created; a replay of a stored table sizes it to the cluster
+    rather than to whatever the session default is. The session setting is
+    restored once the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _run(spark: SparkSession, start) -> None:
+    """Start a query (``start()`` returns it) and wait until it has read everything."""
+    with state_partitions(spark):
+        query = start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -44,8 +66,9 @@ def event_console_stream(spark: SparkSession, folder: str,
     """Every message decoded once with the fixed four-field schema, as printed."""
     base = run_dir(spark, "event_console_stream")
     output = os.path.join(base, "events")
-    _run(jobs.console_events(_messages(spark, folder, starting_offsets), os.path.join(base, "checkpoint"),
-                             output, trigger="available_now"))
+    messages = _messages(spark, folder, starting_offsets)
+    _run(spark, lambda: jobs.console_events(messages, os.path.join(base, "checkpoint"), output,
+                                            trigger="available_now"))
     return read_batches(spark, output).drop(BATCH_COLUMN)
 
 
@@ -53,8 +76,9 @@ def product_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts per product and raw type: the last stored snapshot."""
     base = run_dir(spark, "product_counts_stream")
     output = os.path.join(base, "event_counts")
-    _run(jobs.running_product_counts(_messages(spark, folder), os.path.join(base, "checkpoint"), output,
-                                     trigger="available_now"))
+    checkpoint = os.path.join(base, "checkpoint")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.running_product_counts(messages, checkpoint, output, trigger="available_now"))
     return latest_batch(spark, output).orderBy(F.col("event_count").desc())
 
 
@@ -62,8 +86,9 @@ def event_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute counts per raw type, late events included: the last snapshot."""
     base = run_dir(spark, "event_trends_stream")
     output = os.path.join(base, "event_trends")
-    _run(jobs.trend_snapshots(_messages(spark, folder), os.path.join(base, "checkpoint"), output,
-                              trigger="available_now"))
+    checkpoint = os.path.join(base, "checkpoint")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.trend_snapshots(messages, checkpoint, output, trigger="available_now"))
     return latest_batch(spark, output).orderBy("window_start", F.col("event_type").asc_nulls_first())
 
 
@@ -71,8 +96,9 @@ def funnel_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per minute and raw type: the last stamped snapshot."""
     base = run_dir(spark, "funnel_stream")
     output = os.path.join(base, "funnel_summary")
-    _run(jobs.funnel_snapshots(_messages(spark, folder), os.path.join(base, "checkpoint"), output,
-                               trigger="available_now"))
+    checkpoint = os.path.join(base, "checkpoint")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.funnel_snapshots(messages, checkpoint, output, trigger="available_now"))
     return latest_batch(spark, output).select("window_start", "window_end", "event_type", "unique_users",
                                               "batch_time")
 
@@ -86,8 +112,9 @@ def funnel_stream_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users per minute and raw type, as merged into the funnel table."""
     base = run_dir(spark, "funnel_stream_exact")
     target = os.path.join(base, "funnel_exact")
-    _run(jobs.exact_funnel(_messages(spark, folder), os.path.join(base, "checkpoint"), target,
-                           trigger="available_now"))
+    checkpoint = os.path.join(base, "checkpoint")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.exact_funnel(messages, checkpoint, target, trigger="available_now"))
     return _read_keyed(spark, target, ["window_start", "window_end", "event_type", "unique_users"],
                        "window_start timestamp, window_end timestamp, event_type string, unique_users bigint")
 
@@ -96,8 +123,9 @@ def trend_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed per-window count table after merging every changed window."""
     base = run_dir(spark, "trend_table_upsert")
     target = os.path.join(base, "event_trends")
-    _run(jobs.upsert_trends(_messages(spark, folder), os.path.join(base, "checkpoint"), target,
-                            trigger="available_now"))
+    checkpoint = os.path.join(base, "checkpoint")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.upsert_trends(messages, checkpoint, target, trigger="available_now"))
     return _read_keyed(spark, target, ["window_start", "window_end", "event_type", "count"],
                        "window_start timestamp, window_end timestamp, event_type string, count bigint")
 
@@ -106,8 +134,9 @@ def trend_stream_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute counts per raw type with a two-minute lateness limit, each window once."""
     base = run_dir(spark, "trend_stream_watermarked")
     output = os.path.join(base, "event_trends")
-    _run(jobs.watermarked_trends(_messages(spark, folder), os.path.join(base, "checkpoint"), output,
-                                 trigger="available_now"))
+    checkpoint = os.path.join(base, "checkpoint")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.watermarked_trends(messages, checkpoint, output, trigger="available_now"))
     return spark.read.schema("event_type string, count bigint, window_start timestamp, "
                              "window_end timestamp").parquet(output)
 
@@ -117,8 +146,9 @@ def streaming_churn_scoring(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_session_model(spark, folder)
     base = run_dir(spark, "streaming_churn_scoring")
     output = os.path.join(base, "window_scores")
-    _run(jobs.streaming_churn(_messages(spark, folder), model, os.path.join(base, "checkpoint"), output,
-                              trigger="available_now"))
+    checkpoint = os.path.join(base, "checkpoint")
+    _run(spark, lambda: jobs.streaming_churn(_messages(spark, folder), model, checkpoint, output,
+                                             trigger="available_now"))
     return latest_batch(spark, output)
 
 
@@ -129,6 +159,7 @@ def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     output = os.path.join(base, "scored")
     requests = read_file_stream(spark, table_path(folder, SCORE_REQUESTS), MAX_FILES_PER_TRIGGER,
                                 spread_keys=("request_id",))
-    _run(jobs.request_scoring(requests, lambda batch: score_requests(model, batch),
-                              os.path.join(base, "checkpoint"), output, trigger="available_now"))
+    checkpoint = os.path.join(base, "checkpoint")
+    _run(spark, lambda: jobs.request_scoring(requests, lambda batch: score_requests(model, batch), checkpoint,
+                                             output, trigger="available_now"))
     return read_batches(spark, os.path.join(output, "all")).select(*REQUEST_RESULT_COLUMNS)
