@@ -32,7 +32,9 @@ def build_session(app_name: str = "shoplytics", master: str | None = None,
     """Create or reuse a session with the library's defaults.
 
     ``shuffle_partitions`` should track the cluster's cores and data size; a
-    stateful streaming query keeps the value from its first checkpoint.
+    stateful streaming query keeps the value from its first checkpoint. For
+    large batch inputs set it high (a few times the cores) and let adaptive
+    execution coalesce small partitions and split skewed ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
