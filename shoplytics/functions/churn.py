@@ -48,8 +48,9 @@ def round_probability(probability: Column, places: int = 2) -> Column:
 # --- scoring requests -------------------------------------------------------
 
 REQUEST_FIELDS_SCHEMA = ", ".join(f"{name} string" for name in FEATURES)
-_DIGITS = r"^[+-]?[0-9]+$"
+# A string field's accepted form: optional sign and decimal digits, outer white space allowed.
 _PADDED_DIGITS = r"^\s*[+-]?[0-9]+\s*$"
+_LONG_MIN, _LONG_LIMIT = -9.223372036854775808e18, 9.223372036854775808e18
 
 
 def _is_string_token(body: Column, name: str) -> Column:
@@ -63,22 +64,16 @@ def integral_feature(body: Column, text: Column, name: str) -> Column:
     string's content, or a number's digits. Accepted: JSON integers, numbers
     with a zero fraction (12.0) and strings of an optional sign and decimal
     digits with outer white space. Booleans, fractions, other strings and
-    values beyond 64 bits give null.
+    values beyond 64 bits give null. Only when the text is not plain digits
+    does the body say whether the field was a string or a number.
     """
-    as_long = F.trim(text).try_cast("bigint")
     as_double = text.try_cast("double")
-    number_ok = (as_double.isNotNull() & (as_double == F.floor(as_double))
-                 & (as_double >= -9.223372036854775808e18) & (as_double < 9.223372036854775808e18))
-    from_number = F.when(text.rlike(_DIGITS), text.try_cast("bigint")).when(
-        number_ok & ~text.rlike(r"^\s|\s$") & ~text.rlike("^[+]"), as_double.cast("bigint"))
-    return (F.when(text.isNull(), F.lit(None).cast("bigint"))
-            .when(text.rlike(_PADDED_DIGITS), as_long)
+    integral_number = (as_double == F.floor(as_double)) & (as_double >= _LONG_MIN) & (as_double < _LONG_LIMIT)
+    return (F.when(text.rlike(_PADDED_DIGITS), F.trim(text).try_cast("bigint"))
             .when(_is_string_token(body, name), F.lit(None).cast("bigint"))
-            .otherwise(from_number))
+            .when(integral_number, as_double.cast("bigint")))
 
 
 def request_is_object(body: Column) -> Column:
     """True when the body is one JSON object with only white space around it."""
-    trimmed = F.trim(body)
-    return (trimmed.startswith("{") & trimmed.endswith("}")
-            & F.json_object_keys(body).isNotNull())
+    return body.rlike(r"^\s*\{[\s\S]*\}\s*$") & F.json_object_keys(body).isNotNull()
