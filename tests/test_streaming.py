@@ -172,3 +172,14 @@ def test_console_stream_emits_each_message_once_across_restarts(spark, tmp_path)
     assert len(rows) == 11
     assert sum(1 for r in rows if r.user_id is None and r.event_type is None) == 1
     assert {r.timestamp for r in rows if r.user_id == 5} == {"bad"}
+
+
+def test_stream_starts_from_chosen_offsets(spark, tmp_path):
+    from shoplytics.sources.streams import from_offsets
+
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    write_batch(source, 0, BATCH_0)
+    write_batch(source, 1, BATCH_1, first_offset=5)
+    messages = from_offsets(_stream(spark, source), {0: 7, 3: 100})
+    _run(jobs.console_events(messages, str(tmp_path / "ckpt"), out, show_rows=0, trigger="available_now"))
+    assert read_batches(spark, out).count() == 11 - 7
