@@ -15,12 +15,18 @@ from shoplytics.functions.events import (
     utc_hour_start,
 )
 
-def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+EVENT_FIELDS = ("user_id", "product_id", "event_type", "event_time")
+
+
+def decode_events(messages: DataFrame, keep: tuple[str, ...] = (),
+                  fields: tuple[str, ...] = EVENT_FIELDS) -> DataFrame:
     """Parse every message into typed event fields, one row per message.
 
     Repeats are kept and undecodable messages become rows of nulls. ``keep``
     names message columns (such as ``partition`` and ``offset``) to carry
-    along.
+    along; ``fields`` picks the decoded fields a caller needs, so the JSON
+    reader converts only those and the time text is parsed only when
+    ``event_time`` is asked for.
 
     The payload is decoded exactly once per message. The decoded fields are
     emitted through a one-row generator (``inline``): a later filter on a
@@ -29,12 +35,13 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     would inline the JSON parse once per reference.
     """
     parsed = messages.select(*keep, parse_event_payload(F.col("value")).alias("_event"))
-    event = F.struct(
-        F.col("_event.user_id").alias("user_id"),
-        F.col("_event.product_id").alias("product_id"),
-        F.col("_event.event_type").alias("event_type"),
-        parse_event_time(F.col("_event.timestamp")).alias("event_time"),
-    )
+    decoded = {
+        "user_id": F.col("_event.user_id"),
+        "product_id": F.col("_event.product_id"),
+        "event_type": F.col("_event.event_type"),
+        "event_time": parse_event_time(F.col("_event.timestamp")),
+    }
+    event = F.struct(*[decoded[name].alias(name) for name in fields])
     return parsed.select(*keep, F.inline(F.array(event)))
 
 
@@ -134,7 +141,7 @@ def lateness_profile(messages: DataFrame) -> DataFrame:
     ``delay`` is record time minus event time in seconds, negative when the
     event claims a later time.
     """
-    events = decode_events(messages, keep=("timestamp",))
+    events = decode_events(messages, keep=("timestamp",), fields=("event_time",))
     delay = seconds_between(F.col("event_time"), F.col("timestamp"))
     timed = (events.where(F.col("event_time").isNotNull())
              .select(utc_hour_start(F.col("timestamp")).alias("hour_start"), delay.alias("delay")))

@@ -22,8 +22,16 @@ from shoplytics.sources.sinks import publish_to_folder, write_table
 from shoplytics.sources.tables import read_event_messages
 
 
-def _events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return ev.decode_events(read_event_messages(spark, folder), keep=keep)
+def _events(spark: SparkSession, folder: str, keep: tuple[str, ...] = (),
+            fields: tuple[str, ...] = ev.EVENT_FIELDS) -> DataFrame:
+    return ev.decode_events(read_event_messages(spark, folder), keep=keep, fields=fields)
+
+
+# Decoded fields per query family: the reader converts only these.
+PRODUCT_FIELDS = ("product_id", "event_type")
+FUNNEL_FIELDS = ("user_id", "product_id", "event_type")
+TREND_FIELDS = ("event_type", "event_time")
+USER_TIME_FIELDS = ("user_id", "event_type", "event_time")
 
 
 def parse_event_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +52,7 @@ def invalid_event_messages(spark: SparkSession, folder: str, quarantine: str | N
 
 def event_type_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw event-type spelling, its normalized form and how often it occurs."""
-    return ev.event_type_audit(_events(spark, folder))
+    return ev.event_type_audit(_events(spark, folder, fields=("event_type",)))
 
 
 def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +67,12 @@ def event_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events per product and raw event type over the whole log."""
-    return kpis.product_event_counts(_events(spark, folder))
+    return kpis.product_event_counts(_events(spark, folder, fields=PRODUCT_FIELDS))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """All product and type counts ranked from the most frequent down."""
-    counts = kpis.product_event_counts(_events(spark, folder))
+    counts = kpis.product_event_counts(_events(spark, folder, fields=PRODUCT_FIELDS))
     order = [F.col("event_count").desc(), F.col("product_id").asc_nulls_first(),
              F.col("event_type").asc_nulls_first()]
     ranked = with_positions(counts, order)
@@ -74,7 +82,7 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Events per one-minute window and raw type, in time order."""
-    trends = kpis.event_trends(_events(spark, folder))
+    trends = kpis.event_trends(_events(spark, folder, fields=TREND_FIELDS))
     return trends.orderBy("window_start", F.col("event_type").asc_nulls_first())
 
 
@@ -86,38 +94,38 @@ def event_trends_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     digest repeats have their bytes shuffled for that.
     """
     payloads = ev.distinct_payloads(read_event_messages(spark, folder))
-    trends = kpis.event_trends(ev.decode_events(payloads))
+    trends = kpis.event_trends(ev.decode_events(payloads, fields=TREND_FIELDS))
     return trends.orderBy("window_start", F.col("event_type").asc_nulls_first())
 
 
 def funnel_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per one-minute window and raw type (sketch)."""
-    return kpis.funnel_summary(_events(spark, folder))
+    return kpis.funnel_summary(_events(spark, folder, fields=USER_TIME_FIELDS))
 
 
 def funnel_summary_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users per one-minute window and raw type."""
-    return kpis.funnel_summary_exact(_events(spark, folder))
+    return kpis.funnel_summary_exact(_events(spark, folder, fields=USER_TIME_FIELDS))
 
 
 def funnel_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users per funnel stage per minute and the stage-to-stage ratios."""
-    return kpis.funnel_conversion_rates(_events(spark, folder))
+    return kpis.funnel_conversion_rates(_events(spark, folder, fields=USER_TIME_FIELDS))
 
 
 def user_engagement_features(spark: SparkSession, folder: str) -> DataFrame:
     """One churn feature row per user, with the low-engagement label."""
-    return features.user_engagement_features(_events(spark, folder))
+    return features.user_engagement_features(_events(spark, folder, fields=USER_TIME_FIELDS))
 
 
 def product_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: funnel events and distinct clickers, carters and buyers."""
-    return kpis.product_funnel_counts(_events(spark, folder))
+    return kpis.product_funnel_counts(_events(spark, folder, fields=FUNNEL_FIELDS))
 
 
 def window_features_from_events(spark: SparkSession, folder: str) -> DataFrame:
     """One churn feature row per minute straight from events, labelled by purchases."""
-    return features.window_features_from_events(_events(spark, folder))
+    return features.window_features_from_events(_events(spark, folder, fields=USER_TIME_FIELDS))
 
 
 def daily_event_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,12 +135,12 @@ def daily_event_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_product_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour, the ten most-clicked products."""
-    return kpis.hourly_product_leaderboard(_events(spark, folder))
+    return kpis.hourly_product_leaderboard(_events(spark, folder, fields=("product_id", *TREND_FIELDS)))
 
 
 def daily_active_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct users per UTC day and raw type (sketch)."""
-    return kpis.daily_active_users_approx(_events(spark, folder))
+    return kpis.daily_active_users_approx(_events(spark, folder, fields=USER_TIME_FIELDS))
 
 
 def event_replay_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -151,9 +159,9 @@ def event_replay_publish(spark: SparkSession, folder: str, target: str | None =
 
 def product_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: distinct users at each funnel stage and the stage-to-stage ratios."""
-    return kpis.product_conversion_rates(_events(spark, folder))
+    return kpis.product_conversion_rates(_events(spark, folder, fields=FUNNEL_FIELDS))
 
 
 def late_arrivals_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per minute window: events, and those recorded more than two minutes after it closed."""
-    return kpis.late_arrivals_per_window(_events(spark, folder, keep=("timestamp",)))
+    return kpis.late_arrivals_per_window(_events(spark, folder, keep=("timestamp",), fields=("event_time",)))

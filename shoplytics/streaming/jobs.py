@@ -30,6 +30,9 @@ from shoplytics.schema import WINDOW_WIDTH
 from shoplytics.sources.sinks import append_batch, merge_versioned, show_batch
 
 TRIGGERS = {"available_now": {"availableNow": True}, "once": {"once": True}}
+# Decoded fields the jobs read: the JSON reader converts only these.
+TREND_FIELDS = ("event_type", "event_time")
+USER_TIME_FIELDS = ("user_id", "event_type", "event_time")
 
 
 def _start(writer, trigger: str | None, name: str | None) -> StreamingQuery:
@@ -72,7 +75,7 @@ def console_events(messages: DataFrame, checkpoint: str, output: str, show_rows:
 def running_product_counts(messages: DataFrame, checkpoint: str, output: str,
                            trigger: str | None = None) -> StreamingQuery:
     """Keep all-time counts per (product, raw type); store the whole sorted table each batch."""
-    counts = kpis.product_event_counts(decode_events(messages))
+    counts = kpis.product_event_counts(decode_events(messages, fields=("product_id", "event_type")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.orderBy(F.col("event_count").desc()), output, batch_id)
@@ -86,7 +89,7 @@ def trend_snapshots(messages: DataFrame, checkpoint: str, output: str, width: st
 
     No watermark: a late event of any age revises its window.
     """
-    trends = kpis.event_trends(decode_events(messages), width)
+    trends = kpis.event_trends(decode_events(messages, fields=TREND_FIELDS), width)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch.orderBy("window_start"), output, batch_id)
@@ -101,7 +104,7 @@ def funnel_snapshots(messages: DataFrame, checkpoint: str, output: str, width: s
     Every row of a snapshot carries the same ``batch_time``, the processing
     time at which the batch was written.
     """
-    funnel = kpis.funnel_summary(decode_events(messages), width)
+    funnel = kpis.funnel_summary(decode_events(messages, fields=USER_TIME_FIELDS), width)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("batch_time", F.current_timestamp())
@@ -121,7 +124,7 @@ def exact_funnel(messages: DataFrame, checkpoint: str, target: str, width: str =
     spread over many keys, unlike one growing set per group), then counted;
     each batch merges only the groups it changed.
     """
-    windowed = kpis.time_window(decode_events(messages), width)
+    windowed = kpis.time_window(decode_events(messages, fields=USER_TIME_FIELDS), width)
     firsts = windowed.dropDuplicates(["window_start", "window_end", "event_type", "user_id"])
     counts = (firsts.groupBy("window_start", "window_end", "event_type")
               .agg(F.count("user_id").alias("unique_users")))
@@ -142,7 +145,7 @@ TREND_KEYS = ["window_start", "event_type"]
 def upsert_trends(messages: DataFrame, checkpoint: str, target: str, width: str = WINDOW_WIDTH,
                   trigger: str | None = None) -> StreamingQuery:
     """Keep a keyed per-window count table current, merging only changed windows."""
-    trends = kpis.event_trends(decode_events(messages), width).select(
+    trends = kpis.event_trends(decode_events(messages, fields=TREND_FIELDS), width).select(
         "window_start", "window_end", "event_type", "count")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -163,7 +166,7 @@ def watermarked_trends(messages: DataFrame, checkpoint: str, output: str, width:
     ``lateness``) passes its end; events arriving after that are dropped and
     the window's state is freed. The file sink commits each batch exactly once.
     """
-    events = decode_events(messages).withWatermark("event_time", lateness)
+    events = decode_events(messages, fields=TREND_FIELDS).withWatermark("event_time", lateness)
     windowed = events.groupBy(F.window("event_time", width).alias("w"), "event_type").agg(
         F.count(F.lit(1)).alias("count"))
     rows = windowed.select("event_type", "count", F.col("w.start").alias("window_start"),
@@ -181,7 +184,7 @@ def streaming_churn(messages: DataFrame, model: PipelineModel, checkpoint: str,
     cart adds); each batch scores the current windows with the model, loaded
     once by the caller, and stores the scored snapshot.
     """
-    staged = kpis.time_window(decode_events(messages), width).withColumn(
+    staged = kpis.time_window(decode_events(messages, fields=USER_TIME_FIELDS), width).withColumn(
         "stage", normalize_event_type(F.col("event_type")))
     per_window = staged.groupBy("window_start", "window_end").agg(
         F.approx_count_distinct(F.when(F.col("stage") == "click", F.col("user_id")), kpis.SKETCH_RSD)
