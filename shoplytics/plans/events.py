@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.functions.events import encode_event_json
+from shoplytics.functions.events import encode_event_json, utc_day
 from shoplytics.operators import events as ev
 from shoplytics.operators import features, kpis
 from shoplytics.operators.ranking import with_positions
@@ -165,3 +165,17 @@ def product_conversion_rates(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per minute window: events, and those recorded more than two minutes after it closed."""
     return kpis.late_arrivals_per_window(_events(spark, folder, keep=("timestamp",), fields=("event_time",)))
+
+
+def write_decoded_events(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Decode the raw log once into a typed table partitioned by UTC event day.
+
+    Many reports over the same log can then scan typed columns (with filter
+    pushdown and partition pruning on ``day``) instead of decoding JSON each
+    time. Messages without an event time go to the ``day=null`` partition
+    (Spark's default partition name). Returns the written table.
+    """
+    decoded = _events(spark, folder, keep=("partition", "offset", "timestamp"))
+    with_day = decoded.withColumn("day", utc_day(F.col("event_time")))
+    with_day.write.mode("overwrite").partitionBy("day").parquet(target)
+    return spark.read.parquet(target)

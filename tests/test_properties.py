@@ -161,3 +161,13 @@ def test_newest_first_orders_by_window_end(spark, odd):
 
     ends = [r.window_end for r in newest_first(history.latest_predictions(spark, odd)).collect()]
     assert ends == sorted(ends, reverse=True)
+
+
+def test_decoded_table_round_trips_the_parse(spark, odd, tmp_path):
+    table = events.write_decoded_events(spark, odd, str(tmp_path / "decoded"))
+    parsed = events.parse_event_messages(spark, odd)
+    cols = ["partition", "offset", "user_id", "product_id", "event_type", "event_time"]
+    assert table.select(cols).exceptAll(parsed.select(cols)).count() == 0
+    assert parsed.select(cols).exceptAll(table.select(cols)).count() == 0
+    one_day = table.where(F.col("day") == "2026-10-06")
+    assert one_day.count() == parsed.where(F.to_date("event_time") == "2026-10-06").count()
