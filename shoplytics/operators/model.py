@@ -213,8 +213,29 @@ def _hadoop_path(spark: SparkSession, folder: str, name: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+_LOADED: dict[tuple[str, str, int], PipelineModel] = {}
+
+
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """Load a saved model; a model already loaded in this process is reused.
+
+    Loading a 100-tree forest reads every tree, so repeated scoring jobs in one
+    application share the loaded copy. The cache key includes the commit
+    marker's modification time, so a model saved again is loaded again.
+    """
+    spark = SparkSession.getActiveSession()
+    stamp = -1
+    if spark is not None:
+        fs, marker = _hadoop_path(spark, path, COMMIT_MARKER)
+        if fs.exists(marker):
+            stamp = fs.getFileStatus(marker).getModificationTime()
+    key = (spark.sparkContext.applicationId if spark is not None else "", path, stamp)
+    if stamp < 0 or key not in _LOADED:
+        model = PipelineModel.load(path)
+        if stamp < 0:
+            return model
+        _LOADED[key] = model
+    return _LOADED[key]
 
 
 def score_fallback(scored: DataFrame, default: float = 0.0, column: str = "churn_probability") -> DataFrame:

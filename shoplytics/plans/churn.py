@@ -34,7 +34,7 @@ from shoplytics.sources.tables import (
 
 LIVE_WINDOWS = 100
 # Bumped when training changes, so older saved models are not reused.
-MODEL_VERSION = "forest-v2"
+MODEL_VERSION = "forest-v3"
 
 
 def _labelled_sessions(spark: SparkSession, folder: str) -> DataFrame:

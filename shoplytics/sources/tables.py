@@ -86,11 +86,14 @@ def read_stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_training_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TRAINING_SESSIONS)
+    """Labelled sessions, spread over all cores when the scan is undersized
+    (model fitting and scoring are CPU-heavy per row)."""
+    return spread(read_table(spark, folder, TRAINING_SESSIONS), "session_id")
 
 
 def read_score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, SCORE_REQUESTS)
+    """Scoring requests, spread over all cores when the scan is undersized."""
+    return spread(read_table(spark, folder, SCORE_REQUESTS), "request_id")
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
