@@ -47,6 +47,19 @@ def parse_event_payload(value: Column) -> Column:
     return F.from_json(payload_text(value), EVENT_SCHEMA)
 
 
+def event_type_field(value: Column, parsed: Column) -> Column:
+    """The decoded ``event_type``: a JSON string verbatim or a number's text.
+
+    The JSON reader returns the text of any token for a string field; a
+    boolean, object or array is turned into null here. Only values that look
+    like such a token are checked against the raw payload, so ordinary rows
+    cost one comparison.
+    """
+    looks_like_other = parsed.isin("true", "false") | parsed.startswith("{") | parsed.startswith("[")
+    was_string = payload_text(value).rlike(r"""["']event_type["']\s*:\s*["']""")
+    return F.when(looks_like_other & ~was_string, F.lit(None).cast("string")).otherwise(parsed)
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text starts with one complete JSON object."""
     return F.json_object_keys(text).isNotNull()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.events import (
+    event_type_field,
     is_json_object,
     normalize_event_type,
     parse_event_payload,
@@ -34,11 +35,11 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = (),
     above the decoding instead of being pushed below it, where the optimizer
     would inline the JSON parse once per reference.
     """
-    parsed = messages.select(*keep, parse_event_payload(F.col("value")).alias("_event"))
+    parsed = messages.select(*keep, "value", parse_event_payload(F.col("value")).alias("_event"))
     decoded = {
         "user_id": F.col("_event.user_id"),
         "product_id": F.col("_event.product_id"),
-        "event_type": F.col("_event.event_type"),
+        "event_type": event_type_field(F.col("value"), F.col("_event.event_type")),
         "event_time": parse_event_time(F.col("_event.timestamp")),
     }
     event = F.struct(*[decoded[name].alias(name) for name in fields])
@@ -47,9 +48,10 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = (),
 
 def decode_raw_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse messages into the four payload fields as sent, time left as text."""
-    parsed = messages.select(*keep, parse_event_payload(F.col("value")).alias("_event"))
+    parsed = messages.select(*keep, "value", parse_event_payload(F.col("value")).alias("_event"))
     return parsed.select(*keep, "_event.user_id", "_event.product_id",
-                         "_event.event_type", "_event.timestamp")
+                         event_type_field(F.col("value"), F.col("_event.event_type")).alias("event_type"),
+                         "_event.timestamp")
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     are valid. Valid messages give no row; repeats are kept.
     """
     parsed = messages.select(
-        "partition", "offset", F.col("value").isNull().alias("_null_value"),
+        "partition", "offset", F.col("value").isNull().alias("_null_value"), F.col("value").alias("_value"),
         payload_text(F.col("value")).alias("_text"),
         parse_event_payload(F.col("value")).alias("_event"))
     e = F.col("_event")
@@ -74,7 +76,7 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
                     F.lit("not_object"))
               .when(e["user_id"].isNull(), F.lit("user_id"))
               .when(e["product_id"].isNull(), F.lit("product_id"))
-              .when(e["event_type"].isNull(), F.lit("event_type"))
+              .when(event_type_field(F.col("_value"), e["event_type"]).isNull(), F.lit("event_type"))
               .when(event_time.isNull(), F.lit("event_time")))
     # Emitted through a generator so the filter below does not re-parse.
     reasons = parsed.select("partition", "offset", F.inline(F.array(F.struct(reason.alias("reason")))))

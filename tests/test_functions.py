@@ -199,3 +199,15 @@ def test_request_validation(spark):
     assert got[11][1] == "not_object"
     assert got[12] == (True, None, 1, 2, 3)
     assert got[13][1] == "num_views"
+
+
+def test_event_type_keeps_strings_and_numbers_only(spark):
+    got = _decoded(spark, [
+        '{"user_id": 1, "event_type": true}',
+        '{"user_id": 1, "event_type": "true"}',
+        '{"user_id": 1, "event_type": {"a": 1}}',
+        '{"user_id": 1, "event_type": ["click"]}',
+        '{"user_id": 1, "event_type": "[click]"}',
+        '{"user_id": 1, "event_type": 12}',
+    ])
+    assert [g[2] for g in got] == [None, "true", None, None, "[click]", "12"]
