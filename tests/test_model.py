@@ -150,3 +150,15 @@ def test_refresh_appends_one_batch_per_refresh(spark, data_root, tmp_path):
     stored = spark.read.parquet(target)
     assert stored.count() == 200
     assert stored.select("batch_time").distinct().count() == 2
+
+
+def test_live_scoring_writes_nothing_without_windows(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    folder = str(tmp_path / "shop")
+    sessions = spark.read.parquet(os.path.join(odd, "training_sessions.parquet"))
+    sessions.write.parquet(os.path.join(folder, "training_sessions.parquet"))
+    funnel = spark.read.parquet(os.path.join(odd, "funnel_snapshots.parquet"))
+    funnel.limit(0).write.parquet(os.path.join(folder, "funnel_snapshots.parquet"))
+    target = str(tmp_path / "predictions")
+    assert churn.live_churn_scoring(spark, folder, predictions=target).count() == 0
+    assert not os.path.exists(target)
