@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.churn import label_low_engagement
+from shoplytics.functions.events import normalize_event_type
 from shoplytics.operators import model as m
 from shoplytics.operators.features import training_windows_no_purchase as windows_no_purchase
 from shoplytics.operators.features import window_features_summed as summed_features
@@ -165,9 +166,15 @@ def live_churn_batch(model: PipelineModel, funnel: DataFrame, n: int = LIVE_WIND
     Whole windows are chosen after the features are built, so a window's
     stages are never cut apart.
     """
-    wide = summed_features(funnel)
-    newest = wide.orderBy(F.col("window_end").desc(), F.col("window_start").desc()).limit(n)
-    scored = m.score_churn(model, newest)
+    keys = ["window_start", "window_end"]
+    typed = funnel.where(normalize_event_type(F.col("event_type")).isNotNull())
+    # The newest windows are picked from the window keys alone; at most n keys
+    # come back, so broadcasting them to select the history rows is bounded.
+    newest_keys = (typed.select(*keys).distinct()
+                   .orderBy(F.col("window_end").desc(), F.col("window_start").desc()).limit(n))
+    recent = typed.join(F.broadcast(newest_keys), keys, "left_semi")
+    wide = summed_features(recent)
+    scored = m.score_churn(model, wide)
     return scored.withColumn("batch_time", F.current_timestamp()).select(*LIVE_COLUMNS)
 
 

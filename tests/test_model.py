@@ -162,3 +162,15 @@ def test_live_scoring_writes_nothing_without_windows(spark, data_root, tmp_path)
     target = str(tmp_path / "predictions")
     assert churn.live_churn_scoring(spark, folder, predictions=target).count() == 0
     assert not os.path.exists(target)
+
+
+def test_live_batch_matches_the_newest_summed_windows(spark, data_root):
+    from shoplytics.plans import history
+    from shoplytics.sources.tables import read_funnel_snapshots
+
+    folder = os.path.join(data_root, "odd")
+    batch = churn.live_churn_batch(churn.saved_session_model(spark, folder), read_funnel_snapshots(spark, folder))
+    cols = ["window_start", "window_end", "num_views", "num_cart_adds", "session_duration"]
+    expected = (history.window_features_summed(spark, folder)
+                .orderBy(F.col("window_end").desc(), F.col("window_start").desc()).limit(100))
+    assert {tuple(r) for r in batch.select(cols).collect()} == {tuple(r) for r in expected.select(cols).collect()}
