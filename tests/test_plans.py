@@ -46,3 +46,12 @@ def test_event_scans_read_only_the_columns_they_use(spark, data_root):
 def test_payload_is_decoded_once_per_message(spark, data_root):
     plan = _plan(events.event_trends(spark, os.path.join(data_root, "odd")))
     assert plan.count("from_json(") == 1
+
+
+def test_command_line_lists_every_query():
+    from shoplytics.__main__ import named_queries
+
+    names = set(named_queries())
+    assert {"event_trends", "top_products", "train_churn_from_sessions", "score_request_stream"} <= names
+    assert "session_model_path" not in names and "refresh_live_scoring" not in names
+    assert len(names) == 54
