@@ -211,3 +211,31 @@ def test_event_type_keeps_strings_and_numbers_only(spark):
         '{"user_id": 1, "event_type": 12}',
     ])
     assert [g[2] for g in got] == [None, "true", None, None, "[click]", "12"]
+
+
+def test_event_time_matches_python_on_generated_iso_text(spark):
+    import random
+
+    rng = random.Random(11)
+    cases = []
+    for _ in range(400):
+        moment = dt.datetime(2000, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=rng.randrange(0, 10**16))
+        offset_minutes = rng.choice([0, 0, 330, -300, 60, -720])
+        local = moment.astimezone(dt.timezone(dt.timedelta(minutes=offset_minutes)))
+        digits = rng.choice([0, 1, 3, 6])
+        clock = local.strftime("%H:%M:%S") + (("." + f"{local.microsecond:06d}"[:digits]) if digits else "")
+        sep = rng.choice(["T", " "])
+        zone = "" if offset_minutes == 0 and rng.random() < 0.5 else local.strftime("%z")
+        if zone and rng.random() < 0.5:
+            zone = zone[:3] + ":" + zone[3:]
+        if zone == "+0000" and rng.random() < 0.5:
+            zone = "Z"
+        text = local.strftime("%Y-%m-%d") + sep + clock + zone
+        expected = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+        if expected.tzinfo is None:
+            expected = expected.replace(tzinfo=UTC)
+        epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+        cases.append((text, (expected - epoch) // dt.timedelta(microseconds=1)))
+    df = spark.createDataFrame(cases, "t string, expected bigint")
+    wrong = df.where(F.unix_micros(parse_event_time(F.col("t"))) != F.col("expected"))
+    assert wrong.count() == 0
