@@ -239,3 +239,47 @@ def test_event_time_matches_python_on_generated_iso_text(spark):
     df = spark.createDataFrame(cases, "t string, expected bigint")
     wrong = df.where(F.unix_micros(parse_event_time(F.col("t"))) != F.col("expected"))
     assert wrong.count() == 0
+
+
+def test_decoder_matches_a_python_decoder_on_generated_payloads(spark):
+    import json
+    import random
+
+    rng = random.Random(5)
+
+    def pick_id():
+        return rng.choice([rng.randrange(0, 2**31), -rng.randrange(0, 2**31), 2**31, 2**31 - 1, -(2**31),
+                           2**40, 1.5, 7.0, "12", None, "missing"])
+
+    def pick_type():
+        return rng.choice(["click", "Add_To_Cart", " purchase\t", " view", "", None, 12, "missing"])
+
+    def pick_time():
+        return rng.choice(["2026-10-05T01:02:03.456789", "2026-10-05 01:02:03", "2026-10-05T01:02:03Z",
+                           "2026-10-05", "yesterday", "", None, 1791158889, "missing"])
+
+    def expected_id(v):
+        if isinstance(v, bool) or not isinstance(v, int):
+            return None
+        return v if -(2**31) <= v < 2**31 else None
+
+    rows, expected = [], []
+    for i in range(300):
+        fields = {"user_id": pick_id(), "product_id": pick_id(), "event_type": pick_type(),
+                  "timestamp": pick_time()}
+        present = {k: v for k, v in fields.items() if v != "missing"}
+        if rng.random() < 0.3:
+            present["session_ref"] = "s-" + str(i)
+        order = list(present)
+        rng.shuffle(order)
+        payload = json.dumps({k: present[k] for k in order}, separators=(rng.choice([",", ", "]), ": "))
+        rows.append((i, payload.encode()))
+        kind = present.get("event_type")
+        expected.append((
+            i, expected_id(present.get("user_id")), expected_id(present.get("product_id")),
+            kind if isinstance(kind, str) else (str(kind) if isinstance(kind, int) else None),
+        ))
+    df = spark.createDataFrame(rows, "offset bigint, value binary")
+    got = [(r.offset, r.user_id, r.product_id, r.event_type)
+           for r in decode_events(df, keep=("offset",)).orderBy("offset").collect()]
+    assert got == expected
