@@ -22,8 +22,6 @@ ISO_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
     r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
-# The same text ends in a zone designator only after a time of day.
-ZONED_TIME_PATTERN = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)$"
 
 # Leading or trailing Unicode white space (space, tab, newline, no-break
 # space, ideographic space and the other White_Space characters).
@@ -73,7 +71,10 @@ def parse_event_time(text: Column) -> Column:
     not depend on the session time zone.
     """
     is_date = F.length(text) == 10
-    zoned = text.rlike(ZONED_TIME_PATTERN)
+    # Once the text has the accepted shape, a zone is a trailing Z or a sign
+    # after the date part; plain string tests are enough to find it.
+    time_part = F.substring(text, 11, 64)
+    zoned = text.endswith("Z") | (F.instr(time_part, "+") > 0) | (F.instr(time_part, "-") > 0)
     with_zone = (F.when(is_date, F.concat(text, F.lit("T00:00:00Z")))
                  .when(zoned, text)
                  .otherwise(F.concat(text, F.lit("Z"))))
