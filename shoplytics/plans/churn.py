@@ -35,7 +35,7 @@ from shoplytics.sources.tables import (
 
 LIVE_WINDOWS = 100
 # Bumped when training changes, so older saved models are not reused.
-MODEL_VERSION = "forest-v3"
+MODEL_VERSION = "forest-v4"
 
 
 def _labelled_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,7 @@ def _run(spark: SparkSession, start) -> None:
 
 def _messages(spark: SparkSession, folder: str, starting_offsets: dict[int, int] | None = None) -> DataFrame:
     stream = read_file_stream(spark, table_path(folder, EVENT_MESSAGES), MAX_FILES_PER_TRIGGER,
-                              spread_keys=("partition", "offset"))
+                              spread=True)
     return from_offsets(stream, starting_offsets)
 
 
@@ -158,7 +158,7 @@ def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "score_request_stream")
     output = os.path.join(base, "scored")
     requests = read_file_stream(spark, table_path(folder, SCORE_REQUESTS), MAX_FILES_PER_TRIGGER,
-                                spread_keys=("request_id",))
+                                spread=True)
     checkpoint = os.path.join(base, "checkpoint")
     _run(spark, lambda: jobs.request_scoring(requests, lambda batch: score_requests(model, batch), checkpoint,
                                              output, trigger="available_now"))

@@ -40,14 +40,14 @@ def read_kafka_messages(spark: SparkSession, brokers: str, topic: str,
 
 
 def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     spread_keys: tuple[str, ...] = ()) -> DataFrame:
+                     spread: bool = False) -> DataFrame:
     """Stream the Parquet files of a table as they appear.
 
     The schema is taken from the files once, when the query is defined. Each
     file is processed exactly once over the query's life; the checkpoint
     remembers which. A replay of a few large files reads each file in one
-    task; ``spread_keys`` hash-distributes every micro-batch over all cores
-    on those columns before the heavy steps.
+    task; ``spread`` deals every micro-batch's rows evenly over all cores
+    (round-robin, so repeated records cannot pile up) before the heavy steps.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -59,8 +59,8 @@ def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = as_utc_instants(reader.parquet(path))
-    if spread_keys:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism, *spread_keys)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
 
 
