@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import mixing, packing, quality_classifier, quality_rules, sharding, simhash, surrogates
+from shoplytics.llm import (
+    mixing, nearest, packing, quality_classifier, quality_rules, sharding, simhash, surrogates, token_counts)
 from shoplytics.llm.common import stored, table, word_count
 
 
@@ -57,3 +58,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document piece's place in token sequences of 4,096."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens under a unigram vocabulary."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(table(spark, folder, "documents"), vocabulary)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)

@@ -123,7 +123,8 @@ def _draw(kind: Column, identity: Column, draw: Column, key: str) -> Column:
     drawn = (F.when(kind == "mail", F.concat(same_shape(F.substring_index(identity, "@", 1), 0), F.lit("@mail-"),
                                              F.left(domain, F.lit(8)), F.lit(".example")))
              .when(kind == "ip", F.concat_ws(".", number(1, 223) + 1, number(7, 256), number(13, 256), number(19, 256)))
-             .when(kind == "token", F.left(digest, F.char_length(identity)))
+             .when(identity.rlike("^[0-9a-f]{16,128}$") & kind.isin("token", "secret"),
+                   F.left(digest, F.char_length(identity)))
              .when(kind == "key", same_shape(identity, 4)).when(kind == "number", same_shape(identity, 1)))
     for (gender, script), names in GIVEN_NAMES.items():
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
