@@ -68,8 +68,9 @@ def mix_plan(sized: DataFrame, seed: int = 17, **options) -> DataFrame:
     miss = F.abs(F.col("size") - F.col("gap"))
     fillers = (placed.alias("d").join(cut.alias("c"), same("d", "c")).where((F.col("order") > F.col("last")) & (miss < F.col("gap")))
                .groupBy("c.source").agg(F.min(F.struct(miss, "order"))["order"].alias("filler")))
-    return (targets.alias("t").join(cut.alias("c"), same("t", "c"), "left").join(fillers.alias("f"), same("t", "f"), "left")
+    plan = (targets.alias("t").join(cut.alias("c"), same("t", "c"), "left").join(fillers.alias("f"), same("t", "f"), "left")
             .select("t.source", "source_size", "target", "whole", F.coalesce("last", F.lit(-1)).alias("last"), "filler"))
+    return stored(plan, "mix-plan")  # its known size lets Spark broadcast it instead of moving texts by source
 
 
 def seeded_order(seed: int) -> Column:

@@ -122,8 +122,8 @@ def certified_cutoffs(counted: DataFrame, labels: DataFrame, max_false_rejection
     certified = tested.where(
         binomial_cdf(F.col("good_lost"), F.col("n_good"), risk) <= error_rate / max(tests, 1)
     ).withColumn("lead", lead).where("lead > 0")
-    return (certified.groupBy("stratum").pivot("rule", list(RULES)).agg(F.max_by("step", F.struct("lead", "step")))
-            .withColumnsRenamed({rule: f"cutoff_{rule}" for rule in RULES}))
+    return stored(certified.groupBy("stratum").pivot("rule", list(RULES)).agg(F.max_by("step", F.struct("lead", "step")))
+                  .withColumnsRenamed({rule: f"cutoff_{rule}" for rule in RULES}), "cutoffs")
 
 
 def binomial_cdf(k: Column, n: Column, p: float) -> Column:
