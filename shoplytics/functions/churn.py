@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplytics.schema import FEATURES
-
 # Low-engagement rule: fewer views than this, or a cart-add ratio below this.
 MIN_VIEWS = 10
 MIN_CART_RATIO = 0.2
@@ -47,33 +45,38 @@ def round_probability(probability: Column, places: int = 2) -> Column:
 
 # --- scoring requests -------------------------------------------------------
 
-REQUEST_FIELDS_SCHEMA = ", ".join(f"{name} string" for name in FEATURES)
 # A string field's accepted form: optional sign and decimal digits, outer white space allowed.
-_PADDED_DIGITS = r"^\s*[+-]?[0-9]+\s*$"
+_PADDED_DIGITS = r"^\s*[+-]?[0-9]+\s*\z"
+_WHOLE_NUMBER = r"^-?[0-9]+(?:\.0*)?\z"
 _LONG_MIN, _LONG_LIMIT = -9.223372036854775808e18, 9.223372036854775808e18
 
 
-def _is_string_token(body: Column, name: str) -> Column:
-    return body.rlike(r'"' + name + r'"\s*:\s*"')
-
-
-def integral_feature(body: Column, text: Column, name: str) -> Column:
-    """The 64-bit integer a request field holds, or null when it is not integral.
+def request_object(body: Column) -> Column:
+    """The body as a variant if it is exactly one JSON object, else null.
 
-    ``text`` is the field as the JSON reader returns it for a string schema: a
-    string's content, or a number's digits. Accepted: JSON integers, numbers
-    with a zero fraction (12.0) and strings of an optional sign and decimal
-    digits with outer white space. Booleans, fractions, other strings and
-    values beyond 64 bits give null. Only when the text is not plain digits
-    does the body say whether the field was a string or a number.
+    The parser ignores text after a complete value. So the body is parsed as
+    the first element of an array whose second and last is the body's own
+    digest, which is only found there if nothing follows the object.
     """
-    as_double = text.try_cast("double")
-    integral_number = (as_double == F.floor(as_double)) & (as_double >= _LONG_MIN) & (as_double < _LONG_LIMIT)
-    return (F.when(text.rlike(_PADDED_DIGITS), F.trim(text).try_cast("bigint"))
-            .when(_is_string_token(body, name), F.lit(None).cast("bigint"))
-            .when(integral_number, as_double.cast("bigint")))
+    mark = F.md5(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    first = F.try_variant_get(pair, "$[0]", "variant")
+    alone = (F.try_variant_get(pair, "$[1]", "string") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
-def request_is_object(body: Column) -> Column:
-    """True when the body is one JSON object with only white space around it."""
-    return body.rlike(r"^\s*\{[\s\S]*\}\s*$") & F.json_object_keys(body).isNotNull()
+def integral_feature(request: Column, name: str) -> Column:
+    """The 64-bit integer a request's field holds, or null when it is not integral.
+
+    Accepted: JSON integers, numbers with a zero fraction (12.0) and strings
+    of an optional sign and decimal digits with outer white space. Booleans,
+    fractions, other strings and values beyond 64 bits give null.
+    """
+    field = F.try_variant_get(request, f"$.{name}", "variant")
+    kind, text = F.schema_of_variant(field), F.try_variant_get(field, "$", "string")
+    number = text.try_cast("double")
+    in_range = (number == F.floor(number)) & (number >= _LONG_MIN) & (number < _LONG_LIMIT)
+    return (F.when((kind == "STRING") & text.rlike(_PADDED_DIGITS), F.trim(F.regexp_replace(text, r"\s", "")).try_cast("bigint"))
+            .when((kind == "BIGINT") | (kind.startswith("DECIMAL") & text.rlike(_WHOLE_NUMBER)),
+                  F.substring_index(text, ".", 1).try_cast("bigint"))
+            .when((kind == "DOUBLE") & in_range, number.cast("bigint")))

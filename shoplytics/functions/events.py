@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoplytics.schema import EVENT_SCHEMA
+from shoplytics.schema import EVENT_FIELDS
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -20,7 +20,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # an optional Z or numeric offset.
 ISO_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 # Leading or trailing Unicode white space (space, tab, newline, no-break
@@ -29,38 +29,38 @@ OUTER_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
 
 def payload_text(value: Column) -> Column:
-    """The message bytes read as UTF-8 text."""
-    return value.cast("string")
+    """The message bytes read as UTF-8 text; null if they are not UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
 
 
-def parse_event_payload(value: Column) -> Column:
-    """Decode a binary JSON message into the four-field event struct.
+def parse_event_payload(value: Column, fields: tuple[str, ...] = EVENT_FIELDS) -> Column:
+    """Decode a binary JSON message into a struct of the named payload fields.
 
-    A null value, text that does not start with one complete JSON object, or
-    bytes that are not UTF-8 give a struct of nulls. Field names are
-    case-sensitive, single quotes are accepted, other fields and any text after
-    the object are ignored. Ids must be JSON integers in 32-bit range; a string,
-    a fraction or a larger number gives null for that field only.
+    Ids and the event type come as variants, which keep their JSON type, so a
+    repeated name takes its last value whatever that is. ``malformed`` is set
+    where the value is not UTF-8 text that starts with one complete JSON
+    object. Field names are case-sensitive, single quotes are accepted, other
+    fields and any text after the object are ignored.
     """
-    return F.from_json(payload_text(value), EVENT_SCHEMA)
+    kinds = {"timestamp": "string"}
+    schema = ", ".join(f"{name} {kinds.get(name, 'variant')}" for name in fields)
+    return F.from_json(payload_text(value), f"{schema}, malformed string", {"columnNameOfCorruptRecord": "malformed"})
 
 
-def event_type_field(value: Column, parsed: Column) -> Column:
-    """The decoded ``event_type``: a JSON string verbatim or a number's text.
+def _json_type(value: Column) -> Column:
+    return F.schema_of_variant(value)
 
-    The JSON reader returns the text of any token for a string field; a
-    boolean, object or array is turned into null here. Only values that look
-    like such a token are checked against the raw payload, so ordinary rows
-    cost one comparison.
-    """
-    looks_like_other = parsed.isin("true", "false") | parsed.startswith("{") | parsed.startswith("[")
-    was_string = payload_text(value).rlike(r"""["']event_type["']\s*:\s*["']""")
-    return F.when(looks_like_other & ~was_string, F.lit(None).cast("string")).otherwise(parsed)
+
+def id_field(value: Column) -> Column:
+    """A variant that holds a JSON integer in 32-bit range; anything else gives null."""
+    return F.when(_json_type(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text starts with one complete JSON object."""
-    return F.json_object_keys(text).isNotNull()
+def event_type_field(value: Column) -> Column:
+    """A variant that holds a string, verbatim, or a number, as its text; anything else gives null."""
+    kind = _json_type(value)
+    text = (kind == "STRING") | (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(text, F.try_variant_get(value, "$", "string"))
 
 
 def parse_event_time(text: Column) -> Column:
@@ -88,7 +88,13 @@ def normalize_event_type(event_type: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_whole_days(F.unix_micros(ts)))
+
+
+def _whole_days(micros: Column) -> Column:
+    """Days since the epoch, rounded down, in integer arithmetic."""
+    day = F.lit(MICROS_PER_DAY)
+    return F.call_function("div", micros - F.pmod(micros, day), day).cast("int")
 
 
 def utc_hour_start(ts: Column) -> Column:
@@ -110,7 +116,7 @@ def iso_utc_text(ts: Column) -> Column:
     session time zone.
     """
     micros = F.unix_micros(ts)
-    day = F.date_from_unix_date(F.floor(micros / MICROS_PER_DAY).cast("int"))
+    day = F.date_from_unix_date(_whole_days(micros))
     of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
     seconds = F.floor(of_day / MICROS_PER_SECOND)
     fraction = F.pmod(of_day, F.lit(MICROS_PER_SECOND))

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.events import (
     event_type_field,
-    is_json_object,
+    id_field,
     normalize_event_type,
     parse_event_payload,
     parse_event_time,
-    payload_text,
     seconds_between,
     utc_hour_start,
 )
@@ -35,23 +34,23 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = (),
     above the decoding instead of being pushed below it, where the optimizer
     would inline the JSON parse once per reference.
     """
-    parsed = messages.select(*keep, "value", parse_event_payload(F.col("value")).alias("_event"))
-    decoded = {
-        "user_id": F.col("_event.user_id"),
-        "product_id": F.col("_event.product_id"),
-        "event_type": event_type_field(F.col("value"), F.col("_event.event_type")),
-        "event_time": parse_event_time(F.col("_event.timestamp")),
-    }
-    event = F.struct(*[decoded[name].alias(name) for name in fields])
+    payload = tuple("timestamp" if name == "event_time" else name for name in fields)
+    parsed = messages.select(*keep, parse_event_payload(F.col("value"), payload).alias("_event"))
+    event = F.struct(*[_decoded(name).alias(name) for name in fields])
     return parsed.select(*keep, F.inline(F.array(event)))
 
 
+def _decoded(name: str) -> Column:
+    """One field of the parsed payload ``_event`` in its own type."""
+    if name == "event_time":
+        return parse_event_time(F.col("_event.timestamp"))
+    return (event_type_field if name == "event_type" else id_field)(F.col(f"_event.{name}"))
+
+
 def decode_raw_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse messages into the four payload fields as sent, time left as text."""
-    parsed = messages.select(*keep, "value", parse_event_payload(F.col("value")).alias("_event"))
-    return parsed.select(*keep, "_event.user_id", "_event.product_id",
-                         event_type_field(F.col("value"), F.col("_event.event_type")).alias("event_type"),
-                         "_event.timestamp")
+    parsed = messages.select(*keep, parse_event_payload(F.col("value")).alias("_event"))
+    return parsed.select(*keep, *(_decoded(name).alias(name) for name in EVENT_FIELDS[:3]), "_event.timestamp")
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
@@ -62,22 +61,12 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     ``event_time`` that decodes to null. Unknown or oddly spelled event types
     are valid. Valid messages give no row; repeats are kept.
     """
-    parsed = messages.select(
-        "partition", "offset", F.col("value").isNull().alias("_null_value"), F.col("value").alias("_value"),
-        payload_text(F.col("value")).alias("_text"),
-        parse_event_payload(F.col("value")).alias("_event"))
-    e = F.col("_event")
-    event_time = parse_event_time(e["timestamp"])
-    all_null = (e["user_id"].isNull() & e["product_id"].isNull()
-                & e["event_type"].isNull() & e["timestamp"].isNull())
-    # The object test is a second parse, so run it only where every field is null.
+    parsed = messages.select("partition", "offset", F.col("value").isNull().alias("_null_value"),
+                             parse_event_payload(F.col("value")).alias("_event"))
     reason = (F.when(F.col("_null_value"), F.lit("null_value"))
-              .when(all_null & ~F.coalesce(is_json_object(F.col("_text")), F.lit(False)),
-                    F.lit("not_object"))
-              .when(e["user_id"].isNull(), F.lit("user_id"))
-              .when(e["product_id"].isNull(), F.lit("product_id"))
-              .when(event_type_field(F.col("_value"), e["event_type"]).isNull(), F.lit("event_type"))
-              .when(event_time.isNull(), F.lit("event_time")))
+              .when(F.col("_event").isNull() | F.col("_event.malformed").isNotNull(), F.lit("not_object")))
+    for name in EVENT_FIELDS:
+        reason = reason.when(_decoded(name).isNull(), F.lit(name))
     # Emitted through a generator so the filter below does not re-parse.
     reasons = parsed.select("partition", "offset", F.inline(F.array(F.struct(reason.alias("reason")))))
     return reasons.where(F.col("reason").isNotNull())
@@ -90,51 +79,23 @@ def event_type_audit(events: DataFrame) -> DataFrame:
                     "messages"))
 
 
-def _repeated_digests(present: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add a 256-bit payload digest and find the digests seen at least twice.
-
-    Only the 32-byte digests are shuffled for this. The repeated digests are
-    joined back without a hint: adaptive execution measures them once they
-    are computed and broadcasts them when they fit the broadcast threshold,
-    or falls back to a shuffled join when they do not.
-    """
-    digested = present.withColumn("_digest", F.sha2(F.col("value"), 256))
-    repeated = (digested.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("_digest"))
-    return digested, repeated
-
-
 def duplicate_payloads(messages: DataFrame) -> DataFrame:
     """Payloads stored more than once, compared byte for byte.
 
     ``copies`` counts rows, ``positions`` distinct (topic, partition, offset).
-    Every repeated payload has a repeated digest, so only rows with such a
-    digest are grouped by their exact bytes; unique payloads never have their
-    bytes shuffled. The grouping aggregates map-side first, so a payload
-    repeated very often shuffles one partial row per task.
+    Both steps aggregate before they shuffle, so a payload repeated very often
+    moves one partial row per task.
     """
-    present = messages.where(F.col("value").isNotNull())
-    digested, repeated = _repeated_digests(present)
-    candidates = digested.join(repeated, "_digest", "left_semi").drop("_digest")
-    per_position = (candidates.groupBy("value", "topic", "partition", "offset")
-                    .agg(F.count(F.lit(1)).alias("n")))
+    per_position = (messages.where(F.col("value").isNotNull())
+                    .groupBy("value", "topic", "partition", "offset").agg(F.count(F.lit(1)).alias("n")))
     return (per_position.groupBy("value")
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("positions"))
             .where(F.col("copies") >= 2))
 
 
 def distinct_payloads(messages: DataFrame) -> DataFrame:
-    """Each distinct non-null payload once, as a ``value`` column.
-
-    Payloads whose digest occurs once are unique and pass without a shuffle
-    of their bytes; only payloads with a repeated digest are deduplicated on
-    their exact bytes.
-    """
-    present = messages.where(F.col("value").isNotNull()).select("value")
-    digested, repeated = _repeated_digests(present)
-    unique = digested.join(repeated, "_digest", "left_anti").select("value")
-    repeats = digested.join(repeated, "_digest", "left_semi").select("value").distinct()
-    return unique.unionByName(repeats)
+    """Each distinct non-null payload once, as a ``value`` column."""
+    return messages.where(F.col("value").isNotNull()).select("value").distinct()
 
 
 def lateness_profile(messages: DataFrame) -> DataFrame:

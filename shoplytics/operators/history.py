@@ -84,3 +84,31 @@ def trend_history_collapse(trends: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("snapshots"),
         F.count_distinct("count").alias("distinct_counts"),
     )
+
+
+def prediction_drift(predictions: DataFrame) -> DataFrame:
+    """How far each window's churn probability moved since the last refresh that held the window."""
+    refreshed = (predictions.groupBy("batch_time", *WINDOW_KEYS)
+                 .agg(F.max("churn_probability").alias("churn_probability")))
+    earlier = Window.partitionBy(*WINDOW_KEYS).orderBy("batch_time")
+    return (refreshed.withColumn("previous_batch_time", F.lag("batch_time").over(earlier))
+            .withColumn("previous_probability", F.lag("churn_probability").over(earlier))
+            .withColumn("drift", F.col("churn_probability") - F.col("previous_probability")))
+
+
+def trend_alerts(trends: DataFrame, look_back: int = 60, factor: int = 3) -> DataFrame:
+    """Windows whose event count is over ``factor`` times their type's median before, or under its like part.
+
+    The median is that of the ``look_back`` windows just before; windows with
+    fewer before them give no alert. A window counts with its largest snapshot.
+    """
+    counts = (trends.where(F.col("event_type").isNotNull())
+              .withColumn("event_type", normalize_event_type(F.col("event_type")))
+              .groupBy("event_type", *WINDOW_KEYS).agg(F.max("count").alias("count")))
+    before = Window.partitionBy("event_type").orderBy(*WINDOW_KEYS).rowsBetween(-look_back, -1)
+    alert = (F.when(F.col("count") > factor * F.col("baseline"), "spike")
+             .when(factor * F.col("count") < F.col("baseline"), "drop"))
+    earlier = counts.withColumn("before", F.sort_array(F.collect_list("count").over(before)))  # look_back at most
+    full = earlier.where(F.size("before") == look_back)
+    median = (F.get("before", F.lit((look_back - 1) // 2)) + F.get("before", F.lit(look_back // 2))) / 2
+    return full.withColumn("baseline", median).withColumn("alert", alert).where(F.col("alert").isNotNull()).drop("before")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.events import normalize_event_type, utc_day, utc_hour_start
+from shoplytics.functions.events import normalize_event_type, seconds_between, utc_day, utc_hour_start
 from shoplytics.schema import STAGE_FEATURES, STAGES, WINDOW_WIDTH
 
 # Relative standard error of the distinct-user sketch.
@@ -193,3 +193,29 @@ def late_arrivals_per_window(events: DataFrame, allowed_lateness_seconds: int =
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("timestamp") > cutoff, True)).alias("late_events"),
     ).withColumn("late_share", F.col("late_events") / F.col("events"))
+
+
+def product_trends(events: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame:
+    """Events per known product, event-time window and normalized event type."""
+    typed = events.where(F.col("product_id").isNotNull()).withColumn(
+        "event_type", normalize_event_type(F.col("event_type")))
+    return (time_window(typed, width).groupBy("product_id", "window_start", "window_end", "event_type")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def stage_latency(events: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame:
+    """Per user and window with a click: seconds from the first click to the next cart add and purchase.
+
+    Later stages count from the first click on; null where there is none.
+    The first click and the stages after it need the same grouping, so all
+    of it takes one shuffle.
+    """
+    staged = time_window(events.where(F.col("user_id").isNotNull()), width).withColumn(
+        "event_type", normalize_event_type(F.col("event_type")))
+    group = ["user_id", "window_start", "window_end"]
+    at = lambda stage: F.when(F.col("event_type") == stage, F.col("event_time"))
+    clicked = staged.withColumn("first_click", F.min(at("click")).over(Window.partitionBy(*group)))
+    return (clicked.where(F.col("event_time") >= F.col("first_click")).groupBy(*group, "first_click")
+            .agg(F.min(at("add_to_cart")).alias("cart"), F.min(at("purchase")).alias("purchase"))
+            .select(*group, "first_click", seconds_between(F.col("first_click"), F.col("cart")).alias("seconds_to_cart"),
+                    seconds_between(F.col("first_click"), F.col("purchase")).alias("seconds_to_purchase")))

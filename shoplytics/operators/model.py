@@ -118,15 +118,15 @@ def score_churn(model: PipelineModel, df: DataFrame, features: tuple[str, ...] =
     for f in features:
         c = F.col(f).isNotNull()
         complete = c if complete is None else complete & c
-    flagged = df.withColumn("_scorable", complete)
-    scored = predict(model, flagged.where("_scorable"))
-    unscored = (flagged.where(~F.col("_scorable"))
-                .withColumn("probability", F.lit(None).cast("double"))
-                .withColumn("prediction", F.lit(None).cast("int")))
-    both = scored.unionByName(unscored)
+    # Every row is scored, with zeros for what is missing; those scores are then dropped.
+    held = {f: F.col(f) for f in features}
+    filled = df.withColumn("_held", F.struct(*(c.alias(f) for f, c in held.items()))).withColumn("_complete", complete)
+    scored = predict(model, filled.fillna(0, subset=list(features)))
+    both = (scored.withColumns({f: F.col("_held")[f] for f in features})
+            .withColumn("probability", F.when(F.col("_complete"), F.col("probability"))))
     return (both.withColumn("churn_probability", round_probability(F.col("probability")))
             .withColumn("churn_risk_level", risk_level(F.col("probability")))
-            .drop("_scorable", "probability", "prediction"))
+            .drop("_held", "_complete", "probability", "prediction"))
 
 
 def classification_report(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.session import run_dir
+
 
 def newest_rows(df: DataFrame, order: list[Column], n: int = 100) -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based ``position``.
@@ -21,17 +23,16 @@ def newest_rows(df: DataFrame, order: list[Column], n: int = 100) -> DataFrame:
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number every row 1..N in ``order`` without funnelling rows through one task.
 
-    Rows are range-partitioned and sorted by the order; each row's index
-    within its partition comes from ``monotonically_increasing_id`` (whose
-    high bits are the partition), and is shifted by the sizes of the
-    partitions before it. Only the per-partition sizes, one row per
-    partition, are combined in one place and broadcast back. ``order`` must be
-    total (no ties) for the numbering to be unique. The result keeps the range
-    partitioning, so a final sort on ``order`` adds no shuffle.
+    Rows are range-partitioned and sorted by the order, then stored once with
+    each row's partition and place in it. Sizes and positions both come from
+    that copy: another run of the range partitioning could draw other borders.
+    Only one row for each partition is combined in one place and broadcast.
+    ``order`` must be total (no ties) for the numbering to be reproducible.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ids = ranged.withColumn("_id", F.monotonically_increasing_id())
-    located = (ids.withColumn("_part", F.shiftright(F.col("_id"), 33))
+    path = run_dir(df.sparkSession, "positions")
+    ranged.withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    located = (df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright(F.col("_id"), 33))
                .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
     sizes = located.groupBy("_part").agg(F.max("_local").alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

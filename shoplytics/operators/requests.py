@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.churn import REQUEST_FIELDS_SCHEMA, integral_feature, request_is_object
+from shoplytics.functions.churn import integral_feature, request_object
 from shoplytics.schema import FEATURES
 
 
@@ -16,14 +16,12 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     null when valid) and the parsed 64-bit features, which are null unless
     the request is valid. Other fields in the body are ignored.
     """
-    text = F.col(body)
-    fields = F.from_json(text, REQUEST_FIELDS_SCHEMA)
-    staged = requests.withColumn("_fields", fields)
-    parsed = {name: integral_feature(text, F.col("_fields")[name], name) for name in FEATURES}
-    staged = staged.withColumns({f"_{n}": c for n, c in parsed.items()})
-    reason = F.when(~F.coalesce(request_is_object(text), F.lit(False)), F.lit("not_object"))
+    # Emitted through a generator so that later filters stay above the parse.
+    parsed = requests.select("*", F.inline(F.array(F.struct(request_object(F.col(body)).alias("_request")))))
+    staged = parsed.withColumns({f"_{name}": integral_feature(F.col("_request"), name) for name in FEATURES})
+    reason = F.when(F.col("_request").isNull(), F.lit("not_object"))
     for name in FEATURES:
         reason = reason.when(F.col(f"_{name}").isNull(), F.lit(name))
     checked = staged.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
     return (checked.withColumns({n: F.when(F.col("valid"), F.col(f"_{n}")) for n in FEATURES})
-            .drop("_fields", *[f"_{n}" for n in FEATURES]))
+            .drop("_request", *[f"_{n}" for n in FEATURES]))

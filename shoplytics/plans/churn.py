@@ -30,7 +30,7 @@ from shoplytics.sources.tables import (
     read_funnel_snapshots,
     read_score_requests,
     read_training_sessions,
-    table_path,
+    table_path, table_stamp,
 )
 
 LIVE_WINDOWS = 100
@@ -93,11 +93,8 @@ def train_churn_from_funnel(spark: SparkSession, folder: str, model_path: str |
 
 def session_model_path(spark: SparkSession, folder: str) -> str:
     """Where the session-trained model for this folder's sessions is saved."""
-    source = os.path.abspath(table_path(folder, TRAINING_SESSIONS))
-    try:
-        stamp = f"{os.path.getsize(source)}:{os.path.getmtime(source)}"
-    except OSError:
-        stamp = ""
+    source = table_path(folder, TRAINING_SESSIONS)
+    stamp = table_stamp(spark, source)
     digest = hashlib.sha1(f"{MODEL_VERSION}|{source}|{stamp}".encode()).hexdigest()[:16]
     return os.path.join(work_dir(spark), "models", f"churn-sessions-{digest}")
 

@@ -90,8 +90,7 @@ def event_trends_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Events per one-minute window and type, each distinct payload once.
 
     Payloads are reduced to distinct values before decoding, so a retried or
-    replayed message is neither parsed nor counted twice. Only payloads whose
-    digest repeats have their bytes shuffled for that.
+    replayed message is neither parsed nor counted twice.
     """
     payloads = ev.distinct_payloads(read_event_messages(spark, folder))
     trends = kpis.event_trends(ev.decode_events(payloads, fields=TREND_FIELDS))
@@ -167,6 +166,16 @@ def late_arrivals_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.late_arrivals_per_window(_events(spark, folder, keep=("timestamp",), fields=("event_time",)))
 
 
+def product_trend_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per product, one-minute window and normalized type, for a product's trend chart."""
+    return kpis.product_trends(_events(spark, folder, fields=("product_id", "event_type", "event_time")))
+
+
+def funnel_stage_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and one-minute window, seconds from the first click to cart and purchase."""
+    return kpis.stage_latency(_events(spark, folder, fields=("user_id", "event_type", "event_time")))
+
+
 def write_decoded_events(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Decode the raw log once into a typed table partitioned by UTC event day.
 

@@ -128,3 +128,13 @@ def prediction_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("churn_probability").alias("mean_probability"),
         F.max("window_end").alias("newest_window_end"),
     )
+
+
+def prediction_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per refresh and window, the change of the stored churn probability."""
+    return history.prediction_drift(read_stored_predictions(spark, folder))
+
+
+def event_trend_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows with far more or fewer events than their type had in the hour before."""
+    return history.trend_alerts(read_trend_snapshots(spark, folder))

@@ -23,8 +23,8 @@ from shoplytics.sources.streams import from_offsets, read_file_stream
 from shoplytics.sources.tables import EVENT_MESSAGES, SCORE_REQUESTS, table_path
 from shoplytics.streaming import jobs
 
-# Micro-batch size for replays: files per trigger (None: all available at once).
-MAX_FILES_PER_TRIGGER = None
+# Files that a replay reads in one micro-batch.
+MAX_FILES_PER_TRIGGER = 200
 
 
 @contextmanager
@@ -56,8 +56,7 @@ def _run(spark: SparkSession, start) -> None:
 
 
 def _messages(spark: SparkSession, folder: str, starting_offsets: dict[int, int] | None = None) -> DataFrame:
-    stream = read_file_stream(spark, table_path(folder, EVENT_MESSAGES), MAX_FILES_PER_TRIGGER,
-                              spread=True)
+    stream = read_file_stream(spark, table_path(folder, EVENT_MESSAGES), MAX_FILES_PER_TRIGGER)
     return from_offsets(stream, starting_offsets)
 
 
@@ -157,8 +156,7 @@ def score_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     model = saved_session_model(spark, folder)
     base = run_dir(spark, "score_request_stream")
     output = os.path.join(base, "scored")
-    requests = read_file_stream(spark, table_path(folder, SCORE_REQUESTS), MAX_FILES_PER_TRIGGER,
-                                spread=True)
+    requests = read_file_stream(spark, table_path(folder, SCORE_REQUESTS), MAX_FILES_PER_TRIGGER)
     checkpoint = os.path.join(base, "checkpoint")
     _run(spark, lambda: jobs.request_scoring(requests, lambda batch: score_requests(model, batch), checkpoint,
                                              output, trigger="available_now"))

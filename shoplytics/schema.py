@@ -1,15 +1,7 @@
 """Schemas and constants shared by batch and streaming jobs."""
 
-from pyspark.sql import types as T
-
-# The four payload fields a producer sends, all nullable; the time stays text
-# until it is parsed.
-EVENT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.IntegerType()),
-    T.StructField("product_id", T.IntegerType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-])
+# Fields of an event message's payload.
+EVENT_FIELDS = ("user_id", "product_id", "event_type", "timestamp")
 
 # Funnel stages, in funnel order, and the churn feature each one feeds.
 STAGES = ("click", "add_to_cart", "purchase")

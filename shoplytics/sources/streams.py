@@ -21,15 +21,16 @@ def read_kafka_messages(spark: SparkSession, brokers: str, topic: str,
     """Subscribe to a Kafka topic (needs the Spark Kafka connector on the classpath).
 
     ``starting_offsets`` is ``earliest``, ``latest`` or Kafka's JSON offset
-    map; a restarted query resumes from its checkpoint instead.
+    map; a restarted query resumes from its checkpoint instead. Messages that
+    left the topic unread fail the query, unless ``options`` sets
+    ``failOnDataLoss`` to false.
     ``min_partitions`` splits topic partitions into more read tasks when the
     topic has fewer partitions than the cluster has cores.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", brokers)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     if min_partitions:
@@ -39,15 +40,12 @@ def read_kafka_messages(spark: SparkSession, brokers: str, topic: str,
     return reader.load()
 
 
-def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     spread: bool = False) -> DataFrame:
+def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table as they appear.
 
     The schema is taken from the files once, when the query is defined. Each
     file is processed exactly once over the query's life; the checkpoint
-    remembers which. A replay of a few large files reads each file in one
-    task; ``spread`` deals every micro-batch's rows evenly over all cores
-    (round-robin, so repeated records cannot pile up) before the heavy steps.
+    remembers which.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -58,10 +56,7 @@ def read_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         path = f"{parent}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = as_utc_instants(reader.parquet(path))
-    if spread:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
+    return as_utc_instants(reader.parquet(path))
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:

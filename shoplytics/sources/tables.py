@@ -51,26 +51,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return as_utc_instants(spark.read.parquet(table_path(folder, name)))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
-
-    A small input stored as one large row group is read by a single task;
-    the CPU-heavy steps after it (JSON decoding, model fitting) would then use
-    one core. Such scans are hash-partitioned over all cores on a row id
-    taken in scan order: even however many rows repeat one key or one whole
-    record, and, unlike a round-robin split, with no sort needed to place
-    rows the same way when a task is retried. Large inputs already have more
-    splits than cores and are left alone, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.monotonically_increasing_id())
-
-
 def read_event_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw messages, spread over all cores when the scan is undersized."""
-    return spread(read_table(spark, folder, EVENT_MESSAGES))
+    """The raw messages of the event topic."""
+    return read_table(spark, folder, EVENT_MESSAGES)
 
 
 def read_funnel_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,14 +69,13 @@ def read_stored_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_training_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Labelled sessions, spread over all cores when the scan is undersized
-    (model fitting and scoring are CPU-heavy per row)."""
-    return spread(read_table(spark, folder, TRAINING_SESSIONS))
+    """Labelled sessions."""
+    return read_table(spark, folder, TRAINING_SESSIONS)
 
 
 def read_score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Scoring requests, spread over all cores when the scan is undersized."""
-    return spread(read_table(spark, folder, SCORE_REQUESTS))
+    """Scoring requests as received."""
+    return read_table(spark, folder, SCORE_REQUESTS)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
@@ -114,3 +96,15 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str, properties: dict[
     for key, value in properties.items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def table_stamp(spark: SparkSession, path: str) -> str:
+    """Size and modification time of every file of a table, on any file system Spark can read."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, stamps = fs.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        stamps.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return ",".join(sorted(stamps))

@@ -56,17 +56,18 @@ def _foreach_batch(stream: DataFrame, mode: str, checkpoint: str,
     return _start(writer, trigger, name)
 
 
-def console_events(messages: DataFrame, checkpoint: str, output: str, show_rows: int = 20,
+def console_events(messages: DataFrame, checkpoint: str, output: str, preview_rows: int = 0,
                    trigger: str | None = None) -> StreamingQuery:
-    """Emit every decoded message once: print each batch untruncated and store it.
+    """Emit every decoded message once, untruncated, to the output table.
 
+    ``preview_rows`` also prints that many rows of each micro-batch.
     Rows carry the four payload fields as sent (the time as text). No state.
     """
     decoded = decode_raw_events(messages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if show_rows:
-            show_batch(batch, show_rows)
+        if preview_rows:
+            show_batch(batch, preview_rows)
         append_batch(batch, output, batch_id)
 
     return _foreach_batch(decoded, "append", checkpoint, handle, trigger, "event_console")

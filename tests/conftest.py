@@ -28,7 +28,10 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.skip("TEST_DATA_DIR names no folder of test tables")
+    return folder
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

@@ -54,17 +54,5 @@ def test_command_line_lists_every_query():
     names = set(named_queries())
     assert {"event_trends", "top_products", "train_churn_from_sessions", "score_request_stream"} <= names
     assert "session_model_path" not in names and "refresh_live_scoring" not in names
-    assert len(names) == 54
+    assert len(names) == 58
 
-
-def test_spread_deals_identical_records_evenly(spark):
-    from pyspark.sql import functions as F
-
-    from shoplytics.sources.tables import spread
-
-    # One record repeated many times, read as one split, as an archive replay would store it.
-    copies = spark.createDataFrame([(0, 7, b"same")] * 4000, "partition int, offset bigint, value binary")
-    spread_out = spread(copies.coalesce(1))
-    sizes = [r["count"] for r in spread_out.groupBy(F.spark_partition_id()).count().collect()]
-    cores = spark.sparkContext.defaultParallelism
-    assert len(sizes) == cores and max(sizes) - min(sizes) <= 4000 // cores

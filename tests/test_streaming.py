@@ -165,9 +165,9 @@ def test_watermark_emits_each_window_once_when_it_closes(spark, tmp_path):
 def test_console_stream_emits_each_message_once_across_restarts(spark, tmp_path):
     source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     write_batch(source, 0, BATCH_0)
-    _run(jobs.console_events(_stream(spark, source), ckpt, out, show_rows=0, trigger="available_now"))
+    _run(jobs.console_events(_stream(spark, source), ckpt, out, trigger="available_now"))
     write_batch(source, 1, BATCH_1, first_offset=5)
-    _run(jobs.console_events(_stream(spark, source), ckpt, out, show_rows=0, trigger="available_now"))
+    _run(jobs.console_events(_stream(spark, source), ckpt, out, trigger="available_now"))
     rows = read_batches(spark, out).collect()
     assert len(rows) == 11
     assert sum(1 for r in rows if r.user_id is None and r.event_type is None) == 1
@@ -181,5 +181,5 @@ def test_stream_starts_from_chosen_offsets(spark, tmp_path):
     write_batch(source, 0, BATCH_0)
     write_batch(source, 1, BATCH_1, first_offset=5)
     messages = from_offsets(_stream(spark, source), {0: 7, 3: 100})
-    _run(jobs.console_events(messages, str(tmp_path / "ckpt"), out, show_rows=0, trigger="available_now"))
+    _run(jobs.console_events(messages, str(tmp_path / "ckpt"), out, trigger="available_now"))
     assert read_batches(spark, out).count() == 11 - 7
