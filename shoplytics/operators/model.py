@@ -20,10 +20,9 @@ from shoplytics.schema import FEATURES
 SEED = 42
 TEST_PERCENT = 20
 TREES = 100
-# Tree depth and split candidates per feature. Depth 6 already follows the
-# churn boundary (a view threshold and a cart-add ratio) as well as depth 12
-# on held-out sessions (0.979 against 0.982 accuracy) at a fifth of the cost;
-# each extra level is another pass over the data.
+# Tree depth and split candidates per feature. The churn boundary is a view
+# threshold and a cart-add ratio, which a few levels follow; each extra level
+# is another pass over the data.
 MAX_DEPTH = 6
 MAX_BINS = 32
 
