@@ -18,15 +18,19 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.churn import label_low_engagement
 from shoplytics.functions.events import normalize_event_type
+from shoplytics.operators import daily_learning
 from shoplytics.operators import model as m
+from shoplytics.operators.events import decode_events
 from shoplytics.operators.features import training_windows_no_purchase as windows_no_purchase
 from shoplytics.operators.features import window_features_summed as summed_features
 from shoplytics.operators.requests import validate_requests
+from shoplytics.operators.sessions import user_sessions
 from shoplytics.schema import FEATURES
 from shoplytics.session import run_dir, work_dir
 from shoplytics.sources.sinks import write_table
 from shoplytics.sources.tables import (
     TRAINING_SESSIONS,
+    read_event_messages,
     read_funnel_snapshots,
     read_score_requests,
     read_training_sessions,
@@ -194,6 +198,36 @@ def live_churn_scoring(spark: SparkSession, folder: str, predictions: str | None
     return written
 
 
+def session_churn_scoring(spark: SparkSession, folder: str, predictions: str | None = None) -> DataFrame:
+    """Every user session in the event log with its churn score, appended to a predictions table.
+
+    The query returns the rows this run appended.
+    """
+    model = saved_session_model(spark, folder)
+    events = decode_events(read_event_messages(spark, folder), fields=("user_id", "event_type", "event_time"))
+    scored = m.score_churn(model, user_sessions(events)).select(
+        "user_id", "session_start", "session_end", "num_views", "num_cart_adds", "num_purchases",
+        "session_duration", "churn_probability", "churn_risk_level")
+    staged = os.path.join(run_dir(spark, "session_churn_scoring"), "scored")
+    write_table(scored, staged)
+    written = spark.read.parquet(staged)
+    if predictions:
+        write_table(written, predictions, mode="append")
+    return written
+
+
+def online_churn_training(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Test the daily churn model on each day's sessions, then let it learn them.
+
+    The model after the last day replaces the one at ``model_path``.
+    """
+    base = run_dir(spark, "online_churn_training")
+    counts = spark.read.parquet(write_table(
+        daily_learning.daily_counts(read_training_sessions(spark, folder)), os.path.join(base, "daily_counts")))
+    write_table(daily_learning.bin_counts(counts), model_path or os.path.join(base, "model"))
+    return daily_learning.test_then_learn(counts)
+
+
 def refresh_live_scoring(spark: SparkSession, folder: str, predictions: str, period_seconds: float = 10.0,
                          refreshes: int | None = None) -> int:
     """Re-run :func:`live_churn_scoring` every ``period_seconds``, appending to ``predictions``.

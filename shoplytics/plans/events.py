@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.events import encode_event_json, utc_day
 from shoplytics.operators import events as ev
-from shoplytics.operators import features, kpis
+from shoplytics.operators import features, kpis, sessions
 from shoplytics.operators.ranking import with_positions
 from shoplytics.session import run_dir
 from shoplytics.sources.sinks import publish_to_folder, write_table
@@ -176,6 +176,11 @@ def funnel_stage_latency(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.stage_latency(_events(spark, folder, fields=("user_id", "event_type", "event_time")))
 
 
+def next_product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the ten products that users most often turn to next."""
+    return sessions.next_products(_events(spark, folder, fields=("user_id", "product_id", "event_time")))
+
+
 def write_decoded_events(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Decode the raw log once into a typed table partitioned by UTC event day.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.plans.churn import REQUEST_RESULT_COLUMNS, saved_session_model, score_requests
 from shoplytics.session import run_dir
-from shoplytics.sources.sinks import BATCH_COLUMN, latest_batch, read_batches, read_versioned
+from shoplytics.sources.sinks import BATCH_COLUMN, latest_batch, read_batches, read_event_archive, read_versioned
 from shoplytics.sources.streams import from_offsets, read_file_stream
 from shoplytics.sources.tables import EVENT_MESSAGES, SCORE_REQUESTS, table_path
 from shoplytics.streaming import jobs
@@ -71,6 +71,16 @@ def event_console_stream(spark: SparkSession, folder: str,
     return read_batches(spark, output).drop(BATCH_COLUMN)
 
 
+def clean_event_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid event once, from an archive partitioned by UTC day; invalid messages are set aside."""
+    base = run_dir(spark, "clean_event_archive")
+    archive = os.path.join(base, "events")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.archive_events(messages, os.path.join(base, "checkpoint"), archive,
+                                            os.path.join(base, "quarantine"), trigger="available_now"))
+    return read_event_archive(spark, archive).select("event_day", "user_id", "product_id", "event_type", "event_time")
+
+
 def product_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts per product and raw type: the last stored snapshot."""
     base = run_dir(spark, "product_counts_stream")

@@ -8,11 +8,13 @@ instead of adding a second copy.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
@@ -21,12 +23,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def append_batch(df: DataFrame, path: str | BatchWriter, batch_id: int) -> None:
     """Store one micro-batch under its own ``batch_id`` partition.
 
     Dynamic partition overwrite replaces only that partition, so a replayed
-    batch leaves exactly one copy of its rows.
+    batch leaves exactly one copy of its rows. Instead of a path, a writer
+    that takes the rows and the batch id can be given, such as
+    :func:`jdbc_writer`.
     """
+    if callable(path):
+        return path(df, batch_id)
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -60,6 +66,43 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
     out.write.jdbc(url, table, mode="append", properties=properties or {})
 
 
+def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None) -> BatchWriter:
+    """A job output that appends every micro-batch, stamped with its id, to a database table."""
+    return lambda df, batch_id: append_jdbc(df, url, table, properties, batch_id)
+
+
+ARCHIVE_SCHEMA = ("user_id int, product_id int, event_type string, event_time timestamp, "
+                  f"event_day date, {BATCH_COLUMN} bigint")
+ARCHIVE_KEYS = ["event_day", "user_id", "product_id", "event_type", "event_time"]
+
+
+def read_event_archive(spark, path: str) -> DataFrame:
+    """The events stored by :func:`archive_batch`, with the batch that brought each."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+
+
+def archive_batch(events: DataFrame, path: str, batch_id: int) -> None:
+    """Add those of ``events`` that the day-partitioned archive doesn't hold yet.
+
+    Only the days that occur in the batch are compared. A replayed batch looks
+    at earlier batches alone and replaces what it wrote itself.
+    """
+    spark = events.sparkSession
+    fresh = events.select(*ARCHIVE_KEYS).distinct().persist()
+    try:
+        days = [row[0] for row in fresh.select("event_day").distinct().collect()]
+        if batch_id:
+            stored = read_event_archive(spark, path).where(
+                F.col("event_day").isin(days) & (F.col(BATCH_COLUMN) < batch_id))
+            new = fresh.join(stored, ARCHIVE_KEYS, "left_anti")
+        else:
+            new = fresh
+        (new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_day", BATCH_COLUMN).parquet(path))
+    finally:
+        fresh.unpersist()
+
+
 def show_batch(df: DataFrame, rows: int = 20) -> None:
     """Print a batch with values untruncated (the console view of a stream)."""
     df.show(n=rows, truncate=False)

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.functions.churn import risk_level, round_probability
-from shoplytics.functions.events import normalize_event_type
+from shoplytics.functions.events import normalize_event_type, utc_day
 from shoplytics.operators import kpis
-from shoplytics.operators.events import decode_events, decode_raw_events
+from shoplytics.operators.events import EVENT_FIELDS, decode_events, decode_raw_events, invalid_messages
 from shoplytics.operators.model import predict
 from shoplytics.schema import WINDOW_WIDTH
-from shoplytics.sources.sinks import append_batch, merge_versioned, show_batch
+from shoplytics.sources.sinks import BatchWriter, append_batch, archive_batch, merge_versioned, show_batch
 
 TRIGGERS = {"available_now": {"availableNow": True}, "once": {"once": True}}
 # Decoded fields the jobs read: the JSON reader converts only these.
@@ -56,7 +56,7 @@ def _foreach_batch(stream: DataFrame, mode: str, checkpoint: str,
     return _start(writer, trigger, name)
 
 
-def console_events(messages: DataFrame, checkpoint: str, output: str, preview_rows: int = 0,
+def console_events(messages: DataFrame, checkpoint: str, output: str | BatchWriter, preview_rows: int = 0,
                    trigger: str | None = None) -> StreamingQuery:
     """Emit every decoded message once, untruncated, to the output table.
 
@@ -73,7 +73,7 @@ def console_events(messages: DataFrame, checkpoint: str, output: str, preview_ro
     return _foreach_batch(decoded, "append", checkpoint, handle, trigger, "event_console")
 
 
-def running_product_counts(messages: DataFrame, checkpoint: str, output: str,
+def running_product_counts(messages: DataFrame, checkpoint: str, output: str | BatchWriter,
                            trigger: str | None = None) -> StreamingQuery:
     """Keep all-time counts per (product, raw type); store the whole sorted table each batch."""
     counts = kpis.product_event_counts(decode_events(messages, fields=("product_id", "event_type")))
@@ -84,7 +84,7 @@ def running_product_counts(messages: DataFrame, checkpoint: str, output: str,
     return _foreach_batch(counts, "complete", checkpoint, handle, trigger, "product_counts")
 
 
-def trend_snapshots(messages: DataFrame, checkpoint: str, output: str, width: str = WINDOW_WIDTH,
+def trend_snapshots(messages: DataFrame, checkpoint: str, output: str | BatchWriter, width: str = WINDOW_WIDTH,
                     trigger: str | None = None) -> StreamingQuery:
     """Count events per window and raw type; store the whole result each batch.
 
@@ -98,7 +98,7 @@ def trend_snapshots(messages: DataFrame, checkpoint: str, output: str, width: st
     return _foreach_batch(trends, "complete", checkpoint, handle, trigger, "event_trends")
 
 
-def funnel_snapshots(messages: DataFrame, checkpoint: str, output: str, width: str = WINDOW_WIDTH,
+def funnel_snapshots(messages: DataFrame, checkpoint: str, output: str | BatchWriter, width: str = WINDOW_WIDTH,
                      trigger: str | None = None) -> StreamingQuery:
     """Estimate distinct users per window and raw type; store each batch's snapshot.
 
@@ -114,6 +114,22 @@ def funnel_snapshots(messages: DataFrame, checkpoint: str, output: str, width: s
     return _foreach_batch(funnel, "complete", checkpoint, handle, trigger, "funnel_summary")
 
 
+def archive_events(messages: DataFrame, checkpoint: str, archive: str, quarantine: str | BatchWriter,
+                   trigger: str | None = None) -> StreamingQuery:
+    """Keep every valid event once in a day-partitioned archive; set invalid messages aside.
+
+    Events are compared by their decoded values, with the type normalized, so
+    a message sent again in any spelling adds nothing, however late it comes.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_batch(invalid_messages(batch), quarantine, batch_id)
+        valid = decode_events(batch).dropna(subset=list(EVENT_FIELDS))
+        archive_batch(valid.withColumn("event_type", normalize_event_type(F.col("event_type")))
+                      .withColumn("event_day", utc_day(F.col("event_time"))), archive, batch_id)
+
+    return _foreach_batch(messages, "append", checkpoint, handle, trigger, "event_archive")
+
+
 FUNNEL_KEYS = ["window_start", "event_type"]
 
 
