@@ -53,9 +53,10 @@ def _pieces(texts: pa.Array, tokenizer: str, size: int) -> pa.Array:
 
 
 def _pack_group(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(batches)
-    if not rows.num_rows:
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
         return
+    rows = pa.Table.from_batches(batches)
     sequence, offset = pack(rows["length"].to_numpy(), size)
     first = TaskContext.get().partitionId() << 32
     packed = rows.append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))

@@ -205,6 +205,7 @@ def test_packing_places_every_token_once(spark, odd):
         assert row["offset"] == ends.get(row["sequence_id"], 0)
         ends[row["sequence_id"]] = row["offset"] + row["length"]
     assert max(ends.values()) <= 512 and len(ends) <= -(-sum(ends.values()) // 512) + 1
+    assert packing.pack_documents(odd.limit(0), path).count() == 0
 
 
 # --- surrogates
