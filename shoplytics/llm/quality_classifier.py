@@ -114,8 +114,8 @@ def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def _descend(slope: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, steps: int = 1000,
-             rate: float = 0.03, decay: float = 1e-4) -> np.ndarray:
-    """Adam's gradient descent."""
+             rate: float = 0.03, decay: float = 0.01) -> np.ndarray:
+    """Adam's gradient descent; the decay keeps a model of few documents from leaning on chance."""
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         now = slope(weights) + decay * weights
