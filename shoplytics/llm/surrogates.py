@@ -41,7 +41,7 @@ PATTERN = (
     r"|\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5}"  # payment card
     r"|\d{3}-\d{2}-\d{4}"  # social security number
     r"|AKIA[0-9A-Z]{16}|[0-9a-f]{32,128}"  # access key, token
-    rf"|{SECRET_NAME}[A-Za-z0-9+/_-]{{6,}}|{NAME}"
+    rf"|{SECRET_NAME}(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{{6,}}|{NAME}"
     r")(?![\p{L}\p{N}_])"
     r"|(?<![\p{L}\p{N}_])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"  # phone number
     r"|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
@@ -49,7 +49,7 @@ PATTERN = (
 HINT = r"[0-9@=:]|\b(?:%s)\b" % "|".join(t for titles in TITLES.values() for t in titles)
 
 
-MAX_DRAWS = 50
+DRAWS_OF_A_LENGTH = 4  # after so many, surrogates get a character longer, so that there are always enough
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
@@ -108,7 +108,9 @@ def _entity(found: Column) -> Column:
 def _draw(kind: Column, identity: Column, draw: Column, key: str) -> Column:
     """The identity that replaces another, from a keyed hash."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, identity, draw), 512)  # 128 hexadecimal digits
+    more = F.right(digest, F.floor(draw / DRAWS_OF_A_LENGTH).cast("int"))
     number = lambda start, below: F.conv(F.substr(digest, F.lit(start), F.lit(6)), 16, 10).cast("long") % below
+    octet = lambda start: number(start, F.when(draw < 4 * DRAWS_OF_A_LENGTH, 256).otherwise(1000))
 
     def same_shape(text: Column, keep: int) -> Column:
         def letter(old: Column, i: Column) -> Column:
@@ -120,12 +122,13 @@ def _draw(kind: Column, identity: Column, draw: Column, key: str) -> Column:
         return F.array_join(F.transform(F.split(text, ""), letter), "")
 
     domain = F.sha2(F.concat_ws("\n", F.lit(key), F.substring_index(identity, "@", -1)), 256)
-    drawn = (F.when(kind == "mail", F.concat(same_shape(F.substring_index(identity, "@", 1), 0), F.lit("@mail-"),
+    drawn = (F.when(kind == "mail", F.concat(same_shape(F.substring_index(identity, "@", 1), 0), more, F.lit("@mail-"),
                                              F.left(domain, F.lit(8)), F.lit(".example")))
-             .when(kind == "ip", F.concat_ws(".", number(1, 223) + 1, number(7, 256), number(13, 256), number(19, 256)))
+             .when(kind == "ip", F.concat_ws(".", number(1, 223) + 1, octet(7), octet(13), octet(19)))
              .when(identity.rlike("^[0-9a-f]{16,128}$") & kind.isin("token", "secret"),
-                   F.left(digest, F.char_length(identity)))
-             .when(kind == "key", same_shape(identity, 4)).when(kind == "number", same_shape(identity, 1)))
+                   F.concat(F.left(digest, F.char_length(identity)), more))
+             .when(kind == "key", same_shape(identity, 4))
+             .when(kind == "number", F.concat(same_shape(identity, 1), F.translate(more, "abcdef", "246813"))))
     for (gender, script), names in GIVEN_NAMES.items():
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
         middle = F.transform(F.sequence(F.lit(0), draw + 3), lambda i: F.get(
@@ -134,7 +137,7 @@ def _draw(kind: Column, identity: Column, draw: Column, key: str) -> Column:
         given = F.get(F.array(*map(F.lit, names)), number(1, len(names)).cast("int"))
         drawn = drawn.when(kind == f"{gender} {script}", F.when(
             identity.contains(" "), F.concat_ws(" ", given, surname)).otherwise(surname))
-    return drawn.otherwise(same_shape(identity, 0))
+    return drawn.otherwise(F.concat(same_shape(identity, 0), more))
 
 
 def _in_layout(found: Column, kind: Column, new: Column) -> Column:
@@ -146,7 +149,8 @@ def _in_layout(found: Column, kind: Column, new: Column) -> Column:
         return F.struct(F.concat(so_far["text"], F.when(digit, F.substr(new, so_far["used"] + 1, F.lit(1))).otherwise(old))
                         .alias("text"), (so_far["used"] + digit.cast("int")).alias("used"))
 
-    return (F.when(kind == "number", F.aggregate(F.split(found, ""), start, fill)["text"])
+    rest = lambda filled: F.concat(filled["text"], F.substr(new, filled["used"] + 1, F.char_length(new)))
+    return (F.when(kind == "number", F.aggregate(F.split(found, ""), start, fill, rest))
             .when(kind == "secret", F.concat(F.regexp_extract(found, f"^{SECRET_NAME}", 0), new))
             .when(kind.contains(" "), F.concat(F.regexp_extract(found, r"^\S+ ", 0), new)).otherwise(new))
 
@@ -155,7 +159,7 @@ def _redrawn(entities: DataFrame, key: str) -> DataFrame:
     """``(kind, identity, draw)`` of the entities whose first surrogate was taken, with the draw that is free."""
     drawn = stored(entities, "entities").withColumn("draw", F.lit(0))
     real = drawn.select("kind", F.col("identity").alias("value"), F.lit(-1).alias("draw"), F.lit("").alias("identity"))
-    for _ in range(MAX_DRAWS):
+    while True:
         values = drawn.select("kind", _draw(F.col("kind"), F.col("identity"), F.col("draw"), key).alias("value"),
                               "draw", "identity")
         first_come = Window.partitionBy("kind", "value").orderBy("draw", "identity")
@@ -165,4 +169,3 @@ def _redrawn(entities: DataFrame, key: str) -> DataFrame:
         if losers.isEmpty():
             return drawn.where("draw > 0")
         drawn = stored(drawn.join(losers, ["kind", "identity"], "left_anti").union(losers), "surrogates")
-    raise RuntimeError("too many entities of one format for distinct surrogates")

@@ -240,3 +240,15 @@ def test_colliding_surrogates_are_drawn_again(spark):
         assert redrawn.count() > 20 and final.distinct().count() == entities.count()
     finally:
         surrogates._draw = draw
+
+
+def test_short_formats_never_run_out_of_surrogates(spark):
+    """Mailboxes and secrets are made up for the test."""
+    mails = [f"{letter}@corp.example" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    secrets = [f"token=-----{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    blank = ["Password: ________", "token = ------"]
+    result = surrogates.replace_entities(documents(spark, mails + secrets + blank), "k").orderBy("doc_id")
+    found = [r["text"] for r in result.collect()]
+    assert found[-2:] == blank
+    assert len(set(found[:-2])) == len(mails + secrets) and not set(found[:-2]) & set(mails + secrets)
+    assert all(re.fullmatch(r"[a-z]\w*@mail-\w+\.example", text) for text in found[:26])
