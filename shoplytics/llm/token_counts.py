@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -11,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPACE = "▁"  # stands before every word in the vocabulary
+SPACE = "▁"  # stands for a space in the vocabulary
+PARTS = re.compile(rb" *+[^ \n]+| +|\n")  # a word with the spaces before it, spaces at a line's end, or a line end
+WHOLE = re.compile(rb"(?s:.+)")
 UNKNOWN_PENALTY = 10.0
 MAX_WORDS = 500_000  # remembered at once in a Python worker
 
@@ -20,26 +23,29 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``(doc_id, n_tokens)`` for each row of ``docs(doc_id, text)``.
 
     ``vocabulary`` is the path of a SentencePiece model whose pieces stand in
-    order of frequency. Words end at ASCII white space, whose amount doesn't
-    matter. Null, empty and blank texts have no tokens; repeated rows stay,
-    other columns are ignored.
+    order of frequency. All white space counts: a text is segmented as it
+    stands, with a space put before it. Null and empty texts have no tokens;
+    repeated rows stay, other columns are ignored.
     """
     count = F.arrow_udf(lambda texts: pa.array(piece_counter(vocabulary).count(texts.to_pylist()), pa.int64()), "long")
     return docs.select("doc_id", count(F.col("text").cast("binary")).alias("n_tokens"))
 
 
 class PieceCounter:
-    """Counts the pieces of the best-scored segmentation of every word.
+    """Counts the pieces of every text's best-scored segmentation.
 
     Scores add up from the left. Of equally good ways to reach a place, the
     one whose last piece starts first wins. A character that is no piece costs
     ``UNKNOWN_PENALTY`` more than the worst piece and counts as its bytes.
+    Parts of a text that no piece reaches across are counted once and remembered.
     """
 
     def __init__(self, pieces: Iterable[tuple[str, float]]):
         self.pieces = ahocorasick.Automaton()
-        worst = 0.0
+        worst, self.parts = 0.0, PARTS
         for piece, score in pieces:
+            if "\n" in piece or SPACE in piece.lstrip(SPACE):
+                self.parts = WHOLE
             self.pieces.add_word(piece, (len(piece), score))
             worst = min(worst, score)
         self.pieces.make_automaton()
@@ -49,11 +55,11 @@ class PieceCounter:
     def count(self, texts: Iterable[bytes | None]) -> list[int]:
         out = []
         for text in texts:
-            words = (text or b"").split()
+            words = self.parts.findall(b" " + text.replace(SPACE.encode(), b" ")) if text else []
             if len(self.known) > MAX_WORDS:
                 self.known.clear()
             for word in set(words).difference(self.known):
-                self.known[word] = self.count_word(SPACE + word.decode())
+                self.known[word] = self.count_word(word.decode().replace(" ", SPACE))
             out.append(sum(map(self.known.__getitem__, words)))
         return out
 
@@ -78,12 +84,16 @@ class PieceCounter:
 
 
 def piece_vocabulary(path: str) -> list[tuple[str, float]]:
-    """A SentencePiece model's ordinary pieces, scored by their rank as Zipf's law has it."""
+    """A SentencePiece model's ordinary pieces, scored by their rank as Zipf's law has it.
+
+    Scores are whole multiples of 2**-24, so that their sums are exact and a
+    part scores the same wherever it stands.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     ordinary = [i for i in range(len(model)) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return [(model.id_to_piece(i), -math.log(rank + 2)) for rank, i in enumerate(ordinary)]
+    return [(model.id_to_piece(i), -round(math.log(rank + 2) * 2**24) / 2**24) for rank, i in enumerate(ordinary)]
 
 
 @lru_cache(maxsize=1)

@@ -42,21 +42,28 @@ def test_conversations_read_back_and_mask_only_the_assistant(spark, tokenizers_f
 
 
 def test_token_counts_match_the_unigram_model(spark, tokenizers_folder):
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer, models
 
     path = os.path.join(tokenizers_folder, "piece_bpe_32k.model")
     pieces = token_counts.piece_vocabulary(path)
     worst = min(score for _, score in pieces)
     model = models.Unigram([("<unk>", worst), *pieces, *((f"<0x{b:02X}>", worst) for b in range(256))], 0, True)
     exact = Tokenizer(model)
-    exact.normalizer = normalizers.Sequence([
-        normalizers.Replace(Regex("[ \t\n\x0b\x0c\r]+"), " "), normalizers.Replace(Regex("^ | $"), "")])
-    exact.pre_tokenizer = pre_tokenizers.Metaspace(replacement="▁", prepend_scheme="always", split=True)
+    normalize = SentencePieceProcessor(model_file=path).normalize
     rng = random.Random(3)
     texts = ["".join(rng.choices(["a", "b", "the ", "tion", "é", "中", "😀", " ", "\n", ".", "'"], k=40)) for _ in range(500)]
-    texts += ["", None, " \n", "word " * 20_000]
+    texts += ["".join(rng.choices([" ", "    ", "\n", "\t", "\r\n", "▁", "if x:", "return", "}", ";"], k=40)) for _ in range(500)]
+    texts += ["", None, " \n", "word " * 20_000, "a\n\nb"]
     rows = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), path).collect()
-    assert {r["doc_id"]: r["n_tokens"] for r in rows} == {i: len(exact.encode(t or "").ids) for i, t in enumerate(texts)}
+    counts = {r["doc_id"]: r["n_tokens"] for r in rows}
+    assert counts[len(texts) - 1] == 4
+    assert counts == {i: len(exact.encode(normalize(t or "")).ids) for i, t in enumerate(texts)}
+
+
+def test_pieces_may_reach_across_words_and_lines():
+    counter = token_counts.PieceCounter([("▁", -1.0), ("a", -1.0), ("b", -1.0), ("a▁b", -1.0), ("b\na", -1.0)])
+    assert counter.count([b"a b", b"b\na", b"a\nb"]) == [2, 2, 4]
 
 
 def test_equal_scores_prefer_the_earliest_start():
