@@ -40,7 +40,7 @@ PATTERN = (
     r"\d{1,3}(?:\.\d{1,3}){3}"  # IP address
     r"|\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5}"  # payment card
     r"|\d{3}-\d{2}-\d{4}"  # social security number
-    r"|AKIA[0-9A-Z]{16}|[0-9a-f]{32,128}"  # access key, token
+    r"|AKIA[0-9A-Z]{16}|[0-9a-f]{32,}"  # access key, token
     rf"|{SECRET_NAME}(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{{6,}}|{NAME}"
     r")(?![\p{L}\p{N}_])"
     r"|(?<![\p{L}\p{N}_])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"  # phone number
@@ -108,6 +108,9 @@ def _entity(found: Column) -> Column:
 def _draw(kind: Column, identity: Column, draw: Column, key: str) -> Column:
     """The identity that replaces another, from a keyed hash."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, identity, draw), 512)  # 128 hexadecimal digits
+    blocks = F.sequence(F.lit(0), F.floor(F.char_length(identity) / 128).cast("int"))
+    long_digest = F.array_join(F.transform(
+        blocks, lambda i: F.when(i == 0, digest).otherwise(F.sha2(F.concat_ws("\n", digest, i), 512))), "")
     more = F.right(digest, F.floor(draw / DRAWS_OF_A_LENGTH).cast("int"))
     number = lambda start, below: F.conv(F.substr(digest, F.lit(start), F.lit(6)), 16, 10).cast("long") % below
     octet = lambda start: number(start, F.when(draw < 4 * DRAWS_OF_A_LENGTH, 256).otherwise(1000))
@@ -125,8 +128,8 @@ def _draw(kind: Column, identity: Column, draw: Column, key: str) -> Column:
     drawn = (F.when(kind == "mail", F.concat(same_shape(F.substring_index(identity, "@", 1), 0), more, F.lit("@mail-"),
                                              F.left(domain, F.lit(8)), F.lit(".example")))
              .when(kind == "ip", F.concat_ws(".", number(1, 223) + 1, octet(7), octet(13), octet(19)))
-             .when(identity.rlike("^[0-9a-f]{16,128}$") & kind.isin("token", "secret"),
-                   F.concat(F.left(digest, F.char_length(identity)), more))
+             .when(identity.rlike("^[0-9a-f]{16,}$") & kind.isin("token", "secret"),
+                   F.concat(F.left(long_digest, F.char_length(identity)), more))
              .when(kind == "key", same_shape(identity, 4))
              .when(kind == "number", F.concat(same_shape(identity, 1), F.translate(more, "abcdef", "246813"))))
     for (gender, script), names in GIVEN_NAMES.items():

@@ -252,3 +252,12 @@ def test_short_formats_never_run_out_of_surrogates(spark):
     assert found[-2:] == blank
     assert len(set(found[:-2])) == len(mails + secrets) and not set(found[:-2]) & set(mails + secrets)
     assert all(re.fullmatch(r"[a-z]\w*@mail-\w+\.example", text) for text in found[:26])
+
+
+def test_hexadecimal_keys_of_any_length_are_replaced(spark):
+    """The keys are made up for the test."""
+    keys = ["".join(RANDOM.choices("0123456789abcdef", k=length)) for length in (32, 128, 129, 256, 1024)]
+    rows = surrogates.replace_entities(documents(spark, [f"key {key}." for key in keys]), "k").orderBy("doc_id").collect()
+    for key, row in zip(keys, rows, strict=True):
+        assert re.fullmatch(r"key [0-9a-f]{%d}\." % len(key), row["text"]) and key[:32] not in row["text"]
+        assert row["text"][4:132] != row["text"][132:260]
