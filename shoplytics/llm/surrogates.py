@@ -8,6 +8,8 @@ again. Only those few travel by a join, all others are computed in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,9 +32,15 @@ SYLLABLES = {
     "latin": ("ba", "de", "fi", "ga", "ho", "ka", "le", "mi", "no", "pe", "ra", "si", "to", "va", "we", "zu"),
     "cyrillic": ("ба", "ве", "го", "да", "жи", "за", "ка", "ле", "ми", "но", "ра", "си", "та", "фе", "ха", "чу"),
 }
-SURNAME_ENDS = {("f", "latin"): "rn", ("m", "latin"): "rn", ("f", "cyrillic"): "нова", ("m", "cyrillic"): "нов"}
-
-NAME = r"(?:%s)\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?" % "|".join(t for titles in TITLES.values() for t in titles)
+SURNAME_ENDS = {"latin": "rn", "cyrillic": "нов"}
+
+TITLE = "(?:%s)" % "|".join(t for titles in TITLES.values() for t in titles)
+START, END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+# A part of a name: Smith, McDonald, O'Brien, Smith-Jones; no title and no suffix.
+WORD = rf"(?!(?:{TITLE}|Jr|II|III|IV){END})\p{{Lu}}(?:[\p{{L}}\p{{M}}]|['’-]\p{{Lu}})++"
+INITIALS = r"(?:\p{Lu}(?![\p{L}\p{M}'’])\.?[ -]?)*+"
+PARTICLE = r"(?:(?:(?:van|von|de|ten|ter)(?: der| den| de| la| las| los)?|del|della|da|di|du|dos|bin|ibn) )?(?:(?:d|l|al|el)['’-])?"
+TITLED = rf"{START}{TITLE}\.?(?: {PARTICLE}{INITIALS}{WORD})+"
 SECRET_NAME = r"(?i:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?"
 PATTERN = (
     r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"  # e-mail address
@@ -41,7 +49,7 @@ PATTERN = (
     r"|\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5}"  # payment card
     r"|\d{3}-\d{2}-\d{4}"  # social security number
     r"|AKIA[0-9A-Z]{16}|[0-9a-f]{32,}"  # access key, token
-    rf"|{SECRET_NAME}(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{{6,}}|{NAME}"
+    rf"|{SECRET_NAME}(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{{6,}}"
     r")(?![\p{L}\p{N}_])"
     r"|(?<![\p{L}\p{N}_])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"  # phone number
     r"|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
@@ -56,14 +64,18 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every personal detail and secret in ``text`` replaced, and ``n_chars`` renewed if present.
 
     Found are e-mail and IP addresses, phone, card and social security numbers,
-    access keys, passwords and tokens, and names after a title. Numbers keep
-    their layout, names their gender and script, addresses their type. Texts
+    access keys, passwords and tokens, and names after a title, whose parts are
+    then replaced wherever they stand in that text. Each part of a name has its
+    own surrogate, so a person stays the same with and without the given name.
+    Numbers keep their layout, names their gender and script, addresses their type. Texts
     without any, null and empty texts stay as they are; so do all other
     columns, whatever their names. ``key`` decides the surrogates: keep it
     secret, and use it again to get the same ones.
     """
-    entities = F.explode(F.array_distinct(F.transform(_found(F.col("text")), _entity)))
-    mentions = stored(docs.select("doc_id", entities.alias("entity")).select("doc_id", "entity.*"), "mentions")
+    named = docs.select("doc_id", "text", _names(F.col("text")).alias("names"))
+    found = named.select("doc_id", "names", _found(F.col("text"), F.col("names")).alias("found"))
+    entities = F.explode(F.array_distinct(F.transform("found", lambda found: _entity(found, F.col("names")))))
+    mentions = stored(found.select("doc_id", entities.alias("entity")).select("doc_id", "entity.*"), "mentions")
     redrawn = _redrawn(mentions.select("kind", "identity").distinct(), key)
     rows, draws = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row")), None
     if not redrawn.isEmpty():
@@ -73,41 +85,96 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         rows, draws = rows.join(by_doc, F.col("row.doc_id").eqNullSafe(F.col("of_doc")), "left"), F.col("draws")
 
     def surrogate(found: Column) -> Column:
-        entity, draw = _entity(found), F.lit(0)
-        if draws is not None:
-            draw = F.coalesce(F.try_element_at(draws, F.concat(entity["kind"], entity["identity"])), draw)
-        return _in_layout(found, entity["kind"], _draw(entity["kind"], entity["identity"], draw, key))
+        def of_entity(entity: Column) -> Column:
+            draw = F.lit(0)
+            if draws is not None:
+                draw = F.coalesce(F.try_element_at(draws, F.concat(entity["kind"], entity["identity"])), draw)
+            return _once(_draw(entity["kind"], entity["identity"], draw, key),
+                         lambda new: _in_layout(found, entity["kind"], new, F.col("names")))
 
-    between = F.split(F.col("row.text"), PATTERN)
+        return _once(_entity(found, F.col("names")), of_entity)
+
+    between = F.split(F.col("row.text"), _pattern(F.col("names")))
     put = F.zip_with(between, F.transform("found", surrogate), lambda text, new: F.concat(text, F.coalesce(new, F.lit(""))))
     text = F.when(F.size("found") > 0, F.array_join(put, "")).otherwise(F.col("row.text"))
-    replaced = rows.withColumn("found", _found(F.col("row.text"))).select("row", text.alias("text"))
+    replaced = (rows.withColumn("names", _names(F.col("row.text")))
+                .withColumn("found", _found(F.col("row.text"), F.col("names")))).select("row", text.alias("text"))
     renewed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return replaced.select(*(renewed.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns))
 
 
-def _found(text: Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time."""
+    return F.get(F.transform(F.array(value), lambda known: use(known)), F.lit(0))
+
+
+def _names(text: Column) -> Column:
+    """The parts of all names that follow a title, surnames first."""
+    def parts(mention: Column) -> Column:
+        titled = lambda wanted: mention.rlike(r"^(?:%s)\.? " % "|".join(
+            t for group, titles in TITLES.items() if wanted in group for t in titles))
+        feminine, script = titled("f"), F.when(titled("cyrillic"), "cyrillic").otherwise("latin")
+        words = F.regexp_extract_all(F.regexp_replace(mention, r"^\S+ ", ""), F.lit(START + WORD), 0)
+
+        def part(word: Column, i: Column) -> Column:
+            given, plain = i < F.size(words) - 1, F.initcap(word)
+            ending = F.when(~given & feminine & (script == "cyrillic"), "а").otherwise("")
+            return F.struct(
+                given.alias("given"), word.alias("word"),
+                F.concat_ws(" ", F.when(~given, "surname").when(feminine, "f").otherwise("m"), script).alias("kind"),
+                F.when(ending == "а", F.regexp_replace(plain, "(?<=[оеё]в|[иы]н)а$", "")).otherwise(plain).alias("identity"),
+                ending.alias("ending"))
+
+        return F.transform(words, part)
+
+    return F.when(text.rlike(TITLE), F.array_sort(F.array_distinct(F.flatten(F.transform(
+        F.regexp_extract_all(text, F.lit(TITLED), 0), parts)))))
+
+
+def _pattern(names: Column) -> Column:
+    """What to replace in a text with these names: also every part of them, and initials before one."""
+    words = F.array_join(F.sort_array(F.transform(names, lambda name: name["word"]), asc=False), "|")  # longer ones first
+    word = F.concat(F.lit("(?:"), words, F.lit(f"){END}"))
+    initial = rf"\p{{Lu}}(?:\.|(?<![AI])(?= ))(?=[ -]?{INITIALS}"  # A and I without a dot are words
+    return F.when(F.size(names) > 0, F.concat(F.lit(f"{PATTERN}|{START}(?:"), word, F.lit(f"|{initial}"), word, F.lit("))"))
+                  ).otherwise(PATTERN)
+
+
+def _found(text: Column, names: Column) -> Column:
     """All entities of a text as written, in order."""
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(PATTERN), 0)).otherwise(
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, _pattern(names), F.lit(0))).otherwise(
         F.array().cast("array<string>"))
 
 
-def _entity(found: Column) -> Column:
+def _name(found: Column, names: Column) -> Column:
+    """The part of a name that a word or an initial stands for; null if none."""
+    initial = found.rlike(r"^\p{Lu}\.?$")
+    return F.get(F.filter(names, lambda name: F.when(initial, name["given"] & name["word"].startswith(F.left(found, F.lit(1))))
+                          .otherwise(name["word"] == found)), F.lit(0))
+
+
+def _entity(found: Column, names: Column | None = None) -> Column:
     """(kind, identity): two spellings with the same identity mean the same entity."""
     kind = F.when(found.contains("@"), "mail").when(found.rlike(f"^{SECRET_NAME}"), "secret")
     kind = kind.when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip").when(found.startswith("AKIA"), "key")
-    for (gender, script), titles in TITLES.items():
-        kind = kind.when(found.rlike(rf"^(?:{'|'.join(titles)})\.? "), f"{gender} {script}")
-    kind = kind.when(found.rlike("^[0-9a-f]{32,}$"), "token").otherwise("number")
+    kind = kind.when(found.rlike("^[0-9a-f]{32,}$"), "token").when(found.rlike("[0-9]"), "number")
+    kind = kind.when(found.rlike(r"^\p{IsCyrillic}\.?$"), "m cyrillic").when(found.rlike(r"^\p{Lu}\.?$"), "m latin").otherwise("name")
     identity = (F.when(kind == "mail", F.lower(found)).when(kind == "number", F.regexp_replace(found, r"\D", ""))
                 .when(kind == "secret", F.regexp_replace(found, f"^{SECRET_NAME}", ""))
-                .when(kind.contains(" "), F.regexp_replace(found, r"^\S+ ", "")).otherwise(found))
+                .when(kind.contains(" "), F.left(found, F.lit(1))).otherwise(found))
+    if names is not None:
+        name = _name(found, names)
+        kind, identity = F.coalesce(name["kind"], kind), F.coalesce(name["identity"], identity)
     return F.struct(kind.alias("kind"), identity.alias("identity"))
 
 
 def _draw(kind: Column, identity: Column, draw: Column, key: str) -> Column:
     """The identity that replaces another, from a keyed hash."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, identity, draw), 512)  # 128 hexadecimal digits
+    return _once(digest, lambda digest: _from_digest(kind, identity, draw, key, digest))
+
+
+def _from_digest(kind: Column, identity: Column, draw: Column, key: str, digest: Column) -> Column:
     blocks = F.sequence(F.lit(0), F.floor(F.char_length(identity) / 128).cast("int"))
     long_digest = F.array_join(F.transform(
         blocks, lambda i: F.when(i == 0, digest).otherwise(F.sha2(F.concat_ws("\n", digest, i), 512))), "")
@@ -132,18 +199,20 @@ def _draw(kind: Column, identity: Column, draw: Column, key: str) -> Column:
                    F.concat(F.left(long_digest, F.char_length(identity)), more))
              .when(kind == "key", same_shape(identity, 4))
              .when(kind == "number", F.concat(same_shape(identity, 1), F.translate(more, "abcdef", "246813"))))
-    for (gender, script), names in GIVEN_NAMES.items():
+    for script, end in SURNAME_ENDS.items():
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
         middle = F.transform(F.sequence(F.lit(0), draw + 3), lambda i: F.get(
             syllables, F.conv(F.substr(digest, i + 7, F.lit(1)), 16, 10).cast("int")))
-        surname = F.concat(F.initcap(F.array_join(middle, "")), F.lit(SURNAME_ENDS[gender, script]))
-        given = F.get(F.array(*map(F.lit, names)), number(1, len(names)).cast("int"))
-        drawn = drawn.when(kind == f"{gender} {script}", F.when(
-            identity.contains(" "), F.concat_ws(" ", given, surname)).otherwise(surname))
+        drawn = drawn.when(kind == f"surname {script}", F.concat(F.initcap(F.array_join(middle, "")), F.lit(end)))
+        for gender in "fm":
+            names = GIVEN_NAMES[gender, script]
+            given = F.get(F.array(*map(F.lit, names)), number(1, len(names)).cast("int"))
+            longer = F.slice(middle, 1, F.when(draw > 0, draw + 1).otherwise(0))
+            drawn = drawn.when(kind == f"{gender} {script}", F.concat(given, F.array_join(longer, "")))
     return drawn.otherwise(F.concat(same_shape(identity, 0), more))
 
 
-def _in_layout(found: Column, kind: Column, new: Column) -> Column:
+def _in_layout(found: Column, kind: Column, new: Column, names: Column) -> Column:
     """A drawn identity written the way the entity was."""
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
 
@@ -155,7 +224,9 @@ def _in_layout(found: Column, kind: Column, new: Column) -> Column:
     rest = lambda filled: F.concat(filled["text"], F.substr(new, filled["used"] + 1, F.char_length(new)))
     return (F.when(kind == "number", F.aggregate(F.split(found, ""), start, fill, rest))
             .when(kind == "secret", F.concat(F.regexp_extract(found, f"^{SECRET_NAME}", 0), new))
-            .when(kind.contains(" "), F.concat(F.regexp_extract(found, r"^\S+ ", 0), new)).otherwise(new))
+            .when(found.rlike(r"^\p{Lu}\.?$"), F.concat(F.left(new, F.lit(1)), F.substr(found, F.lit(2))))
+            .when(kind.contains(" "), _once(F.concat(new, _name(found, names)["ending"]), lambda name: F.when(
+                found == F.upper(found), F.upper(name)).otherwise(name))).otherwise(new))
 
 
 def _redrawn(entities: DataFrame, key: str) -> DataFrame:

@@ -261,3 +261,24 @@ def test_hexadecimal_keys_of_any_length_are_replaced(spark):
     for key, row in zip(keys, rows, strict=True):
         assert re.fullmatch(r"key [0-9a-f]{%d}\." % len(key), row["text"]) and key[:32] not in row["text"]
         assert row["text"][4:132] != row["text"][132:260]
+
+
+def test_every_part_of_a_name_is_replaced_alike(spark):
+    """The people are made up for the test."""
+    texts = ["Mrs Anna Maria Smith came. Smith's dog, too.", "Mr McDonald, Mr O'Brien and Mr. J. Smith met; later O'Brien left.",
+             "Mr John Smith spoke. J. Smith and Mr Smith agreed, John said. A Smith is no smith.", "Mr SMITH",
+             "г-н Белов и г-жа Анна Белова", "Herr Ludwig van Bergen-Stein Jr. und Bergen", "Smith without a title"]
+    texts += [f"Mr {name} Smith" for name in ("Tom", "Tim", "Ted", "Rob", "Ron", "Ray", "Max", "Lou", "Leo", "Ian")]
+    rows = surrogates.replace_entities(documents(spark, texts), "k").orderBy("doc_id").collect()
+    found = [row["text"] for row in rows]
+    smith = re.fullmatch(r"Mrs \w+ \w+ (\w+) came\. \1's dog, too\.", found[0])[1]
+    assert smith != "Smith" and "Anna Maria" not in found[0]
+    assert re.fullmatch(rf"Mr (?!McD)\w+, Mr (\w+) and Mr\. [A-Z]\. {smith} met; later \1 left\.", found[1])
+    john = re.match(r"Mr (\w+)", found[2])[1]
+    assert found[2] == f"Mr {john} {smith} spoke. {john[0]}. {smith} and Mr {smith} agreed, {john} said. A {smith} is no smith."
+    assert found[3] == f"Mr {smith.upper()}"
+    assert re.fullmatch(r"г-н (\w+нов) и г-жа \w+ \1а", found[4]) and "Белов" not in found[4]
+    assert re.fullmatch(r"Herr \w+ van \w+ Jr\. und Bergen", found[5]) and "Ludwig" not in found[5]
+    assert found[6] == texts[6]
+    given = {text.split()[1] for text in found[7:]} | {john}
+    assert len(given) == 11 and all(text.endswith(f" {smith}") for text in found[7:])
