@@ -282,3 +282,10 @@ def test_every_part_of_a_name_is_replaced_alike(spark):
     assert found[6] == texts[6]
     given = {text.split()[1] for text in found[7:]} | {john}
     assert len(given) == 11 and all(text.endswith(f" {smith}") for text in found[7:])
+
+
+def test_a_surname_stays_the_same_with_and_without_given_name(spark):
+    """The people are made up for the test."""
+    rows = surrogates.replace_entities(documents(spark, ["Mr John Smith met Mr Smith", "Mrs Smith"]), "k").orderBy("doc_id").collect()
+    surname = rows[1]["text"].split()[1]
+    assert surname != "Smith" and re.fullmatch(rf"Mr \w+ {surname} met Mr {surname}", rows[0]["text"])
