@@ -47,7 +47,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     ``labels(doc_id, quality)`` names trusted good documents as 1; other labels
     teach nothing. Only documents where ``learn_from``, a condition on doc_id,
     holds are learned from: at most ``max_sample`` good and ``max_sample``
-    unlabelled ones. Every text is scored whole; null and empty texts score
+    unlabelled ones, and the scores of all unlabelled ones for the class prior. Every text is scored whole; null and empty texts score
     alike, and other columns are ignored. Where there is nothing to learn
     from, every score is 0.5.
     """
@@ -57,13 +57,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     learned = described.where(F.lit(True) if learn_from is None else learn_from)
     trusted = labels.where("quality = 1").select("doc_id")
     good = _sample(learned.join(trusted, "doc_id", "left_semi"), max_sample)
-    unlabelled = _sample(learned.join(labels, "doc_id", "left_anti"), max_sample)
+    all_unlabelled = learned.join(labels, "doc_id", "left_anti")
+    unlabelled = _sample(all_unlabelled, max_sample)
     if not len(good) or not len(unlabelled):
         return described.select("doc_id", F.lit(0.5).alias("score"))
-    weights, bias = fit(good, unlabelled)
-    logit = F.aggregate(F.zip_with("features", F.array(*map(F.lit, map(float, weights))), lambda x, w: x * w),
-                        F.lit(float(bias)), lambda total, x: total + x)
-    return described.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+
+    def shares(weights: np.ndarray, bias: float, cutoffs: np.ndarray) -> np.ndarray:
+        scores = all_unlabelled.select(_logit(weights, bias).alias("logit"))
+        return np.array(scores.agg(*(F.avg((F.col("logit") >= float(c)).cast("int")) for c in cutoffs)).first(), np.float64)
+
+    return described.select("doc_id", (1 / (1 + F.exp(-_logit(*fit(good, unlabelled, shares))))).alias("score"))
+
+
+def _logit(weights: np.ndarray, bias: float) -> Column:
+    return F.aggregate(F.zip_with("features", F.array(*map(F.lit, map(float, weights))), lambda x, w: x * w),
+                       F.lit(float(bias)), lambda total, x: total + x)
 
 
 def _sample(described: DataFrame, size: int) -> np.ndarray:
@@ -72,13 +80,15 @@ def _sample(described: DataFrame, size: int) -> np.ndarray:
     return np.array([row[0] for row in rows], np.float64)
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, float]:
+def fit(good: np.ndarray, unlabelled: np.ndarray,
+        shares: Callable[[np.ndarray, float, np.ndarray], np.ndarray]) -> tuple[np.ndarray, float]:
     """Weights and bias of the model with the least non-negative unbiased risk, under the sigmoid loss.
 
     The risk of taking bad documents for good ones is estimated as the
     unlabelled texts' loss less the part that good ones among them explain.
     Where that estimate falls below zero, which no true risk can, the step
-    goes the other way to undo the overfitting.
+    goes the other way to undo the overfitting. ``shares(weights, bias, cutoffs)``
+    tells which share of all unlabelled texts scores at least each cutoff.
     """
     both = np.concatenate([good, unlabelled])
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-6
@@ -89,8 +99,11 @@ def fit(good: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, float]:
         return (_sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
                 - _sigmoid(-(good @ weights)) @ good / len(good))
 
+    def unscaled(weights: np.ndarray) -> tuple[np.ndarray, float]:
+        return weights[:-1] / scale, float(weights[-1] - (weights[:-1] / scale) @ mean)
+
     start = _descend(apart, np.zeros(good.shape[1]))
-    prior = class_prior(good @ start, unlabelled @ start)
+    prior = class_prior(good @ start, lambda cutoffs: shares(*unscaled(start), cutoffs))
 
     def risk(weights: np.ndarray) -> np.ndarray:
         of_good, of_unlabelled = _sigmoid(good @ weights), _sigmoid(unlabelled @ weights)
@@ -98,19 +111,18 @@ def fit(good: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, float]:
         bad_slope = of_unlabelled * (1 - of_unlabelled) @ unlabelled / len(unlabelled) - prior * good_slope
         return bad_slope - prior * good_slope if of_unlabelled.mean() >= prior * of_good.mean() else -bad_slope
 
-    weights = _descend(risk, start)
-    return weights[:-1] / scale, float(weights[-1] - (weights[:-1] / scale) @ mean)
+    return unscaled(_descend(risk, start))
 
 
-def class_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good documents among the unlabelled, from both kinds' scores.
+def class_prior(good: np.ndarray, unlabelled_above: Callable[[np.ndarray], np.ndarray]) -> float:
+    """The share of good documents among the unlabelled, from good ones' scores and the unlabelled's shares above cutoffs.
 
     Above a score that bad texts don't reach, the unlabelled are as many times
     rarer than the good as their share of good ones says. The smallest ratio
     over cutoffs that keep at least half of the good estimates that share.
     """
-    cutoffs = np.quantile(good, np.linspace(0, 0.5, 51))
-    return min(1.0, min((unlabelled >= c).mean() / (good >= c).mean() for c in cutoffs))
+    cutoffs = np.quantile(good, np.linspace(0, 0.5, 51)) - 1e-9  # equal texts may differ by rounding
+    return min(1.0, float(min(unlabelled_above(cutoffs) / [(good >= c).mean() for c in cutoffs])))
 
 
 def _descend(slope: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, steps: int = 1000,

@@ -289,3 +289,20 @@ def test_a_surname_stays_the_same_with_and_without_given_name(spark):
     rows = surrogates.replace_entities(documents(spark, ["Mr John Smith met Mr Smith", "Mrs Smith"]), "k").orderBy("doc_id").collect()
     surname = rows[1]["text"].split()[1]
     assert surname != "Smith" and re.fullmatch(rf"Mr \w+ {surname} met Mr {surname}", rows[0]["text"])
+
+
+# --- class prior
+
+
+def test_class_prior_counts_all_unlabelled_documents(spark, monkeypatch):
+    seen, class_prior = [], quality_classifier.class_prior
+
+    def watched(good, unlabelled_above):
+        seen.extend(unlabelled_above(np.quantile(good, [0, 0.25, 0.5])) * 61)
+        return class_prior(good, unlabelled_above)
+
+    monkeypatch.setattr(quality_classifier, "class_prior", watched)
+    docs = documents(spark, [prose(RANDOM.randint(20, 90)) for _ in range(81)])
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    assert quality_classifier.score_quality(docs, labels, max_sample=10).count() == 81
+    assert np.allclose(seen, np.round(seen)) and any(0 < count < 61 for count in seen)
