@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm import (
-    mixing, nearest, packing, quality_classifier, quality_rules, sharding, simhash, surrogates, token_counts)
+    manifest, mixing, nearest, packing, quality_classifier, quality_rules, sharding, simhash, surrogates, token_counts)
 from shoplytics.llm.common import stored, table, word_count
 
 
@@ -70,3 +71,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = table(spark, folder, "embeddings")
     return nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in the corpus manifest, checked against a copy in which a third lost their capitals."""
+    docs = table(spark, folder, "documents")
+    leaf = lambda text: manifest.digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    proved = manifest.manifest(docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(
+        changed, leaf(F.translate("text", ascii_uppercase, ascii_lowercase))).alias("changed_leaf")))
+    folded = manifest.fold(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
