@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm import (
-    manifest, mixing, nearest, packing, quality_classifier, quality_rules, sharding, simhash, surrogates, token_counts)
+    line_dedup, manifest, mixing, nearest, packing, quality_classifier, quality_rules, sharding, simhash, surrogates, token_counts)
 from shoplytics.llm.common import stored, table, word_count
 
 
@@ -83,3 +83,9 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     folded = manifest.fold(F.coalesce("changed_leaf", "leaf"), F.col("proof"))
     return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
                          folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of lines, how many of them earlier documents hold already, and a digest of the rest."""
+    kept = line_dedup.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
