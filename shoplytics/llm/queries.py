@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm import (
-    line_dedup, manifest, mixing, nearest, packing, quality_classifier, quality_rules, sharding, simhash, surrogates, token_counts)
+    line_dedup, manifest, mixing, nearest, packing, phrases, quality_classifier, quality_rules, sharding,
+    simhash, surrogates, token_counts)
 from shoplytics.llm.common import stored, table, word_count
 
 
@@ -89,3 +90,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's number of lines, how many of them earlier documents hold already, and a digest of the rest."""
     kept = line_dedup.drop_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of each language, of phrases that occur 30 times or more."""
+    return phrases.mine_phrases(table(spark, folder, "documents"))
