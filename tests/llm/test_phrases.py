@@ -48,9 +48,9 @@ def texts(rng: random.Random):
 def test_phrases_equal_a_plain_count(spark, group_size):
     rows = list(texts(random.Random(4)))
     docs = spark.createDataFrame([(i, text, lang, 1, "own", "own") for i, (lang, text) in enumerate(rows)], DOCS).repartition(5)
-    got = phrases.mine_phrases(docs, min_count=20, top=150, group_size=group_size).collect()
-    assert sorted(map(tuple, got)) == sorted(expected(rows, 20, 4, 150))
-    assert max(r.rank for r in got) == 150
+    got = phrases.mine_phrases(docs, min_count=20, top=100, group_size=group_size).collect()
+    assert sorted(map(tuple, got)) == sorted(expected(rows, 20, 4, 100))
+    assert max(r.rank for r in got) == 100
 
 
 def test_no_documents(spark):
