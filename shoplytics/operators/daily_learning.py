@@ -42,6 +42,29 @@ def bin_counts(counts: DataFrame, *keys: str) -> DataFrame:
             .agg(F.sum("churned").alias("churned"), F.sum("stayed").alias("stayed")))
 
 
+def _odds(churned: str, stayed: str) -> Column:
+    return F.ln((F.col(churned) + 1) / (F.col(stayed) + 1))
+
+
+def score_sessions(sessions: DataFrame, model: DataFrame) -> DataFrame:
+    """``(session_id, churn_probability, prediction)`` of complete sessions, by a model made with :func:`bin_counts`.
+
+    A session counts as churning from more than even odds. A bin that the model
+    has never seen speaks for neither side.
+    """
+    everyone = model.where("feature = 'views'").agg(  # each session has one bin of each feature
+        F.coalesce(F.sum("churned"), F.lit(0)).alias("all_churned"), F.coalesce(F.sum("stayed"), F.lit(0)).alias("all_stayed")).first()
+    prior = F.ln(F.lit((everyone["all_churned"] + 1) / (everyone["all_stayed"] + 1)))
+    known = model.select("feature", "bin", _odds("churned", "stayed").alias("odds"))
+    score = F.sum(F.coalesce("odds", F.lit(0.0)) - prior) + prior
+    # Sessions with the same bins score alike, so only combinations of bins are looked up.
+    binned = usable_rows(sessions).select("session_id", _bins().alias("bins"))
+    scored = (binned.select("bins").distinct().select("bins", F.inline("bins")).join(known, ["feature", "bin"], "left")
+              .groupBy("bins").agg(score.alias("score")))
+    return binned.join(scored, "bins").select(
+        "session_id", (1 / (1 + F.exp(-F.col("score")))).alias("churn_probability"), (F.col("score") > 0).cast("int").alias("prediction"))
+
+
 def test_then_learn(counts: DataFrame) -> DataFrame:
     """Per day, how well the model of all earlier days predicts it: ``day, sessions, learned_from, accuracy``.
 
@@ -57,12 +80,11 @@ def test_then_learn(counts: DataFrame) -> DataFrame:
     known = bin_counts(counts, "day").select(
         "day", "feature", "bin", earlier("churned", "feature", "bin").alias("bin_churned"),
         earlier("stayed", "feature", "bin").alias("bin_stayed"))
-    odds = lambda churned, stayed: F.ln((F.col(churned) + 1) / (F.col(stayed) + 1))
-    evidence = odds("bin_churned", "bin_stayed") - odds("all_churned", "all_stayed")
+    evidence = _odds("bin_churned", "bin_stayed") - _odds("all_churned", "all_stayed")
     scored = (counts.select("day", "bins", "churned", "stayed", F.inline("bins"))
               .join(known, ["day", "feature", "bin"]).join(days, "day")
               .groupBy("day", "bins").agg(
-                  (F.sum(evidence) + F.first(odds("all_churned", "all_stayed"))).alias("score"),
+                  (F.sum(evidence) + F.first(_odds("all_churned", "all_stayed"))).alias("score"),
                   F.first("churned").alias("churned"), F.first("stayed").alias("stayed")))
     right = scored.groupBy("day").agg(F.sum(F.when(F.col("score") > 0, F.col("churned")).otherwise(F.col("stayed"))).alias("right"))
     able = (F.col("all_churned") > 0) & (F.col("all_stayed") > 0)

@@ -219,3 +219,53 @@ def stage_latency(events: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame:
             .agg(F.min(at("add_to_cart")).alias("cart"), F.min(at("purchase")).alias("purchase"))
             .select(*group, "first_click", seconds_between(F.col("first_click"), F.col("cart")).alias("seconds_to_cart"),
                     seconds_between(F.col("first_click"), F.col("purchase")).alias("seconds_to_purchase")))
+
+
+def user_sketches(events: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame:
+    """A mergeable sketch ``users`` of the distinct users per window and normalized event type."""
+    typed = events.withColumn("event_type", normalize_event_type(F.col("event_type")))
+    return (time_window(typed, width).groupBy("window_start", "window_end", "event_type")
+            .agg(F.hll_sketch_agg("user_id").alias("users")))
+
+
+def rolling_users(sketches: DataFrame, hours: int = 24) -> DataFrame:
+    """Per hour and type with an event: its users, and those of the ``hours`` hours up to its end, from :func:`user_sketches`."""
+    hourly = (sketches.groupBy((F.floor(F.unix_seconds("window_start") / 3600)).alias("hour"), "event_type")
+              .agg(F.hll_union_agg("users").alias("users")))
+    # Each hour's one sketch counts towards the hours after it; only those with events of their own stay.
+    spread = hourly.select(F.explode(F.sequence("hour", F.col("hour") + hours - 1)).alias("at"), "hour", "event_type", "users")
+    own = F.col("at") == F.col("hour")
+    return (spread.groupBy("at", "event_type")
+            .agg(F.first(F.when(own, F.hll_sketch_estimate("users")), ignorenulls=True).alias("users_hour"),
+                 F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_day"))
+            .where("users_hour IS NOT NULL")
+            .select(F.timestamp_seconds(F.col("at") * 3600).alias("hour_start"), "event_type", "users_hour", "users_day"))
+
+
+# Products that a day's summary keeps counts of; with no more different ones, the counts are exact.
+PRODUCTS_TRACKED = 100_000
+
+
+def product_sketches(events: DataFrame, tracked: int = PRODUCTS_TRACKED) -> DataFrame:
+    """A mergeable summary ``products`` of the most frequent products per UTC day, which starts at ``window_start``."""
+    return (events.where("product_id IS NOT NULL AND event_time IS NOT NULL")
+            .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 86400) * 86400).alias("window_start"))
+            .agg(F.call_function("approx_top_k_accumulate", F.col("product_id"), F.lit(tracked)).alias("products")))
+
+
+def merged_products(column: str, tracked: int = PRODUCTS_TRACKED) -> Column:
+    """The summary of several summaries made by :func:`product_sketches`."""
+    return F.call_function("approx_top_k_combine", F.col(column), F.lit(tracked))
+
+
+def rolling_top_products(sketches: DataFrame, days: int = 7, top: int = 10) -> DataFrame:
+    """For each day with an event, the ``top`` products of the ``days`` days up to its end, from :func:`product_sketches`."""
+    day = utc_day(F.col("window_start"))
+    spread = sketches.select(F.explode(F.sequence(day, F.date_add(day, days - 1))).alias("day"), day.alias("own"), "products")
+    merged = (spread.groupBy("day").agg(F.max(F.col("own") == F.col("day")).alias("seen"), merged_products("products").alias("products"))
+              .where("seen"))
+    # One more than asked for is estimated, so that equal counts at the end are told apart by product where they can be.
+    best = merged.select("day", F.inline(F.call_function("approx_top_k_estimate", F.col("products"), F.lit(top + 1))))
+    order = Window.partitionBy("day").orderBy(F.desc("count"), "item")
+    return (best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
+            .select("day", "position", F.col("item").alias("product_id"), F.col("count").alias("events")))

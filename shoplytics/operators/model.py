@@ -6,6 +6,8 @@ Spark job; no rows are collected to the driver.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -184,56 +186,62 @@ def _report_row(name: str, precision: Column, recall: Column, f1: Column, suppor
                     support.cast("bigint").alias("support"))
 
 
-COMMIT_MARKER = "_COMMITTED"
+RELEASED = "_RELEASED"
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Save, replacing any model already at ``path``.
+def save_candidate(model: PipelineModel, path: str) -> str:
+    """Save a model beside those at ``path`` without putting it to use; returns where it lies."""
+    candidate = f"{path.rstrip('/')}/model-{time.time_ns()}"
+    model.write().save(candidate)
+    return candidate
+
 
-    A marker file is written last, so a reader can tell a complete model from
-    one whose save was interrupted (see :func:`model_committed`).
+def release(spark: SparkSession, candidate: str) -> None:
+    """Make a saved model the current one at its path.
+
+    This creates one empty file, so a reader finds the old or the new model
+    whole. The old one stays for readers that are still loading it.
     """
-    model.write().overwrite().save(path)
-    spark = SparkSession.getActiveSession()
-    fs, hadoop_path = _hadoop_path(spark, path, COMMIT_MARKER)
-    fs.create(hadoop_path, True).close()
+    marker = _hadoop_path(spark, f"{candidate}/{RELEASED}")
+    _file_system(spark, marker).create(marker, True).close()
+
+
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save a model and let it replace the current one at ``path``."""
+    release(SparkSession.getActiveSession(), save_candidate(model, path))
     return path
 
 
-def model_committed(spark: SparkSession, path: str) -> bool:
-    """True when a model was completely saved at ``path`` (any file system)."""
-    fs, hadoop_path = _hadoop_path(spark, path, COMMIT_MARKER)
-    return fs.exists(hadoop_path)
+def current_model(spark: SparkSession, path: str) -> str | None:
+    """Where the model at ``path`` that was released last lies; None if there is none."""
+    markers = _file_system(spark, _hadoop_path(spark, path)).globStatus(_hadoop_path(spark, f"{path}/model-*/{RELEASED}"))
+    found = [(status.getModificationTime(), status.getPath().getParent().toString()) for status in markers or ()]
+    return max(found)[1] if found else None
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def _hadoop_path(spark: SparkSession, folder: str, name: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(folder), name)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+def _file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-_LOADED: dict[tuple[str, str, int], PipelineModel] = {}
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved model; a model already loaded in this process is reused.
+    """Load the current model at ``path``; one already loaded in this application is reused.
 
-    Loading a 100-tree forest reads every tree, so repeated scoring jobs in one
-    application share the loaded copy. The cache key includes the commit
-    marker's modification time, so a model saved again is loaded again.
+    Loading a 100-tree forest reads every tree, so repeated scoring jobs share the loaded copy.
     """
     spark = SparkSession.getActiveSession()
-    stamp = -1
-    if spark is not None:
-        fs, marker = _hadoop_path(spark, path, COMMIT_MARKER)
-        if fs.exists(marker):
-            stamp = fs.getFileStatus(marker).getModificationTime()
-    key = (spark.sparkContext.applicationId if spark is not None else "", path, stamp)
-    if stamp < 0 or key not in _LOADED:
-        model = PipelineModel.load(path)
-        if stamp < 0:
-            return model
-        _LOADED[key] = model
+    current = current_model(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no released model at {path}")
+    key = (spark.sparkContext.applicationId, current)
+    if key not in _LOADED:
+        _LOADED[key] = PipelineModel.load(current)
     return _LOADED[key]
 
 

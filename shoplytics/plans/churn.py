@@ -1,6 +1,7 @@
 """Named churn queries: labels, splits, training, evaluation and scoring.
 
-Models are saved under the shared working folder (``spark.checkpoint.dir``).
+Models, their reports and predictions are kept under the shared working folder
+(``spark.checkpoint.dir``), in a place of their own for each table they come from.
 Scoring queries load "the saved churn model": the forest trained on the
 labelled sessions of the same folder, trained once and reused while those
 sessions are unchanged.
@@ -27,8 +28,10 @@ from shoplytics.operators.requests import validate_requests
 from shoplytics.operators.sessions import user_sessions
 from shoplytics.schema import FEATURES
 from shoplytics.session import run_dir, work_dir
-from shoplytics.sources.sinks import write_table
+from shoplytics.sources.sinks import read_versioned, write_table, write_version
 from shoplytics.sources.tables import (
+    EVENT_MESSAGES,
+    FUNNEL_SNAPSHOTS,
     TRAINING_SESSIONS,
     read_event_messages,
     read_funnel_snapshots,
@@ -39,7 +42,7 @@ from shoplytics.sources.tables import (
 
 LIVE_WINDOWS = 100
 # Bumped when training changes, so older saved models are not reused.
-MODEL_VERSION = "forest-v4"
+MODEL_VERSION = "forest-v5"
 
 
 def _labelled_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,16 +70,28 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return m.assign_split(sessions, F.col("session_id"))
 
 
+def kept_path(spark: SparkSession, kind: str, source: str) -> str:
+    """Where a model or table derived from the table at ``source`` is kept: the same place in every run."""
+    return os.path.join(work_dir(spark), kind, hashlib.sha1(source.encode()).hexdigest()[:16])
+
+
+def report_path(model_path: str) -> str:
+    """Where the hold-out report of the model at ``model_path`` is written."""
+    return f"{model_path.rstrip('/')}-report"
+
+
 def _fit_and_report(train_rows: DataFrame, key, label: str, model_path: str) -> DataFrame:
     split = m.assign_split(train_rows, key)
     model = m.fit_forest(split.where(F.col("split") == "train"), label)
-    m.save_model(model, model_path)
     held_out = m.predict(model, split.where(F.col("split") == "test"))
-    return m.classification_report(held_out, label=label, prediction="prediction")
+    report = m.classification_report(held_out, label=label, prediction="prediction")
+    stored = train_rows.sparkSession.read.parquet(write_table(report, report_path(model_path)))
+    m.save_model(model, model_path)
+    return stored
 
 
 def train_churn_from_sessions(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Train the forest on labelled sessions, save it, report hold-out quality.
+    """Train the forest on labelled sessions, let it replace the saved one, write and return its hold-out report.
 
     Sessions with a missing feature are dropped; single-class data is refused.
     """
@@ -86,28 +101,26 @@ def train_churn_from_sessions(spark: SparkSession, folder: str, model_path: str
 
 
 def train_churn_from_funnel(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Train the forest on funnel windows labelled by no purchase, save, report.
+    """Train the forest on funnel windows labelled by no purchase, let it replace the saved one, write and return its report.
 
     Reads the whole funnel history; the hold-out split is keyed by window start.
     """
     rows = windows_no_purchase(read_funnel_snapshots(spark, folder))
-    path = model_path or os.path.join(run_dir(spark, "churn_funnel_model"), "model")
+    path = model_path or kept_path(spark, "funnel_churn_model", table_path(folder, FUNNEL_SNAPSHOTS))
     return _fit_and_report(rows, F.unix_micros(F.col("window_start")), "churned", path)
 
 
 def session_model_path(spark: SparkSession, folder: str) -> str:
     """Where the session-trained model for this folder's sessions is saved."""
     source = table_path(folder, TRAINING_SESSIONS)
-    stamp = table_stamp(spark, source)
-    digest = hashlib.sha1(f"{MODEL_VERSION}|{source}|{stamp}".encode()).hexdigest()[:16]
-    return os.path.join(work_dir(spark), "models", f"churn-sessions-{digest}")
+    return kept_path(spark, "session_churn_model", f"{MODEL_VERSION}|{source}|{table_stamp(spark, source)}")
 
 
 def saved_session_model(spark: SparkSession, folder: str) -> PipelineModel:
     """Load the session-trained model, training and saving it first if absent."""
     path = session_model_path(spark, folder)
-    if not m.model_committed(spark, path):
-        train_churn_from_sessions(spark, folder, model_path=path).collect()
+    if m.current_model(spark, path) is None:
+        train_churn_from_sessions(spark, folder, model_path=path)
     return m.load_model(path)
 
 
@@ -187,7 +200,7 @@ def live_churn_scoring(spark: SparkSession, folder: str, predictions: str | None
     """
     model = saved_session_model(spark, folder)
     batch = live_churn_batch(model, read_funnel_snapshots(spark, folder))
-    target = predictions or os.path.join(run_dir(spark, "live_churn_scoring"), "churn_predictions")
+    target = predictions or kept_path(spark, "window_predictions", table_path(folder, FUNNEL_SNAPSHOTS))
     # The batch is materialized once, so the stored rows and the returned rows
     # share one batch time.
     staged = os.path.join(run_dir(spark, "live_churn_batch"), "scored")
@@ -211,23 +224,59 @@ def session_churn_scoring(spark: SparkSession, folder: str, predictions: str | N
     staged = os.path.join(run_dir(spark, "session_churn_scoring"), "scored")
     write_table(scored, staged)
     written = spark.read.parquet(staged)
-    if predictions:
-        write_table(written, predictions, mode="append")
+    if not written.isEmpty():
+        write_table(written, predictions or kept_path(spark, "session_predictions", table_path(folder, EVENT_MESSAGES)), mode="append")
     return written
 
 
 def online_churn_training(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Test the daily churn model on each day's sessions, then let it learn them.
 
-    The model after the last day replaces the one at ``model_path``.
+    The model after the last day replaces the saved one, which :func:`daily_model_scores` loads.
     """
     base = run_dir(spark, "online_churn_training")
     counts = spark.read.parquet(write_table(
         daily_learning.daily_counts(read_training_sessions(spark, folder)), os.path.join(base, "daily_counts")))
-    write_table(daily_learning.bin_counts(counts), model_path or os.path.join(base, "model"))
+    write_version(daily_learning.bin_counts(counts), model_path or daily_model_path(spark, folder))
     return daily_learning.test_then_learn(counts)
 
 
+def daily_model_path(spark: SparkSession, folder: str) -> str:
+    """Where the model that :func:`online_churn_training` learns from this folder's sessions is kept."""
+    return kept_path(spark, "daily_churn_model", table_path(folder, TRAINING_SESSIONS))
+
+
+def daily_model_scores(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every complete session scored by the saved daily churn model, which is learned first if there is none."""
+    path = model_path or daily_model_path(spark, folder)
+    if read_versioned(spark, path) is None:
+        online_churn_training(spark, folder, path)
+    return daily_learning.score_sessions(read_training_sessions(spark, folder), read_versioned(spark, path))
+
+
+def churn_model_release(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Retrain the session model and release it only if it predicts the held-out sessions at least as well as the current one.
+
+    ``model``, ``sessions``, ``accuracy`` and ``serving`` of the candidate and, if there is one, the current model.
+    """
+    path = model_path or session_model_path(spark, folder)
+    split = m.assign_split(m.usable_rows(read_training_sessions(spark, folder)), F.col("session_id"))
+    held_out = split.where(F.col("split") == "test")
+    models = {"current": m.load_model(path)} if m.current_model(spark, path) else {}
+    models["candidate"] = m.fit_forest(split.where(F.col("split") == "train"), "churn")
+    saved = m.save_candidate(models["candidate"], path)
+    right = {}
+    for name, model in models.items():
+        right[name] = m.predict(model, held_out).agg(
+            F.count("*").alias("sessions"), F.avg((F.col("prediction") == F.col("churn")).cast("int")).alias("accuracy")).first()
+    better = "current" not in right or (right["candidate"]["accuracy"] or 0) >= (right["current"]["accuracy"] or 0)
+    if better:
+        m.release(spark, saved)
+    serving = "candidate" if better else "current"
+    return spark.createDataFrame([(name, r["sessions"], r["accuracy"], name == serving) for name, r in right.items()],
+                                 "model string, sessions bigint, accuracy double, serving boolean")
+
+
 def refresh_live_scoring(spark: SparkSession, folder: str, predictions: str, period_seconds: float = 10.0,
                          refreshes: int | None = None) -> int:
     """Re-run :func:`live_churn_scoring` every ``period_seconds``, appending to ``predictions``.

@@ -16,15 +16,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.operators import kpis
 from shoplytics.plans.churn import REQUEST_RESULT_COLUMNS, saved_session_model, score_requests
 from shoplytics.session import run_dir
-from shoplytics.sources.sinks import BATCH_COLUMN, latest_batch, read_batches, read_event_archive, read_versioned
+from shoplytics.sources.merged import read_merged
+from shoplytics.sources.sinks import BATCH_COLUMN, latest_batch, read_batches, read_event_archive
 from shoplytics.sources.streams import from_offsets, read_file_stream
 from shoplytics.sources.tables import EVENT_MESSAGES, SCORE_REQUESTS, table_path
 from shoplytics.streaming import jobs
 
 # Files that a replay reads in one micro-batch.
 MAX_FILES_PER_TRIGGER = 200
+PRODUCT_SUMMARY = "struct<sketch: binary, maxItemsTracked: int, itemDataType: int, itemDataTypeDDL: string>"
 
 
 @contextmanager
@@ -112,11 +115,6 @@ def funnel_stream(spark: SparkSession, folder: str) -> DataFrame:
                                               "batch_time")
 
 
-def _read_keyed(spark: SparkSession, target: str, columns: list[str], ddl: str) -> DataFrame:
-    table = read_versioned(spark, target)
-    return table.select(*columns) if table is not None else spark.createDataFrame([], ddl)
-
-
 def funnel_stream_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users per minute and raw type, as merged into the funnel table."""
     base = run_dir(spark, "funnel_stream_exact")
@@ -124,19 +122,36 @@ def funnel_stream_exact(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint = os.path.join(base, "checkpoint")
     messages = _messages(spark, folder)
     _run(spark, lambda: jobs.exact_funnel(messages, checkpoint, target, trigger="available_now"))
-    return _read_keyed(spark, target, ["window_start", "window_end", "event_type", "unique_users"],
-                       "window_start timestamp, window_end timestamp, event_type string, unique_users bigint")
+    return read_merged(spark, target, "window_start timestamp, window_end timestamp, event_type string, unique_users bigint")
 
 
 def trend_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed per-window count table after merging every changed window."""
+    """The keyed per-window count table after adding every batch's counts to the hours it touched."""
     base = run_dir(spark, "trend_table_upsert")
     target = os.path.join(base, "event_trends")
     checkpoint = os.path.join(base, "checkpoint")
     messages = _messages(spark, folder)
     _run(spark, lambda: jobs.upsert_trends(messages, checkpoint, target, trigger="available_now"))
-    return _read_keyed(spark, target, ["window_start", "window_end", "event_type", "count"],
-                       "window_start timestamp, window_end timestamp, event_type string, count bigint")
+    return read_merged(spark, target, "window_start timestamp, window_end timestamp, event_type string, count bigint")
+
+
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated users of every hour and of the 24 hours up to its end, per normalized type, from stored minute summaries."""
+    base = run_dir(spark, "rolling_active_users")
+    target = os.path.join(base, "user_summaries")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.user_summaries(messages, os.path.join(base, "checkpoint"), target, trigger="available_now"))
+    return kpis.rolling_users(read_merged(
+        spark, target, "window_start timestamp, window_end timestamp, event_type string, users binary"))
+
+
+def weekly_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day, the ten most frequent products of the week up to its end, from stored daily summaries."""
+    base = run_dir(spark, "weekly_top_products")
+    target = os.path.join(base, "product_summaries")
+    messages = _messages(spark, folder)
+    _run(spark, lambda: jobs.product_summaries(messages, os.path.join(base, "checkpoint"), target, trigger="available_now"))
+    return kpis.rolling_top_products(read_merged(spark, target, f"window_start timestamp, products {PRODUCT_SUMMARY}"))
 
 
 def trend_stream_watermarked(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,19 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write a DataFrame as a Parquet table."""
     df.write.mode(mode).parquet(path)
@@ -103,9 +109,10 @@ def archive_batch(events: DataFrame, path: str, batch_id: int) -> None:
         fresh.unpersist()
 
 
-def show_batch(df: DataFrame, rows: int = 20) -> None:
-    """Print a batch with values untruncated (the console view of a stream)."""
-    df.show(n=rows, truncate=False)
+def print_batch(df: DataFrame) -> None:
+    """Print every row whole, as a line of JSON; one partition at a time is held, however large the batch."""
+    for row in df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(row[0])
 
 
 VERSION_PREFIX = "version="
@@ -116,12 +123,12 @@ def versioned_path(path: str, version: int) -> str:
 
 
 def _committed_versions(spark, path: str) -> list[int]:
-    """Versions of a keyed table whose write finished (a _SUCCESS marker exists)."""
+    """Versions of a table whose write finished (a _SUCCESS marker exists)."""
+    if not path_exists(spark, path):
+        return []
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
     versions = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
@@ -131,32 +138,20 @@ def _committed_versions(spark, path: str) -> list[int]:
 
 
 def read_versioned(spark, path: str) -> DataFrame | None:
-    """The newest committed version of a keyed table, or None if there is none."""
+    """The newest committed version of a table, or None if there is none."""
     versions = _committed_versions(spark, path)
     return spark.read.parquet(versioned_path(path, versions[-1])) if versions else None
 
 
-def merge_versioned(changed: DataFrame, path: str, keys: list[str], version: int) -> None:
-    """Upsert ``changed`` rows by ``keys`` into a versioned keyed table.
+def write_version(table: DataFrame, path: str) -> int:
+    """Replace a table by a new version of it and return the version's number.
 
-    The new version is the newest committed version older than ``version``,
-    minus the changed keys, plus the changed rows, written whole to its own
-    folder. A replayed ``version`` rebuilds the same content from the same
-    base, so replays leave the table unchanged, and readers only ever see a
-    complete version in which no key appears twice. Keys compare null-safely.
+    Readers see the version before until the new one is complete. Older
+    versions stay, for readers that still use them.
     """
-    spark = changed.sparkSession
-    older = [v for v in _committed_versions(spark, path) if v < version]
-    merged = changed
-    if older:
-        base = spark.read.parquet(versioned_path(path, older[-1]))
-        cond = None
-        for k in keys:
-            c = base[k].eqNullSafe(changed[k])
-            cond = c if cond is None else cond & c
-        kept = base.join(changed, cond, "left_anti")
-        merged = kept.unionByName(changed)
-    merged.write.mode("overwrite").parquet(versioned_path(path, version))
+    version = max(_committed_versions(table.sparkSession, path), default=0) + 1
+    table.write.mode("overwrite").parquet(versioned_path(path, version))
+    return version
 
 
 def publish_to_kafka(messages: DataFrame, brokers: str, topic: str) -> None:

@@ -6,10 +6,12 @@ through an idempotent sink keyed by the micro-batch id. All jobs checkpoint,
 so a stopped query resumes its state and offsets; a replayed batch replaces
 its own output instead of adding to it.
 
-Aggregating jobs run in complete mode with no watermark by default, as the
+The snapshot jobs run in complete mode with no watermark, as the
 dashboards expect: late events of any age revise their window, at the price
-of state that grows with the number of windows. ``watermarked_trends`` is the
-bounded-state alternative.
+of state that grows with the number of windows. ``upsert_trends``,
+``user_summaries`` and ``product_summaries`` take events of any age too but keep
+no state: they merge each batch's partial results into a stored table.
+``watermarked_trends`` drops events that come too late.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from shoplytics.operators import kpis
 from shoplytics.operators.events import EVENT_FIELDS, decode_events, decode_raw_events, invalid_messages
 from shoplytics.operators.model import predict
 from shoplytics.schema import WINDOW_WIDTH
-from shoplytics.sources.sinks import BatchWriter, append_batch, archive_batch, merge_versioned, show_batch
+from shoplytics.sources.merged import merge_by_hour
+from shoplytics.sources.sinks import BatchWriter, append_batch, archive_batch, print_batch
 
 TRIGGERS = {"available_now": {"availableNow": True}, "once": {"once": True}}
 # Decoded fields the jobs read: the JSON reader converts only these.
@@ -56,18 +59,18 @@ def _foreach_batch(stream: DataFrame, mode: str, checkpoint: str,
     return _start(writer, trigger, name)
 
 
-def console_events(messages: DataFrame, checkpoint: str, output: str | BatchWriter, preview_rows: int = 0,
+def console_events(messages: DataFrame, checkpoint: str, output: str | BatchWriter, printed: bool = True,
                    trigger: str | None = None) -> StreamingQuery:
-    """Emit every decoded message once, untruncated, to the output table.
+    """Print every decoded message, untruncated, and emit it once to the output table.
 
-    ``preview_rows`` also prints that many rows of each micro-batch.
+    A batch that is replayed after a stop is printed again but stored once.
     Rows carry the four payload fields as sent (the time as text). No state.
     """
     decoded = decode_raw_events(messages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if preview_rows:
-            show_batch(batch, preview_rows)
+        if printed:
+            print_batch(batch)
         append_batch(batch, output, batch_id)
 
     return _foreach_batch(decoded, "append", checkpoint, handle, trigger, "event_console")
@@ -130,16 +133,13 @@ def archive_events(messages: DataFrame, checkpoint: str, archive: str, quarantin
     return _foreach_batch(messages, "append", checkpoint, handle, trigger, "event_archive")
 
 
-FUNNEL_KEYS = ["window_start", "event_type"]
-
-
 def exact_funnel(messages: DataFrame, checkpoint: str, target: str, width: str = WINDOW_WIDTH,
                  trigger: str | None = None) -> StreamingQuery:
     """Exact distinct users per window and raw type, merged into a keyed table.
 
     Users are first deduplicated per (window, type) in the state store (state
-    spread over many keys, unlike one growing set per group), then counted;
-    each batch merges only the groups it changed.
+    spread over many keys, unlike one growing set per group), then counted.
+    A count only ever grows, so the larger of the stored and the new one holds.
     """
     windowed = kpis.time_window(decode_events(messages, fields=USER_TIME_FIELDS), width)
     firsts = windowed.dropDuplicates(["window_start", "window_end", "event_type", "user_id"])
@@ -147,32 +147,41 @@ def exact_funnel(messages: DataFrame, checkpoint: str, target: str, width: str =
               .agg(F.count("user_id").alias("unique_users")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            merge_versioned(changed, target, FUNNEL_KEYS, batch_id)
-        finally:
-            changed.unpersist()
+        merge_by_hour(batch, target, {"unique_users": F.max("unique_users")}, batch_id)
 
     return _foreach_batch(counts, "update", checkpoint, handle, trigger, "funnel_exact")
 
 
-TREND_KEYS = ["window_start", "event_type"]
-
-
 def upsert_trends(messages: DataFrame, checkpoint: str, target: str, width: str = WINDOW_WIDTH,
                   trigger: str | None = None) -> StreamingQuery:
-    """Keep a keyed per-window count table current, merging only changed windows."""
-    trends = kpis.event_trends(decode_events(messages, fields=TREND_FIELDS), width).select(
-        "window_start", "window_end", "event_type", "count")
+    """Keep a keyed table of counts per window and raw type current, however late events come.
 
+    Each batch's own counts are added to the hours they belong to; no state is kept.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            merge_versioned(changed, target, TREND_KEYS, batch_id)
-        finally:
-            changed.unpersist()
+        counts = kpis.event_trends(decode_events(batch, fields=TREND_FIELDS), width)
+        merge_by_hour(counts, target, {"count": F.sum("count")}, batch_id)
+
+    return _foreach_batch(messages, "append", checkpoint, handle, trigger, "trend_upsert")
+
+
+def user_summaries(messages: DataFrame, checkpoint: str, target: str, width: str = WINDOW_WIDTH,
+                   trigger: str | None = None) -> StreamingQuery:
+    """Keep a table of mergeable summaries of each window's distinct users, by normalized type."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        summaries = kpis.user_sketches(decode_events(batch, fields=USER_TIME_FIELDS), width)
+        merge_by_hour(summaries, target, {"users": F.hll_union_agg("users")}, batch_id)
+
+    return _foreach_batch(messages, "append", checkpoint, handle, trigger, "user_summaries")
+
+
+def product_summaries(messages: DataFrame, checkpoint: str, target: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep a table of mergeable summaries of each UTC day's most frequent products."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        summaries = kpis.product_sketches(decode_events(batch, fields=("product_id", "event_time")))
+        merge_by_hour(summaries, target, {"products": kpis.merged_products("products")}, batch_id)
 
-    return _foreach_batch(trends, "update", checkpoint, handle, trigger, "trend_upsert")
+    return _foreach_batch(messages, "append", checkpoint, handle, trigger, "product_summaries")
 
 
 def watermarked_trends(messages: DataFrame, checkpoint: str, output: str, width: str = WINDOW_WIDTH,

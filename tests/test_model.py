@@ -174,3 +174,44 @@ def test_live_batch_matches_the_newest_summed_windows(spark, data_root):
     expected = (history.window_features_summed(spark, folder)
                 .orderBy(F.col("window_end").desc(), F.col("window_start").desc()).limit(100))
     assert {tuple(r) for r in batch.select(cols).collect()} == {tuple(r) for r in expected.select(cols).collect()}
+
+
+def test_training_writes_its_report_and_replaces_the_model(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    for train, path in ((churn.train_churn_from_sessions, churn.session_model_path(spark, folder)),
+                        (churn.train_churn_from_funnel, churn.kept_path(spark, "funnel_churn_model", f"{folder}/funnel_snapshots.parquet"))):
+        seen = []
+        for _ in range(2):
+            report = train(spark, folder)
+            assert sorted(spark.read.parquet(churn.report_path(path)).collect()) == sorted(report.collect())
+            seen.append(m.current_model(spark, path))
+        assert None not in seen and seen[0] != seen[1]
+        assert os.path.exists(seen[0].removeprefix("file:"))  # whoever loads the old model meanwhile finds it whole
+
+
+def test_a_candidate_is_released_only_if_it_is_as_good(spark, data_root, tmp_path):
+    folder, path = os.path.join(data_root, "sf0.01"), str(tmp_path / "model")
+    release = lambda: {r.model: (r.accuracy, r.serving) for r in churn.churn_model_release(spark, folder, path).collect()}
+    first = release()
+    assert first.keys() == {"candidate"} and first["candidate"][0] >= 0.9 and first["candidate"][1]
+    weak = m.fit_forest(_grid(spark).withColumn("churn", 1 - F.col("churn")), "churn", trees=3)
+    m.save_model(weak, path)
+    after = release()
+    assert after["current"][0] < 0.5 < after["candidate"][0] and after["candidate"][1] and not after["current"][1]
+    serving = m.current_model(spark, path)
+    m.save_candidate(weak, path)
+    assert m.current_model(spark, path) == serving
+
+
+def test_session_scores_are_stored_and_agree_with_the_model(spark, data_root, tmp_path):
+    folder, target = os.path.join(data_root, "sf0.001"), str(tmp_path / "predictions")
+    rows = churn.session_churn_scoring(spark, folder, target)
+    features = ["num_views", "num_cart_adds", "session_duration"]
+    again = m.score_churn(churn.saved_session_model(spark, folder), rows.select("user_id", "session_start", *features))
+    columns = ["user_id", "session_start", "churn_probability", "churn_risk_level"]
+    assert rows.count() > 0 and rows.select(columns).exceptAll(again.select(columns)).count() == 0
+    churn.session_churn_scoring(spark, folder, target)
+    assert spark.read.parquet(target).exceptAll(rows).count() == rows.count()
+    default = churn.kept_path(spark, "session_predictions", f"{folder}/event_messages.parquet")
+    churn.session_churn_scoring(spark, folder)
+    assert spark.read.parquet(default).exceptAll(rows).count() == 0

@@ -53,6 +53,6 @@ def test_command_line_lists_every_query():
 
     names = set(named_queries())
     assert {"event_trends", "top_products", "train_churn_from_sessions", "score_request_stream"} <= names
-    assert "session_model_path" not in names and "refresh_live_scoring" not in names
-    assert len(names) == 58
+    assert {"latest_funnel", "event_console_stream", "online_churn_training", "weekly_top_products"} <= names
+    assert not {"session_model_path", "kept_path", "refresh_live_scoring", "read_event_messages"} & names
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from shoplytics.__main__ import main
 from shoplytics.operators import daily_learning, sessions
-from shoplytics.plans.churn import online_churn_training
+from shoplytics.plans.churn import daily_model_scores, online_churn_training
 from shoplytics.sources.sinks import read_event_archive
 from shoplytics.sources.streams import read_file_stream
 from shoplytics.streaming import jobs
@@ -48,13 +50,20 @@ def test_each_day_is_predicted_from_earlier_days_only(spark):
                                          (date(2026, 10, 7), 3, 15, 2 / 3)]
 
 
-def test_daily_model_predicts_stored_sessions(spark, data_root, tmp_path):
-    model = str(tmp_path / "model")
-    found = online_churn_training(spark, f"{data_root}/sf0.01", model_path=model).collect()
-    known = [r["accuracy"] for r in found if min(r["sessions"], r["learned_from"]) >= 900]
+def test_the_saved_daily_model_scores_the_next_day_as_reported(spark, data_root, tmp_path):
+    found = {r["day"]: r for r in online_churn_training(spark, f"{data_root}/sf0.01").collect()}
+    known = [r["accuracy"] for r in found.values() if min(r["sessions"], r["learned_from"]) >= 900]
     assert known and min(known) >= 0.9
-    assert spark.read.parquet(model).where("feature = 'views'").selectExpr("sum(churned + stayed)").first()[0] == sum(
-        r["sessions"] for r in found)
+    sessions = spark.read.parquet(f"{data_root}/sf0.01/training_sessions.parquet")
+    last = max(found)
+    before, model = str(tmp_path / "before"), str(tmp_path / "model")
+    sessions.where(F.to_date("started_at") < F.lit(last)).write.parquet(f"{before}/training_sessions.parquet")
+    online_churn_training(spark, before, model)
+    online_churn_training(spark, before, model)  # the same model again, not twice the counts
+    scored = daily_model_scores(spark, f"{data_root}/sf0.01", model).join(sessions.where(F.to_date("started_at") == F.lit(last)), "session_id")
+    share = scored.agg(F.avg((F.col("prediction") == F.col("churn")).cast("int")), F.count("*")).first()
+    assert share[1] == found[last]["sessions"] and abs(share[0] - found[last]["accuracy"]) < 1e-9
+    assert daily_model_scores(spark, f"{data_root}/sf0.01").where("churn_probability NOT BETWEEN 0 AND 1").count() == 0
 
 
 def test_archive_keeps_an_event_once_over_batches_and_restarts(spark, tmp_path):

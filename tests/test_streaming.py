@@ -15,11 +15,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from shoplytics.sources.sinks import latest_batch, read_batches, read_versioned
+from shoplytics.sources.merged import read_merged
+from shoplytics.sources.sinks import latest_batch, read_batches
 from shoplytics.sources.streams import read_file_stream
 from shoplytics.streaming import jobs
 
 DAY = "2025-01-01T"
+TRENDS = "event_type string, count bigint, window_start timestamp, window_end timestamp"
+USERS = "window_start timestamp, window_end timestamp, event_type string, unique_users bigint"
 
 # Eleven events in two batches: boundaries, a repeat user, a late event, a bad
 # time, a payload that is not JSON and an event without a user.
@@ -115,7 +118,7 @@ def test_product_counts_and_exact_funnel(spark, tmp_path):
     target = str(tmp_path / "funnel")
     _run(jobs.exact_funnel(_stream(spark, source), str(tmp_path / "c2"), target, trigger="available_now"))
     users = {(r.window_start.strftime("%H:%M"), r.event_type): r.unique_users
-             for r in read_versioned(spark, target).collect()}
+             for r in read_merged(spark, target, USERS).collect()}
     assert users == {("00:00", "click"): 3, ("00:00", "add_to_cart"): 1, ("00:00", "purchase"): 1,
                      ("00:01", "click"): 1, ("00:01", "add_to_cart"): 1, ("00:01", "purchase"): 0}
 
@@ -141,11 +144,11 @@ def test_upsert_keeps_one_row_per_key_and_ignores_replays(spark, tmp_path):
     _run(jobs.upsert_trends(_stream(spark, source), ckpt, target, trigger="available_now"))
     write_batch(source, 1, BATCH_1, first_offset=5)
     _run(jobs.upsert_trends(_stream(spark, source), ckpt, target, trigger="available_now"))
-    table = read_versioned(spark, target)
+    table = read_merged(spark, target, TRENDS)
     assert table.count() == table.select("window_start", "event_type").distinct().count()
     assert _trend_map(table) == EXPECTED_TRENDS
     _run(jobs.upsert_trends(_stream(spark, source), ckpt, target, trigger="available_now"))
-    assert _trend_map(read_versioned(spark, target)) == EXPECTED_TRENDS
+    assert _trend_map(read_merged(spark, target, TRENDS)) == EXPECTED_TRENDS
 
 
 def test_watermark_emits_each_window_once_when_it_closes(spark, tmp_path):
@@ -162,7 +165,7 @@ def test_watermark_emits_each_window_once_when_it_closes(spark, tmp_path):
     assert [(r.window_start.strftime("%H:%M"), r["count"]) for r in emitted] == [("00:00", 1)]
 
 
-def test_console_stream_emits_each_message_once_across_restarts(spark, tmp_path):
+def test_console_stream_emits_each_message_once_across_restarts(spark, tmp_path, capfd):
     source, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     write_batch(source, 0, BATCH_0)
     _run(jobs.console_events(_stream(spark, source), ckpt, out, trigger="available_now"))
@@ -170,6 +173,9 @@ def test_console_stream_emits_each_message_once_across_restarts(spark, tmp_path)
     _run(jobs.console_events(_stream(spark, source), ckpt, out, trigger="available_now"))
     rows = read_batches(spark, out).collect()
     assert len(rows) == 11
+    printed = [json.loads(line) for line in capfd.readouterr().out.splitlines() if line.startswith("{")]
+    values = lambda r: str([r[field] for field in ("user_id", "product_id", "event_type", "timestamp")])
+    assert sorted(map(values, printed)) == sorted(map(values, rows))
     assert sum(1 for r in rows if r.user_id is None and r.event_type is None) == 1
     assert {r.timestamp for r in rows if r.user_id == 5} == {"bad"}
 
