@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.events import normalize_event_type
+from shoplytics.functions.churn import risk_level
+from shoplytics.functions.events import normalize_event_type, utc_day
 
 WINDOW_KEYS = ["window_start", "window_end"]
 
@@ -112,3 +113,37 @@ def trend_alerts(trends: DataFrame, look_back: int = 60, factor: int = 3) -> Dat
     full = earlier.where(F.size("before") == look_back)
     median = (F.get("before", F.lit((look_back - 1) // 2)) + F.get("before", F.lit(look_back // 2))) / 2
     return full.withColumn("baseline", median).withColumn("alert", alert).where(F.col("alert").isNotNull()).drop("before")
+
+
+def compact_funnel(funnel: DataFrame, keep_hours: int = 24) -> DataFrame:
+    """The funnel history without old snapshots that newer ones of the same window and raw type replace.
+
+    All rows of the last ``keep_hours`` before the newest batch stay. Of older
+    ones the latest stays (of several the one with most users), if its group
+    has no newer row.
+    """
+    newest = funnel.agg(F.max("batch_time")).first()[0]
+    recent = F.col("batch_time") >= F.lit(newest) - F.expr(f"INTERVAL {keep_hours} HOURS")
+    columns = [*WINDOW_KEYS, "event_type", "unique_users", "batch_time"]
+    last = (funnel.groupBy(*WINDOW_KEYS, "event_type").agg(F.max(F.struct("batch_time", "unique_users")).alias("last"))
+            .select(*WINDOW_KEYS, "event_type", "last.*"))
+    return funnel.where(recent).select(*columns).union(last.where(~recent).select(*columns))
+
+
+def churn_outcomes(predictions: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per day and risk level, how many windows with a prediction ended without a purchase.
+
+    ``predictions`` has one row per window, as has ``windows`` with ``num_purchases``.
+    """
+    matched = predictions.join(windows.select(*WINDOW_KEYS, "num_purchases"), WINDOW_KEYS)
+    return (matched.groupBy(utc_day(F.col("window_start")).alias("day"), risk_level(F.col("churn_probability")).alias("churn_risk_level"))
+            .agg(F.count("*").alias("windows"), F.count_if(F.col("num_purchases") == 0).alias("churned"),
+                 F.avg((F.col("num_purchases") == 0).cast("int")).alias("churn_rate"), F.avg("churn_probability").alias("mean_probability")))
+
+
+def audit_trends(logged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Windows and raw types whose stored count differs from the event log's, with ``missing`` events."""
+    both = (logged.select(*WINDOW_KEYS, "event_type", F.col("count").alias("logged"), F.lit(0).cast("long").alias("stored"))
+            .union(stored.select(*WINDOW_KEYS, "event_type", F.lit(0), "max_count")))
+    return (both.groupBy(*WINDOW_KEYS, "event_type").agg(F.max("logged").alias("logged"), F.max("stored").alias("stored"))
+            .withColumn("missing", F.col("logged") - F.col("stored")).where("missing <> 0"))

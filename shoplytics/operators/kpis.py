@@ -269,3 +269,28 @@ def rolling_top_products(sketches: DataFrame, days: int = 7, top: int = 10) -> D
     order = Window.partitionBy("day").orderBy(F.desc("count"), "item")
     return (best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
             .select("day", "position", F.col("item").alias("product_id"), F.col("count").alias("events")))
+
+
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Products that a user has put in the cart and not bought since, with when, and when the user was last seen."""
+    known = events.where("user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL")
+    stage = normalize_event_type(F.col("event_type"))
+    latest = lambda kind: F.max(F.when(stage == kind, F.col("event_time")))
+    products = known.groupBy("user_id", "product_id").agg(
+        latest("add_to_cart").alias("added_at"), latest("purchase").alias("bought_at"), F.max("event_time").alias("last"))
+    seen = products.withColumn("last_seen", F.max("last").over(Window.partitionBy("user_id")))
+    return (seen.where("added_at IS NOT NULL AND (bought_at IS NULL OR bought_at < added_at)")
+            .select("user_id", "product_id", "added_at", "last_seen"))
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Of the users first active on a day, how many are active again each number of days later."""
+    active = (events.where("user_id IS NOT NULL AND event_time IS NOT NULL")
+              .select("user_id", utc_day(F.col("event_time")).alias("day")).distinct())
+    cohorts = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    counts = (cohorts.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later"))
+              .agg(F.count("*").alias("active_users")))
+    # Everyone is active on the first day; there is one row per day and distance.
+    everyone = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return counts.select("cohort_day", "days_later", everyone.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / everyone).alias("retention"))

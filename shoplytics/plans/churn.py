@@ -9,7 +9,6 @@ sessions are unchanged.
 
 from __future__ import annotations
 
-import hashlib
 import time
 import os
 
@@ -27,7 +26,7 @@ from shoplytics.operators.features import window_features_summed as summed_featu
 from shoplytics.operators.requests import validate_requests
 from shoplytics.operators.sessions import user_sessions
 from shoplytics.schema import FEATURES
-from shoplytics.session import run_dir, work_dir
+from shoplytics.session import kept_path, run_dir
 from shoplytics.sources.sinks import read_versioned, write_table, write_version
 from shoplytics.sources.tables import (
     EVENT_MESSAGES,
@@ -70,11 +69,6 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return m.assign_split(sessions, F.col("session_id"))
 
 
-def kept_path(spark: SparkSession, kind: str, source: str) -> str:
-    """Where a model or table derived from the table at ``source`` is kept: the same place in every run."""
-    return os.path.join(work_dir(spark), kind, hashlib.sha1(source.encode()).hexdigest()[:16])
-
-
 def report_path(model_path: str) -> str:
     """Where the hold-out report of the model at ``model_path`` is written."""
     return f"{model_path.rstrip('/')}-report"

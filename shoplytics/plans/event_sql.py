@@ -229,3 +229,29 @@ FROM (SELECT date_trunc('minute', event_time) AS window_start, record_time
       FROM parsed_events WHERE event_time IS NOT NULL)
 GROUP BY window_start
 """
+
+ABANDONED_CARTS_SQL = PARSED_EVENTS + r"""
+, known AS (SELECT * FROM parsed_events WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL),
+carts AS (SELECT user_id, product_id, max(event_time) AS added_at FROM known WHERE stage = 'add_to_cart' GROUP BY ALL)
+SELECT user_id, product_id, added_at, (SELECT max(event_time) FROM known k WHERE k.user_id = c.user_id) AS last_seen
+FROM carts c WHERE NOT EXISTS (
+  SELECT 1 FROM known k WHERE k.user_id = c.user_id AND k.product_id = c.product_id AND k.stage = 'purchase' AND k.event_time >= c.added_at)
+"""
+
+USER_RETENTION_COHORTS_SQL = PARSED_EVENTS + r"""
+, active AS (SELECT DISTINCT user_id, event_time::DATE AS day FROM parsed_events WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS cohort_day FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_day, count(*) AS cohort_users FROM firsts GROUP BY cohort_day)
+SELECT cohort_day, (day - cohort_day)::INT AS days_later, cohort_users, count(*) AS active_users, count(*) / cohort_users AS retention
+FROM active JOIN firsts USING (user_id) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day, cohort_users
+"""
+
+# Joined to the counts that the stream jobs' history holds.
+TREND_HISTORY_AUDIT_SQL = PARSED_EVENTS + r"""
+, log AS (SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS s, event_type AS t, count(*) AS n FROM parsed_events WHERE event_time IS NOT NULL GROUP BY ALL),
+history AS (SELECT window_start, window_end, event_type, max("count") AS n FROM trend_snapshots GROUP BY ALL)
+SELECT coalesce(h.window_start, s) AS window_start, coalesce(h.window_end, s + INTERVAL 1 MINUTE) AS window_end, coalesce(event_type, t) AS event_type,
+       coalesce(log.n, 0) AS logged, coalesce(h.n, 0) AS stored, coalesce(log.n, 0) - coalesce(h.n, 0) AS missing
+FROM log FULL JOIN history h ON h.window_start = s AND h.window_end = s + INTERVAL 1 MINUTE AND h.event_type IS NOT DISTINCT FROM t
+WHERE coalesce(log.n, 0) <> coalesce(h.n, 0)
+"""

@@ -193,3 +193,13 @@ def write_decoded_events(spark: SparkSession, folder: str, target: str) -> DataF
     with_day = decoded.withColumn("day", utc_day(F.col("event_time")))
     with_day.write.mode("overwrite").partitionBy("day").parquet(target)
     return spark.read.parquet(target)
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products in users' carts that they haven't bought since."""
+    return kpis.abandoned_carts(_events(spark, folder))
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's new users come back each number of days later."""
+    return kpis.retention_cohorts(_events(spark, folder, fields=("user_id", "event_time")))

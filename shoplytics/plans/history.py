@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.churn import risk_level, round_probability
 from shoplytics.operators import features, history
+from shoplytics.operators.events import decode_events
+from shoplytics.operators.kpis import event_trends
 from shoplytics.operators.ranking import newest_rows
-from shoplytics.sources.tables import read_funnel_snapshots, read_stored_predictions, read_trend_snapshots
+from shoplytics.session import kept_path
+from shoplytics.sources.sinks import read_versioned, write_version
+from shoplytics.sources.tables import (
+    FUNNEL_SNAPSHOTS, read_event_messages, read_funnel_snapshots, read_stored_predictions, read_trend_snapshots, table_path)
 
 DASHBOARD_ROWS = 100
 
@@ -138,3 +143,24 @@ def prediction_drift(spark: SparkSession, folder: str) -> DataFrame:
 def event_trend_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with far more or fewer events than their type had in the hour before."""
     return history.trend_alerts(read_trend_snapshots(spark, folder))
+
+
+def funnel_history_compaction(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
+    """Write the funnel history without replaced old snapshots as the new version of its compacted table, and return it.
+
+    A reader of that table sees the version before until the new one is complete.
+    """
+    path = history_path or kept_path(spark, "funnel_history", table_path(folder, FUNNEL_SNAPSHOTS))
+    write_version(history.compact_funnel(read_funnel_snapshots(spark, folder)), path)
+    return read_versioned(spark, path)
+
+
+def churn_prediction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How often windows of each predicted risk level really ended without a purchase, per day."""
+    return history.churn_outcomes(latest_prediction_per_window(spark, folder), window_features_latest(spark, folder))
+
+
+def trend_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows and types whose stored event counts differ from the event log."""
+    events = decode_events(read_event_messages(spark, folder), fields=("event_type", "event_time"))
+    return history.audit_trends(event_trends(events), trend_history_collapse(spark, folder))

@@ -131,3 +131,21 @@ SELECT batch_time, count(*) AS windows,
 FROM (SELECT *, {_RISK} AS r FROM stored_predictions)
 GROUP BY batch_time
 """
+
+FUNNEL_HISTORY_COMPACTION_SQL = r"""
+WITH marked AS (
+  SELECT *, max(batch_time) OVER (PARTITION BY window_start, window_end, event_type) AS last,
+         batch_time >= (SELECT max(batch_time) FROM funnel_snapshots) - INTERVAL 24 HOURS AS recent,
+         row_number() OVER (PARTITION BY window_start, window_end, event_type ORDER BY batch_time DESC, unique_users DESC) AS place
+  FROM funnel_snapshots)
+SELECT window_start, window_end, event_type, unique_users, batch_time FROM marked WHERE recent OR place = 1
+"""
+
+CHURN_PREDICTION_OUTCOMES_SQL = f"""
+WITH predicted AS ({LATEST_PREDICTION_PER_WINDOW_SQL}), ended AS ({WINDOW_FEATURES_LATEST_SQL})
+SELECT window_start::DATE AS day,
+       CASE WHEN churn_probability >= 0.8 THEN 'High' WHEN churn_probability >= 0.5 THEN 'Medium' ELSE 'Low' END AS churn_risk_level,
+       count(*) AS windows, count(*) FILTER (WHERE ended.num_purchases = 0) AS churned,
+       count(*) FILTER (WHERE ended.num_purchases = 0) / count(*) AS churn_rate, avg(churn_probability) AS mean_probability
+FROM predicted JOIN ended USING (window_start, window_end) GROUP BY ALL
+"""

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from shoplytics.operators import kpis
 from shoplytics.plans.churn import REQUEST_RESULT_COLUMNS, saved_session_model, score_requests
 from shoplytics.session import run_dir
-from shoplytics.sources.merged import read_merged
-from shoplytics.sources.sinks import BATCH_COLUMN, latest_batch, read_batches, read_event_archive
+from shoplytics.sources.merged import read_event_archive, read_merged
+from shoplytics.sources.sinks import BATCH_COLUMN, latest_batch, read_batches
 from shoplytics.sources.streams import from_offsets, read_file_stream
 from shoplytics.sources.tables import EVENT_MESSAGES, SCORE_REQUESTS, table_path
 from shoplytics.streaming import jobs

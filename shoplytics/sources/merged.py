@@ -18,16 +18,23 @@ from shoplytics.sources.sinks import BATCH_COLUMN, path_exists
 HOUR = "event_hour"  # hours since 1970 of a row's window
 
 
-def revise_partitions(spark: SparkSession, path: str, by: list[str], batch_id: int, revised: Callable[[], DataFrame]) -> None:
-    """Put the rows that ``revised`` returns in place of all partitions (by the columns ``by``) in which they lie."""
+def _place_staged(spark: SparkSession, path: str, by: list[str], batch_id: int) -> bool:
+    """Put what a batch has staged in its place; False if it hasn't staged anything yet."""
     staging = f"{path.rstrip('/')}-staging"
     own = f"{staging}/{BATCH_COLUMN}={batch_id}"
     if not (path_exists(spark, own) and path_exists(spark, f"{staging}/_SUCCESS")):
+        return False
+    (spark.read.parquet(own).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+    return True
+
+
+def revise_partitions(spark: SparkSession, path: str, by: list[str], batch_id: int, revised: Callable[[], DataFrame]) -> None:
+    """Put the rows that ``revised`` returns in place of all partitions (by the columns ``by``) in which they lie."""
+    if not _place_staged(spark, path, by, batch_id):
         (revised().withColumn(BATCH_COLUMN, F.lit(batch_id)).repartition(*by)
-         .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(staging))
-    if path_exists(spark, own):  # a batch without rows has none
-        (spark.read.parquet(own).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*by).parquet(path))
+         .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{path.rstrip('/')}-staging"))
+        _place_staged(spark, path, by, batch_id)
 
 
 def merge_by_hour(changes: DataFrame, path: str, combined: dict[str, Column], batch_id: int) -> None:
@@ -60,3 +67,47 @@ def read_merged(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(f"{schema}, {HOUR} bigint").parquet(path).drop(HOUR)
+
+
+EVENT_KEYS = ["event_day", "user_id", "product_id", "event_type", "event_time"]
+ARCHIVE_PARTITIONS = ["event_day", "bucket"]
+ARCHIVE_SCHEMA = "user_id int, product_id int, event_type string, event_time timestamp, event_day date, bucket int"
+BUCKETS = 16  # parts of a day, by the events' hash
+MAX_FILES = 16  # a bucket with so many files is rewritten as one
+
+
+def read_event_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The events stored by :func:`archive_batch`; none if no batch has written any yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+
+
+def archive_batch(events: DataFrame, path: str, batch_id: int, buckets: int = BUCKETS, max_files: int = MAX_FILES) -> None:
+    """Add those of ``events`` that the archive, partitioned by day and bucket, doesn't hold yet.
+
+    Events are compared only with the buckets in which they would lie. Each
+    batch adds a file to these; a bucket that has ``max_files`` is instead
+    written anew together with the batch's events. ``buckets`` can't change
+    once the archive exists. A batch that is replayed adds nothing twice.
+    """
+    spark = events.sparkSession
+    _place_staged(spark, path, ARCHIVE_PARTITIONS, batch_id)
+    bucket = F.pmod(F.xxhash64(*EVENT_KEYS), F.lit(buckets)).cast("int")
+    place = F.concat_ws("/", *ARCHIVE_PARTITIONS)
+    fresh = events.select(*EVENT_KEYS).distinct().withColumn("bucket", bucket).persist()
+    try:
+        places = [row[0] for row in fresh.select(place).distinct().collect()]
+        stored = read_event_archive(spark, path).where(place.isin(places))
+        new = fresh.join(stored, [*EVENT_KEYS, "bucket"], "left_anti")
+        full = []
+        if path_exists(spark, path):
+            files = stored.select(place.alias("place"), "_metadata.file_name").distinct().groupBy("place").count()
+            full = [row["place"] for row in files.where(F.col("count") >= max_files).collect()]
+        (new.where(~place.isin(full)).repartition(*ARCHIVE_PARTITIONS)
+         .write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
+        if full:  # last, as it takes away files that the comparison above reads
+            revise_partitions(spark, path, ARCHIVE_PARTITIONS, batch_id,
+                              lambda: stored.where(place.isin(full)).unionByName(new.where(place.isin(full))))
+    finally:
+        fresh.unpersist()

@@ -77,38 +77,6 @@ def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None)
     return lambda df, batch_id: append_jdbc(df, url, table, properties, batch_id)
 
 
-ARCHIVE_SCHEMA = ("user_id int, product_id int, event_type string, event_time timestamp, "
-                  f"event_day date, {BATCH_COLUMN} bigint")
-ARCHIVE_KEYS = ["event_day", "user_id", "product_id", "event_type", "event_time"]
-
-
-def read_event_archive(spark, path: str) -> DataFrame:
-    """The events stored by :func:`archive_batch`, with the batch that brought each."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-
-
-def archive_batch(events: DataFrame, path: str, batch_id: int) -> None:
-    """Add those of ``events`` that the day-partitioned archive doesn't hold yet.
-
-    Only the days that occur in the batch are compared. A replayed batch looks
-    at earlier batches alone and replaces what it wrote itself.
-    """
-    spark = events.sparkSession
-    fresh = events.select(*ARCHIVE_KEYS).distinct().persist()
-    try:
-        days = [row[0] for row in fresh.select("event_day").distinct().collect()]
-        if batch_id:
-            stored = read_event_archive(spark, path).where(
-                F.col("event_day").isin(days) & (F.col(BATCH_COLUMN) < batch_id))
-            new = fresh.join(stored, ARCHIVE_KEYS, "left_anti")
-        else:
-            new = fresh
-        (new.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("event_day", BATCH_COLUMN).parquet(path))
-    finally:
-        fresh.unpersist()
-
-
 def print_batch(df: DataFrame) -> None:
     """Print every row whole, as a line of JSON; one partition at a time is held, however large the batch."""
     for row in df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():

@@ -29,8 +29,8 @@ from shoplytics.operators import kpis
 from shoplytics.operators.events import EVENT_FIELDS, decode_events, decode_raw_events, invalid_messages
 from shoplytics.operators.model import predict
 from shoplytics.schema import WINDOW_WIDTH
-from shoplytics.sources.merged import merge_by_hour
-from shoplytics.sources.sinks import BatchWriter, append_batch, archive_batch, print_batch
+from shoplytics.sources.merged import archive_batch, merge_by_hour
+from shoplytics.sources.sinks import BatchWriter, append_batch, print_batch
 
 TRIGGERS = {"available_now": {"availableNow": True}, "once": {"once": True}}
 # Decoded fields the jobs read: the JSON reader converts only these.

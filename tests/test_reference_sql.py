@@ -56,6 +56,11 @@ CASES = {
     "validate_score_requests": (churn.validate_score_requests, churn_sql.VALIDATE_SCORE_REQUESTS_SQL),
     "product_conversion_rates": (events.product_conversion_rates, event_sql.PRODUCT_CONVERSION_RATES_SQL),
     "late_arrivals_per_window": (events.late_arrivals_per_window, event_sql.LATE_ARRIVALS_PER_WINDOW_SQL),
+    "abandoned_carts": (events.abandoned_carts, event_sql.ABANDONED_CARTS_SQL),
+    "user_retention_cohorts": (events.user_retention_cohorts, event_sql.USER_RETENTION_COHORTS_SQL),
+    "trend_history_audit": (history.trend_history_audit, event_sql.TREND_HISTORY_AUDIT_SQL),
+    "funnel_history_compaction": (history.funnel_history_compaction, history_sql.FUNNEL_HISTORY_COMPACTION_SQL),
+    "churn_prediction_outcomes": (history.churn_prediction_outcomes, history_sql.CHURN_PREDICTION_OUTCOMES_SQL),
 }
 
 STREAM_CASES = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplytics.__main__ import main
 from shoplytics.operators import daily_learning, sessions
 from shoplytics.plans.churn import daily_model_scores, online_churn_training
-from shoplytics.sources.sinks import read_event_archive
+from shoplytics.sources.merged import read_event_archive
 from shoplytics.sources.streams import read_file_stream
 from shoplytics.streaming import jobs
 
