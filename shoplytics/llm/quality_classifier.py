@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from shoplytics.llm.common import stored
 
 MAX_SAMPLE = 20_000  # documents of each kind that the model is fitted on
+DECAY = 0.01  # keeps a model of few documents from leaning on chance
+LAST_STEPS = 12  # of the descent, each over all unlabelled documents
 ACCEPTED = 0.3  # from this score on, a document counts as good
 BYTE_GROUPS = {
     "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "stops": b".,;:?", "shouts": b"!",
@@ -46,8 +48,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
 
     ``labels(doc_id, quality)`` names trusted good documents as 1; other labels
     teach nothing. Only documents where ``learn_from``, a condition on doc_id,
-    holds are learned from: at most ``max_sample`` good and ``max_sample``
-    unlabelled ones, and the scores of all unlabelled ones for the class prior. Every text is scored whole; null and empty texts score
+    holds are learned from: at most ``max_sample`` good ones, and all unlabelled
+    ones, of which as many serve to find a first model. Every text is scored whole; null and empty texts score
     alike, and other columns are ignored. Where there is nothing to learn
     from, every score is 0.5.
     """
@@ -66,7 +68,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
         scores = all_unlabelled.select(_logit(weights, bias).alias("logit"))
         return np.array(scores.agg(*(F.avg((F.col("logit") >= float(c)).cast("int")) for c in cutoffs)).first(), np.float64)
 
-    return described.select("doc_id", (1 / (1 + F.exp(-_logit(*fit(good, unlabelled, shares))))).alias("score"))
+    def slope(weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
+        score = 1 / (1 + F.exp(-_logit(weights, bias)))
+        steep = all_unlabelled.select("features", score.alias("score")).withColumn("steep", F.col("score") * (1 - F.col("score")))
+        sums = steep.agg(F.avg("score"), *(F.avg(F.col("steep") * F.col("features")[i]) for i in range(len(weights))), F.avg("steep")).first()
+        return sums[0], np.array(sums[1:], np.float64)
+
+    return described.select("doc_id", (1 / (1 + F.exp(-_logit(*fit(good, unlabelled, shares, slope))))).alias("score"))
 
 
 def _logit(weights: np.ndarray, bias: float) -> Column:
@@ -80,15 +88,18 @@ def _sample(described: DataFrame, size: int) -> np.ndarray:
     return np.array([row[0] for row in rows], np.float64)
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray,
-        shares: Callable[[np.ndarray, float, np.ndarray], np.ndarray]) -> tuple[np.ndarray, float]:
+def fit(good: np.ndarray, unlabelled: np.ndarray, shares: Callable[[np.ndarray, float, np.ndarray], np.ndarray],
+        slope: Callable[[np.ndarray, float], tuple[float, np.ndarray]]) -> tuple[np.ndarray, float]:
     """Weights and bias of the model with the least non-negative unbiased risk, under the sigmoid loss.
 
     The risk of taking bad documents for good ones is estimated as the
     unlabelled texts' loss less the part that good ones among them explain.
     Where that estimate falls below zero, which no true risk can, the step
     goes the other way to undo the overfitting. ``shares(weights, bias, cutoffs)``
-    tells which share of all unlabelled texts scores at least each cutoff.
+    tells which share of all unlabelled texts scores at least each cutoff, and
+    ``slope(weights, bias)`` their mean score and how it rises with each weight
+    and the bias. The descent begins on the given ``unlabelled`` texts, a sample, and
+    ends on all of them.
     """
     both = np.concatenate([good, unlabelled])
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-6
@@ -102,16 +113,24 @@ def fit(good: np.ndarray, unlabelled: np.ndarray,
     def unscaled(weights: np.ndarray) -> tuple[np.ndarray, float]:
         return weights[:-1] / scale, float(weights[-1] - (weights[:-1] / scale) @ mean)
 
-    start = _descend(apart, np.zeros(good.shape[1]))
-    prior = class_prior(good @ start, lambda cutoffs: shares(*unscaled(start), cutoffs))
+    def of_sample(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = _sigmoid(unlabelled @ weights)
+        return scores.mean(), scores * (1 - scores) @ unlabelled / len(unlabelled)
 
-    def risk(weights: np.ndarray) -> np.ndarray:
-        of_good, of_unlabelled = _sigmoid(good @ weights), _sigmoid(unlabelled @ weights)
+    def of_all(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        score, rise = slope(*unscaled(weights))
+        return score, np.append((rise[:-1] - rise[-1] * mean) / scale, rise[-1])
+
+    def risk(weights: np.ndarray, of_unlabelled: Callable[[np.ndarray], tuple[float, np.ndarray]], decay: float) -> np.ndarray:
+        of_good, (score, rise) = _sigmoid(good @ weights), of_unlabelled(weights)
         good_slope = of_good * (1 - of_good) @ good / len(good)
-        bad_slope = of_unlabelled * (1 - of_unlabelled) @ unlabelled / len(unlabelled) - prior * good_slope
-        return bad_slope - prior * good_slope if of_unlabelled.mean() >= prior * of_good.mean() else -bad_slope
+        bad_slope = rise - prior * good_slope
+        return (bad_slope - prior * good_slope if score >= prior * of_good.mean() else -bad_slope) + decay * weights
 
-    return unscaled(_descend(risk, start))
+    start = _descend(lambda weights: apart(weights) + DECAY * weights, np.zeros(good.shape[1]))
+    prior = class_prior(good @ start, lambda cutoffs: shares(*unscaled(start), cutoffs))
+    first = _descend(lambda weights: risk(weights, of_sample, DECAY), start)
+    return unscaled(_descend(lambda weights: risk(weights, of_all, DECAY), first, LAST_STEPS, rate=0.01))
 
 
 def class_prior(good: np.ndarray, unlabelled_above: Callable[[np.ndarray], np.ndarray]) -> float:
@@ -126,11 +145,11 @@ def class_prior(good: np.ndarray, unlabelled_above: Callable[[np.ndarray], np.nd
 
 
 def _descend(slope: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, steps: int = 1000,
-             rate: float = 0.03, decay: float = 0.01) -> np.ndarray:
-    """Adam's gradient descent; the decay keeps a model of few documents from leaning on chance."""
+             rate: float = 0.03) -> np.ndarray:
+    """Adam's gradient descent."""
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        now = slope(weights) + decay * weights
+        now = slope(weights)
         first, second = 0.9 * first + 0.1 * now, 0.999 * second + 0.001 * now**2
         weights = weights - rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return weights
