@@ -19,12 +19,14 @@ from shoplytics.llm.common import stored
 TITLES = {
     ("f", "latin"): ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora"),
     ("m", "latin"): ("Mr", "Herr", "Monsieur", "Sr", "Señor"),
+    ("n", "latin"): ("Dr", "Prof", "Doctor", "Professor", "Dra", "Profesor"),
     ("f", "cyrillic"): ("г-жа", "госпожа"),
     ("m", "cyrillic"): ("г-н", "господин"),
 }
 GIVEN_NAMES = {
     ("f", "latin"): ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Sara"),
     ("m", "latin"): ("Adam", "Daniel", "David", "Felix", "Lucas", "Martin", "Oscar", "Simon"),
+    ("n", "latin"): ("Alex", "Chris", "Dana", "Jamie", "Kim", "Robin", "Sam", "Toni"),  # either gender
     ("f", "cyrillic"): ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"),
     ("m", "cyrillic"): ("Антон", "Борис", "Иван", "Лев", "Максим", "Олег", "Павел", "Роман"),
 }
@@ -36,8 +38,9 @@ SURNAME_ENDS = {"latin": "rn", "cyrillic": "нов"}
 
 TITLE = "(?:%s)" % "|".join(t for titles in TITLES.values() for t in titles)
 START, END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
-# A part of a name: Smith, McDonald, O'Brien, Smith-Jones; no title and no suffix.
-WORD = rf"(?!(?:{TITLE}|Jr|II|III|IV){END})\p{{Lu}}(?:[\p{{L}}\p{{M}}]|['’-]\p{{Lu}})++"
+OFFICE = "Ambassador|Chairman|Chancellor|Director|Justice|Mayor|Minister|President|Secretary|Speaker"  # Mr President
+# A part of a name: Smith, McDonald, O'Brien, Smith-Jones; no title, office or suffix.
+WORD = rf"(?!(?:{TITLE}|{OFFICE}|Jr|II|III|IV){END})\p{{Lu}}(?:[\p{{L}}\p{{M}}]|['’-]\p{{Lu}})++"
 INITIALS = r"(?:\p{Lu}(?![\p{L}\p{M}'’])\.?[ -]?)*+"
 PARTICLE = r"(?:(?:(?:van|von|de|ten|ter)(?: der| den| de| la| las| los)?|del|della|da|di|du|dos|bin|ibn) )?(?:(?:d|l|al|el)['’-])?"
 TITLED = rf"{START}{TITLE}\.?(?: {PARTICLE}{INITIALS}{WORD})+"
@@ -45,10 +48,12 @@ SECRET_NAME = r"(?i:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?"
 PATTERN = (
     r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"  # e-mail address
     r"|(?<![\p{L}\p{N}_])(?:"
-    r"\d{1,3}(?:\.\d{1,3}){3}"  # IP address
+    r"(?<!(?i:version|release|build) )\d{1,3}(?:\.\d{1,3}){3}"  # IP address
+    r"|(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6}"  # IP address, version 6
+    r"|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"  # bank account, IBAN
     r"|\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5}"  # payment card
     r"|\d{3}-\d{2}-\d{4}"  # social security number
-    r"|AKIA[0-9A-Z]{16}|[0-9a-f]{32,}"  # access key, token
+    r"|AKIA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{20,}|[0-9a-f]{32,}|[0-9A-F]{32,}"  # access keys, token
     rf"|{SECRET_NAME}(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{{6,}}"
     r")(?![\p{L}\p{N}_])"
     r"|(?<![\p{L}\p{N}_])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"  # phone number
@@ -113,7 +118,7 @@ def _names(text: Column) -> Column:
     def parts(mention: Column) -> Column:
         titled = lambda wanted: mention.rlike(r"^(?:%s)\.? " % "|".join(
             t for group, titles in TITLES.items() if wanted in group for t in titles))
-        feminine, script = titled("f"), F.when(titled("cyrillic"), "cyrillic").otherwise("latin")
+        feminine, either, script = titled("f"), titled("n"), F.when(titled("cyrillic"), "cyrillic").otherwise("latin")
         words = F.regexp_extract_all(F.regexp_replace(mention, r"^\S+ ", ""), F.lit(START + WORD), 0)
 
         def part(word: Column, i: Column) -> Column:
@@ -121,7 +126,7 @@ def _names(text: Column) -> Column:
             ending = F.when(~given & feminine & (script == "cyrillic"), "а").otherwise("")
             return F.struct(
                 given.alias("given"), word.alias("word"),
-                F.concat_ws(" ", F.when(~given, "surname").when(feminine, "f").otherwise("m"), script).alias("kind"),
+                F.concat_ws(" ", F.when(~given, "surname").when(feminine, "f").when(either, "n").otherwise("m"), script).alias("kind"),
                 F.when(ending == "а", F.regexp_replace(plain, "(?<=[оеё]в|[иы]н)а$", "")).otherwise(plain).alias("identity"),
                 ending.alias("ending"))
 
@@ -156,8 +161,8 @@ def _name(found: Column, names: Column) -> Column:
 def _entity(found: Column, names: Column | None = None) -> Column:
     """(kind, identity): two spellings with the same identity mean the same entity."""
     kind = F.when(found.contains("@"), "mail").when(found.rlike(f"^{SECRET_NAME}"), "secret")
-    kind = kind.when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip").when(found.startswith("AKIA"), "key")
-    kind = kind.when(found.rlike("^[0-9a-f]{32,}$"), "token").when(found.rlike("[0-9]"), "number")
+    kind = kind.when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip").when(found.rlike("^(?:AKIA|gh[oprsu]_)"), "key")
+    kind = kind.when(found.rlike("^[0-9A-Fa-f]*:[0-9A-Fa-f:]+$"), "ip6").when(found.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), "token").when(found.rlike("[0-9]"), "number")
     kind = kind.when(found.rlike(r"^\p{IsCyrillic}\.?$"), "m cyrillic").when(found.rlike(r"^\p{Lu}\.?$"), "m latin").otherwise("name")
     identity = (F.when(kind == "mail", F.lower(found)).when(kind == "number", F.regexp_replace(found, r"\D", ""))
                 .when(kind == "secret", F.regexp_replace(found, f"^{SECRET_NAME}", ""))
@@ -195,6 +200,7 @@ def _from_digest(kind: Column, identity: Column, draw: Column, key: str, digest:
     drawn = (F.when(kind == "mail", F.concat(same_shape(F.substring_index(identity, "@", 1), 0), more, F.lit("@mail-"),
                                              F.left(domain, F.lit(8)), F.lit(".example")))
              .when(kind == "ip", F.concat_ws(".", number(1, 223) + 1, octet(7), octet(13), octet(19)))
+             .when(kind == "ip6", F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substr(digest, F.lit(i), F.lit(4))) for i in range(1, 25, 4)), more))
              .when(identity.rlike("^[0-9a-f]{16,}$") & kind.isin("token", "secret"),
                    F.concat(F.left(long_digest, F.char_length(identity)), more))
              .when(kind == "key", same_shape(identity, 4))
@@ -204,7 +210,7 @@ def _from_digest(kind: Column, identity: Column, draw: Column, key: str, digest:
         middle = F.transform(F.sequence(F.lit(0), draw + 3), lambda i: F.get(
             syllables, F.conv(F.substr(digest, i + 7, F.lit(1)), 16, 10).cast("int")))
         drawn = drawn.when(kind == f"surname {script}", F.concat(F.initcap(F.array_join(middle, "")), F.lit(end)))
-        for gender in "fm":
+        for gender in (gender for gender, known in GIVEN_NAMES if known == script):
             names = GIVEN_NAMES[gender, script]
             given = F.get(F.array(*map(F.lit, names)), number(1, len(names)).cast("int"))
             longer = F.slice(middle, 1, F.when(draw > 0, draw + 1).otherwise(0))
