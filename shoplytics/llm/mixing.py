@@ -83,7 +83,8 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     plan = plan.withColumnRenamed("source", "plan_source")
     order = seeded_order(seed)
     once_more = (order <= F.col("last")) | order.eqNullSafe(F.col("filler"))
-    copies = F.col("whole") + once_more.cast("int")
+    short = F.col("target") > F.col("whole") * F.col("source_size")  # whole copies alone don't reach the target
+    copies = F.col("whole") + (once_more & short).cast("int")
     return (docs.join(plan, docs.source.eqNullSafe(plan.plan_source)).withColumn("copies", copies)
             .drop("plan_source", "whole", "last", "filler"))
 

@@ -68,7 +68,8 @@ def pack(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
     ``open_at[g]`` counts the open sequences with a gap of g tokens. A piece
     goes where the sum of these counts' squares becomes smallest, which keeps
-    gaps of all sizes at hand. Pieces come in a fixed shuffled order, small
+    gaps of all sizes at hand. A new sequence is opened only where the sum gains
+    by more than one such step, as fewer sequences are better. Pieces come in a fixed shuffled order, small
     ones last, longest first, to fill what is left.
     """
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 CELLS = 8192
 VIRTUAL_NODES = 64  # for each shard
-PIECE = "array<struct<cell:int,first:bigint,after:bigint,shard:int,slot:bigint>>"
+PIECE = "array<struct<cell:int,_first:bigint,_after:bigint,shard:int,slot:bigint>>"
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
@@ -36,9 +36,9 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     rest = [name for name in rows.columns if name not in (key, "cell")]
     order = Window.partitionBy("cell").orderBy(F.xxhash64(F.col(key), F.lit(1)), key, *rest)
     placed = rows.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(pieces), "cell").where(
-        "place >= first and place < after")
-    return placed.withColumn("slot", F.col("slot") + F.col("place") - F.col("first")).drop(
-        "cell", "place", "first", "after")
+        "place >= _first and place < _after")
+    return placed.withColumn("slot", F.col("slot") + F.col("place") - F.col("_first")).drop(
+        "cell", "place", "_first", "_after")
 
 
 def plan_shards(counts: dict[int, int], shards: int) -> list[tuple[int, int, int, int, int]]:
@@ -80,6 +80,6 @@ def virtual_nodes(shards: int) -> list[tuple[int, int]]:
 
 
 def _as_table(spark: SparkSession, pieces: list[tuple]) -> DataFrame:
-    names = ("cell", "first", "after", "shard", "slot")
+    names = ("cell", "_first", "_after", "shard", "slot")
     text = json.dumps([dict(zip(names, piece)) for piece in pieces])
     return spark.range(1).select(F.inline(F.from_json(F.lit(text), PIECE)))

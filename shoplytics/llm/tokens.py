@@ -33,6 +33,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
+        self.whole = Tokenizer.from_file(path)  # for the few texts that spell out a special token
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         model = json.loads(self.tokenizer.to_str())["model"]
@@ -47,13 +49,17 @@ class WordTokenizer:
 
     def encode(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """Every text's ids as little-endian 32-bit numbers; none for null."""
-        texts, out = [text or b"" for text in texts], []
+        given = [text or b"" for text in texts]
+        spelled = {i for i, text in enumerate(given) if any(token in text for token in self.special)}
+        texts, out = [b"" if i in spelled else text for i, text in enumerate(given)], []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             split = [text.lower().split() for text in texts[start:start + TEXTS_AT_ONCE]]  # ASCII letters and white space
             if len(self.known) > MAX_WORDS:
                 self.known.clear()
             self._learn(set().union(*split).difference(self.known))
             out += [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for i in spelled:
+            out[i] = np.array(self.whole.encode(given[i].decode(), add_special_tokens=False).ids, "<u4").tobytes()
         return out
 
     def _learn(self, words: set[bytes]) -> None:

@@ -188,6 +188,26 @@ def test_every_row_gets_a_slot(spark, odd):
     sizes = Counter(shard for shard, _ in slots)
     assert slots == [(s, i) for s in range(4) for i in range(sizes[s])] and sorted(sizes.values()) == [2, 3, 3, 3]
     assert sharding.assign_shards(odd.limit(0), 4).count() == 0
+    clashing = odd.withColumnsRenamed({"source": "first", "lang": "after"})
+    assert sharding.assign_shards(clashing, 4).columns == [*clashing.columns, "shard", "slot"]
+
+
+def test_empty_texts_are_taken_no_oftener_than_the_cap(spark):
+    texts = [None if i % 9 == 0 else "" if i % 9 == 1 else prose(3) for i in range(200)] + [prose(20_000)]
+    docs = documents(spark, texts, sources=["small"] * 200 + ["large"])
+    taken = mixing.mix_sources(docs).where("source = 'small'").groupBy("doc_id").count()
+    assert {r["count"] for r in taken.collect()} == {3} and taken.count() == 200
+
+
+def test_texts_that_spell_out_special_tokens_are_encoded_as_the_file_says():
+    from tokenizers import Tokenizer
+
+    from shoplytics.llm.tokens import WordTokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["a <|endoftext|> b", "x<|startoftext|>Y", "<|ENDOFTEXT|>", "<|endoftext|", "plain words", None, "<|endoftext|><|endoftext|>"]
+    expected = [Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in WordTokenizer(path).encode(text and text.encode() for text in texts)] == expected
 
 
 def test_packing_places_every_token_once(spark, odd):
@@ -306,3 +326,20 @@ def test_class_prior_counts_all_unlabelled_documents(spark, monkeypatch):
     labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
     assert quality_classifier.score_quality(docs, labels, max_sample=10).count() == 81
     assert np.allclose(seen, np.round(seen)) and any(0 < count < 61 for count in seen)
+
+
+def test_further_kinds_of_personal_data_are_found_and_versions_stay(spark):
+    # Invented names, keys and numbers.
+    secrets = ["Roe", "Poe", "AB12CD34" * 4, "ghp_" + "aB3" * 12, "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1ff:fe23:4567:890a",
+               "DE89 3704 0044 0532 0130 00", "10.20.30.40"]
+    texts = ["Dr. Jane Roe and Roe", "Prof. Alan Poe", *(f"see {secret} there" for secret in secrets[2:])]
+    kept = ["version 1.2.3.4 is out", "Mr President spoke. The President left.", "at 12:30:45 or 1:2", "std::vector", "AB12 is short"]
+    rows = surrogates.replace_entities(documents(spark, texts + kept), "k").orderBy("doc_id").collect()
+    changed = [r["text"] for r in rows[:len(texts)]]
+    assert not [secret for secret in secrets if any(secret in text for text in changed)] and "Jane" not in changed[0] and "Alan" not in changed[1]
+    first = re.fullmatch(r"Dr\. (\w+) (\w+) and (\w+)", changed[0])
+    assert first and first[2] == first[3] and first[1] in surrogates.GIVEN_NAMES["n", "latin"]
+    assert re.fullmatch("see [0-9A-Z]{32,} there", changed[2]) and re.fullmatch("see ghp_[0-9A-Za-z]{36,} there", changed[3])
+    assert all(re.fullmatch("see 2001:db8(:[0-9a-f]{4}){6} there", text) for text in changed[4:6])
+    assert re.fullmatch(r"see DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d there", changed[6])
+    assert [r["text"] for r in rows[len(texts):]] == kept
