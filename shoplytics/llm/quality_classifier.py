@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplytics.llm.common import stored
 
 MAX_SAMPLE = 20_000  # documents of each kind that the model is fitted on
-DECAY = 0.01  # keeps a model of few documents from leaning on chance
+DECAY = 0.03  # keeps a model of few documents from leaning on chance; chosen by cross-validation on documents learned from
 LAST_STEPS = 12  # of the descent, each over all unlabelled documents
 ACCEPTED = 0.3  # from this score on, a document counts as good
 BYTE_GROUPS = {
