@@ -9,7 +9,7 @@ too rare to begin a phrase are left out beforehand.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.common import stored
 
-CELL_BITS, BLOCK_BITS = 27, 14  # counters of first two words, and how many of them one row holds
-GROUP_SIZE = 2_000_000  # suffixes that one group may hold
-SLICE = 1 << 21  # bytes of text taken apart at a time
-WORDS_KEPT = 500_000  # different words or suffixes that a task gathers before passing them on
+CELL_BITS, BLOCK_BITS = 25, 12  # counters of first two words, and how many of them one row holds
+GROUP_SIZE = 300_000  # suffixes that one group may hold
+SLICE = 1 << 20  # bytes of text taken apart at a time
+ROWS = 256  # texts copied out of an Arrow batch at a time
+WORDS_KEPT = 100_000  # different words or suffixes that a task gathers before passing them on
 BORDER = b"."
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BORDER * 9)
 
@@ -53,35 +54,32 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, top:
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """Words of texts in one language at a time, with ``BORDER`` between those that aren't neighbours."""
+    texts: dict[str, list[bytes]] = {}
     for batch in batches:
-        texts: dict[str, list[bytes]] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            if text:
-                texts.setdefault(lang, []).append(text)
-                if sum(map(len, texts[lang])) > SLICE:
-                    yield lang, _words(texts.pop(lang))
-        for lang, rest in texts.items():
-            yield lang, _words(rest)
+        for rows in (batch.slice(start, ROWS) for start in range(0, len(batch), ROWS)):
+            for lang, text in zip(rows["lang"].to_pylist(), rows["text"].to_pylist()):
+                if text:
+                    texts.setdefault(lang, []).append(text)
+            for lang in [lang for lang, held in texts.items() if sum(map(len, held)) > SLICE]:
+                yield lang, _words(texts.pop(lang))
+    for lang, rest in texts.items():
+        yield lang, _words(rest)
 
 
 def _words(texts: list[bytes]) -> list[bytes]:
     return BORDER.join(texts).translate(PLAIN).replace(BORDER, b" " + BORDER + b" ").split()
 
 
-class _Numbers(dict):
-    """A number for each word, the same in every task; 0 for a border."""
+def _numbered(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """For each word its place in the list of different words, and that list."""
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > WORDS_KEPT:
-            self.clear()
-        self[word] = number = 0 if word == BORDER else xxhash.xxh64_intdigest(word) | 1
-        return number
 
-
-def _starts(lang: str, words: list[bytes], numbers: _Numbers) -> tuple[np.ndarray, np.ndarray]:
+def _starts(lang: str, codes: np.ndarray, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each word and its successor, and whether both are words."""
-    number = np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words))
-    here, after = number[:-1], number[1:]
+    hashes = np.fromiter((word != BORDER and xxhash.xxh64_intdigest(word) | 1 for word in distinct), np.uint64, len(distinct))[codes]
+    here, after = hashes[:-1], hashes[1:]
     mixed = (here * np.uint64(0x9E3779B97F4A7C15) + after) * np.uint64(0xD6E8FEB86659FD93) ^ np.uint64(xxhash.xxh64_intdigest(lang))
     return (mixed >> np.uint64(64 - CELL_BITS)).astype(np.int64), (here != 0) & (after != 0)
 
@@ -92,28 +90,28 @@ def _count_words_and_starts(texts: DataFrame) -> DataFrame:
     A cell's counter stops at 255.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, seen, cells = _Numbers(), Counter(), np.zeros(1 << CELL_BITS, np.uint8)
+        seen, cells = defaultdict(Counter), np.zeros(1 << CELL_BITS, np.uint8)
         totals = np.zeros(1 << CELL_BITS - BLOCK_BITS, np.int64)
         for lang, words in _sliced(batches):
-            start, both = _starts(lang, words, numbers)
+            codes, distinct = _numbered(words)
+            start, both = _starts(lang, codes, distinct)
             found, times = np.unique(start[both], return_counts=True)
             cells[found] = np.minimum(cells[found] + times, 255)
             totals += np.bincount(found >> BLOCK_BITS, times, len(totals)).astype(np.int64)
-            seen.update(zip([lang] * len(words), words))
-            if len(seen) > WORDS_KEPT:
-                yield rows(seen)
-                seen.clear()
-        yield rows(seen)
-        for block in np.flatnonzero(totals):
-            part = cells[block << BLOCK_BITS:block + 1 << BLOCK_BITS].tobytes()
-            yield pa.record_batch([pa.array([None], pa.string()), pa.array([None], pa.string()), [totals[block]], pa.array([block], pa.int32()), [part]],
-                                  ["lang", "word", "n", "block", "cells"])
-
-    def rows(seen: Counter) -> pa.RecordBatch:
-        kept = [(lang, word.decode(), n) for (lang, word), n in seen.items() if word != BORDER]
-        langs, words, ns = zip(*kept) if kept else ((), (), ())
-        return pa.record_batch([pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(ns, pa.int64()),
-                                pa.nulls(len(kept), pa.int32()), pa.nulls(len(kept), pa.binary())], ["lang", "word", "n", "block", "cells"])
+            seen[lang].update(dict(zip(distinct, np.bincount(codes).tolist())))
+            if len(seen[lang]) > WORDS_KEPT:
+                yield rows(lang, seen.pop(lang))
+        yield from (rows(lang, words) for lang, words in seen.items())
+        used = np.flatnonzero(totals)
+        for some in np.array_split(used, len(used) // 1000 + 1):
+            parts = [cells[block << BLOCK_BITS:block + 1 << BLOCK_BITS].tobytes() for block in some]
+            yield pa.record_batch([pa.nulls(len(some), pa.string()), pa.nulls(len(some), pa.string()), pa.array(totals[some]),
+                                   pa.array(some.astype(np.int32)), pa.array(parts, pa.binary())], ["lang", "word", "n", "block", "cells"])
+
+    def rows(lang: str, words: Counter) -> pa.RecordBatch:
+        words.pop(BORDER, None)
+        return pa.record_batch([pa.repeat(lang, len(words)), pa.array(words, pa.binary()).cast("string"), pa.array(words.values(), pa.int64()),
+                                pa.nulls(len(words), pa.int32()), pa.nulls(len(words), pa.binary())], ["lang", "word", "n", "block", "cells"])
 
     # A task for each core, not for each file, keeps the counters' number small.
     return texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(
@@ -138,10 +136,10 @@ def _suffixes(texts: DataFrame, starts: DataFrame, min_count: int, max_words: in
     shared = texts.sparkSession.sparkContext.broadcast((frequent.reshape(-1), groups, shares))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, groups, shares = shared.value
-        numbers, seen = _Numbers(), Counter()
+        frequent = shared.value[0]
+        seen, home = defaultdict(Counter), defaultdict(dict)
         for lang, words in _sliced(batches):
-            start, both = _starts(lang, words, numbers)
+            start, both = _starts(lang, *_numbered(words))
             both &= frequent[start >> 3] >> (7 - (start & 7)).astype(np.uint8) & 1 == 1
             more = np.concatenate([both, np.zeros(max_words, bool)])
             length, on = np.ones(len(both), np.int64), np.ones(len(both), bool)
@@ -149,18 +147,20 @@ def _suffixes(texts: DataFrame, starts: DataFrame, min_count: int, max_words: in
                 on &= more[i:i + len(both)]
                 length += on
             at = np.flatnonzero(length > 1)
-            seen.update((block, lang, b" ".join(words[i:i + size])) for block, i, size in zip(
-                (start[at] >> BLOCK_BITS).tolist(), at.tolist(), length[at].tolist()))
-            if len(seen) > WORDS_KEPT:
-                yield rows(seen, groups, shares)
-                seen.clear()
-        yield rows(seen, groups, shares)
-
-    def rows(seen: Counter, groups: np.ndarray, shares: np.ndarray) -> pa.RecordBatch:
-        block, lang, suffix = zip(*seen) if seen else ((), (), ())
-        group = [int(groups[b] + xxhash.xxh32_intdigest(s) % shares[b]) for b, s in zip(block, suffix)]
-        return pa.record_batch([pa.array(group, pa.int64()), pa.array([bool(shares[b] > 1) for b in block], pa.bool_()), pa.array(lang, pa.string()),
-                                pa.array(suffix, pa.binary()), pa.array(seen.values(), pa.int64())], ["group", "divided", "lang", "suffix", "n"])
+            suffixes = [b" ".join(words[i:j]) for i, j in zip(at.tolist(), (at + length[at]).tolist())]
+            seen[lang].update(suffixes)
+            home[lang].update(zip(suffixes, (start[at] >> BLOCK_BITS).tolist()))
+            if len(seen[lang]) > WORDS_KEPT:
+                yield rows(lang, seen.pop(lang), home.pop(lang))
+        yield from (rows(lang, suffixes, home[lang]) for lang, suffixes in seen.items())
+
+    def rows(lang: str, suffixes: Counter, home: dict[bytes, int]) -> pa.RecordBatch:
+        _, groups, shares = shared.value
+        block = np.fromiter(home.values(), np.int64, len(home))  # in the order of the suffixes
+        share = shares[block]
+        own = np.fromiter(map(xxhash.xxh32_intdigest, suffixes), np.int64, len(suffixes)) if share.max(initial=1) > 1 else 0
+        return pa.record_batch([pa.array(groups[block] + own % share), pa.array(share > 1), pa.repeat(lang, len(suffixes)),
+                                pa.array(suffixes, pa.binary()), pa.array(suffixes.values(), pa.int64())], ["group", "divided", "lang", "suffix", "n"])
 
     def subtree(group: pa.Table) -> pa.Table:
         """Totals of the nodes, which are phrases: what ends there and all that lies below."""
