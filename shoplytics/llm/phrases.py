@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.common import stored
 
-CELL_BITS, BLOCK_BITS = 25, 12  # counters of first two words, and how many of them one row holds
+CELL_BITS, BLOCK_BITS = 26, 12  # counters of first two words, and how many of them one row holds
 GROUP_SIZE = 300_000  # suffixes that one group may hold
 SLICE = 1 << 20  # bytes of text taken apart at a time
 ROWS = 256  # texts copied out of an Arrow batch at a time
-WORDS_KEPT = 100_000  # different words or suffixes that a task gathers before passing them on
+WORDS_KEPT = 250_000  # different words or suffixes that a task gathers before passing them on
 BORDER = b"."
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BORDER * 9)
 
