@@ -59,7 +59,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     learned = described.where(F.lit(True) if learn_from is None else learn_from)
     trusted = labels.where("quality = 1").select("doc_id")
     good = _sample(learned.join(trusted, "doc_id", "left_semi"), max_sample)
-    all_unlabelled = learned.join(labels, "doc_id", "left_anti")
+    all_unlabelled = stored(learned.join(labels, "doc_id", "left_anti"), "unlabelled")  # read in each of the last steps
     unlabelled = _sample(all_unlabelled, max_sample)
     if not len(good) or not len(unlabelled):
         return described.select("doc_id", F.lit(0.5).alias("score"))
