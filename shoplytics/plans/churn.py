@@ -25,6 +25,7 @@ from shoplytics.operators.features import training_windows_no_purchase as window
 from shoplytics.operators.features import window_features_summed as summed_features
 from shoplytics.operators.requests import validate_requests
 from shoplytics.operators.sessions import user_sessions
+from shoplytics.operators.user_churn import DAY, USER_FEATURES, user_quarters, users_at_moments
 from shoplytics.schema import FEATURES
 from shoplytics.session import kept_path, run_dir
 from shoplytics.sources.sinks import read_versioned, write_table, write_version
@@ -223,6 +224,40 @@ def session_churn_scoring(spark: SparkSession, folder: str, predictions: str | N
     return written
 
 
+def user_churn_prediction(spark: SparkSession, folder: str, predictions: str | None = None,
+                          model_path: str | None = None) -> DataFrame:
+    """Each user active in the log's last day, with the probability of buying nothing in the day after it.
+
+    A forest learns from earlier moments of the log and is saved. Events count
+    from when they were recorded, so nothing is used before it was known. While
+    the log doesn't show users of both kinds, no model is saved and the
+    probabilities are null. Scored users are appended to a predictions table
+    with the end of the log as ``known_until``; the query returns this run's.
+    """
+    messages, source = read_event_messages(spark, folder), table_path(folder, EVENT_MESSAGES)
+    out = run_dir(spark, "user_churn_prediction")
+    now = messages.agg(F.max(F.unix_micros("timestamp"))).first()[0] or 0
+    events = decode_events(messages, keep=("timestamp",), fields=("user_id", "event_type"))
+    quarters = spark.read.parquet(write_table(user_quarters(events, now), os.path.join(out, "quarters")))
+    oldest = quarters.agg(F.max("quarter")).first()[0] or 0
+    # The first day of the log lacks part of what was known; it serves only if there is nothing later.
+    past = users_at_moments(quarters, DAY, max(DAY, oldest - DAY + 1))
+    users = users_at_moments(quarters, 0, 0)
+    try:
+        model = m.fit_forest(past, "churned", features=USER_FEATURES)
+    except m.SingleClassError:
+        scored = users.withColumn("probability", F.lit(None).cast("double"))
+    else:
+        m.save_model(model, model_path or kept_path(spark, "user_churn_model", source))
+        scored = m.predict(model, users)
+    known_until = F.timestamp_micros(F.lit(now)).alias("known_until")
+    written = spark.read.parquet(write_table(
+        scored.select("user_id", F.col("probability").alias("churn_probability"), known_until), os.path.join(out, "scored")))
+    if not written.isEmpty():
+        write_table(written, predictions or kept_path(spark, "user_predictions", source), mode="append")
+    return written.select("user_id", "churn_probability")
+
+
 def online_churn_training(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Test the daily churn model on each day's sessions, then let it learn them.
 
