@@ -53,32 +53,58 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     alike, and other columns are ignored. Where there is nothing to learn
     from, every score is 0.5.
     """
-    features = F.arrow_udf(
+    described = stored(docs.select("doc_id", _features(F.col("text")).alias("features")), "text-features")
+    model = _learn(described, labels, learn_from, max_sample)
+    score = F.lit(0.5) if model is None else 1 / (1 + F.exp(-_logit(F.col("features"), *model)))
+    return described.select("doc_id", score.alias("score"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``ACCEPTED``, by a model learned as in :func:`score_quality`.
+
+    Every row is judged by its own text, whatever its doc_id; null and empty
+    texts alike. Where there is nothing to learn from, all stay. No text is
+    moved: features are worked out again where the rows lie.
+    """
+    described = stored(docs.select("doc_id", _features(F.col("text")).alias("features")), "text-features")
+    model = _learn(described, labels, None, max_sample)
+    if model is None:
+        return docs
+    return docs.where(_logit(_features(docs["text"]), *model) >= float(np.log(ACCEPTED / (1 - ACCEPTED))))
+
+
+def _features(text: Column) -> Column:
+    describe = F.arrow_udf(
         lambda texts: pa.array([text_features(t) for t in texts.to_pylist()], pa.list_(pa.float32())), "array<float>")
-    described = stored(docs.select("doc_id", features(F.col("text").cast("binary")).alias("features")), "text-features")
+    return describe(text.cast("binary"))
+
+
+def _learn(described: DataFrame, labels: DataFrame, learn_from: Column | None,
+           max_sample: int) -> tuple[np.ndarray, float] | None:
+    """Weights and bias learned from ``described(doc_id, features)``; None if there is nothing to learn from."""
     learned = described.where(F.lit(True) if learn_from is None else learn_from)
     trusted = labels.where("quality = 1").select("doc_id")
     good = _sample(learned.join(trusted, "doc_id", "left_semi"), max_sample)
     all_unlabelled = stored(learned.join(labels, "doc_id", "left_anti"), "unlabelled")  # read in each of the last steps
     unlabelled = _sample(all_unlabelled, max_sample)
     if not len(good) or not len(unlabelled):
-        return described.select("doc_id", F.lit(0.5).alias("score"))
+        return None
 
     def shares(weights: np.ndarray, bias: float, cutoffs: np.ndarray) -> np.ndarray:
-        scores = all_unlabelled.select(_logit(weights, bias).alias("logit"))
+        scores = all_unlabelled.select(_logit(F.col("features"), weights, bias).alias("logit"))
         return np.array(scores.agg(*(F.avg((F.col("logit") >= float(c)).cast("int")) for c in cutoffs)).first(), np.float64)
 
     def slope(weights: np.ndarray, bias: float) -> tuple[float, np.ndarray]:
-        score = 1 / (1 + F.exp(-_logit(weights, bias)))
+        score = 1 / (1 + F.exp(-_logit(F.col("features"), weights, bias)))
         steep = all_unlabelled.select("features", score.alias("score")).withColumn("steep", F.col("score") * (1 - F.col("score")))
         sums = steep.agg(F.avg("score"), *(F.avg(F.col("steep") * F.col("features")[i]) for i in range(len(weights))), F.avg("steep")).first()
         return sums[0], np.array(sums[1:], np.float64)
 
-    return described.select("doc_id", (1 / (1 + F.exp(-_logit(*fit(good, unlabelled, shares, slope))))).alias("score"))
+    return fit(good, unlabelled, shares, slope)
 
 
-def _logit(weights: np.ndarray, bias: float) -> Column:
-    return F.aggregate(F.zip_with("features", F.array(*map(F.lit, map(float, weights))), lambda x, w: x * w),
+def _logit(features: Column, weights: np.ndarray, bias: float) -> Column:
+    return F.aggregate(F.zip_with(features, F.array(*map(F.lit, map(float, weights))), lambda x, w: x * w),
                        F.lit(float(bias)), lambda total, x: total + x)
 
 
