@@ -23,6 +23,22 @@ TITLES = {
     ("f", "cyrillic"): ("г-жа", "госпожа"),
     ("m", "cyrillic"): ("г-н", "господин"),
 }
+# Frequent given names by gender; one of them before another capitalised word begins a name without a title.
+# Names that are also words or places, such as Grace, Mark or Victoria, are left out.
+KNOWN_NAMES = {
+    "f": ("Alice", "Amanda", "Amy", "Ana", "Andrea", "Angela", "Anna", "Anne", "Barbara", "Brigitte", "Camille", "Carmen",
+          "Caroline", "Catherine", "Christina", "Christine", "Claudia", "Deborah", "Elena", "Elisabeth", "Elizabeth", "Emily",
+          "Emma", "Hannah", "Heather", "Helen", "Isabel", "Jane", "Janet", "Jennifer", "Jessica", "Julia", "Julie", "Karen",
+          "Katherine", "Laura", "Linda", "Lisa", "Lucia", "Margaret", "Maria", "Marie", "Martina", "Mary", "Melissa", "Michelle",
+          "Monika", "Nancy", "Nathalie", "Nicole", "Olivia", "Patricia", "Petra", "Rachel", "Rebecca", "Sabine", "Sandra",
+          "Sara", "Sarah", "Sophie", "Stephanie", "Susan", "Teresa", "Ursula"),
+    "m": ("Adam", "Alexander", "Andreas", "Andrew", "Antonio", "Benjamin", "Brian", "Carlos", "Charles", "Christopher", "Daniel",
+          "David", "Diego", "Edward", "Eric", "Francisco", "Gary", "George", "Hans", "Henry", "James", "Jason", "Javier",
+          "Jeffrey", "John", "Jonathan", "Jorge", "Joseph", "Juan", "Jürgen", "Kevin", "Klaus", "Louis", "Lucas", "Luis",
+          "Manuel", "Martin", "Matthew", "Michael", "Miguel", "Nicolas", "Pablo", "Patrick", "Paul", "Pedro", "Peter",
+          "Philippe", "Pierre", "Rafael", "Richard", "Robert", "Ryan", "Sergio", "Simon", "Stefan", "Stephen", "Steven",
+          "Thomas", "Timothy", "Walter", "William", "Wolfgang"),
+}
 GIVEN_NAMES = {
     ("f", "latin"): ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Sara"),
     ("m", "latin"): ("Adam", "Daniel", "David", "Felix", "Lucas", "Martin", "Oscar", "Simon"),
@@ -44,6 +60,9 @@ WORD = rf"(?!(?:{TITLE}|{OFFICE}|Jr|II|III|IV){END})\p{{Lu}}(?:[\p{{L}}\p{{M}}]|
 INITIALS = r"(?:\p{Lu}(?![\p{L}\p{M}'’])\.?[ -]?)*+"
 PARTICLE = r"(?:(?:(?:van|von|de|ten|ter)(?: der| den| de| la| las| los)?|del|della|da|di|du|dos|bin|ibn) )?(?:(?:d|l|al|el)['’-])?"
 TITLED = rf"{START}{TITLE}\.?(?: {PARTICLE}{INITIALS}{WORD})+"
+KNOWN = "(?:%s)" % "|".join(name for names in KNOWN_NAMES.values() for name in names)
+PLACE = "Airport|Avenue|Bridge|College|Hospital|Island|Park|River|Road|School|Square|Station|Street|University"  # Paul Street
+UNTITLED = rf"(?=\p{{Lu}}){START}{KNOWN}(?: {KNOWN}{END})*+ {PARTICLE}{INITIALS}(?!(?:{PLACE}){END}){WORD}"
 SECRET_NAME = r"(?i:password|passwd|token|secret|api[_-]?key) ?[=:] ?[\"']?"
 PATTERN = (
     r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"  # e-mail address
@@ -59,7 +78,7 @@ PATTERN = (
     r"|(?<![\p{L}\p{N}_])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"  # phone number
     r"|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
 )
-HINT = r"[0-9@=:]|\b(?:%s)\b" % "|".join(t for titles in TITLES.values() for t in titles)
+HINT = "[0-9@=:]"  # in everything but names
 
 
 DRAWS_OF_A_LENGTH = 4  # after so many, surrogates get a character longer, so that there are always enough
@@ -69,10 +88,10 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every personal detail and secret in ``text`` replaced, and ``n_chars`` renewed if present.
 
     Found are e-mail and IP addresses, phone, card and social security numbers,
-    access keys, passwords and tokens, and names after a title, whose parts are
-    then replaced wherever they stand in that text. Each part of a name has its
+    access keys, passwords and tokens, and names after a title or that begin
+    with a frequent given name, whose parts are then replaced wherever they stand in that text. Each part of a name has its
     own surrogate, so a person stays the same with and without the given name.
-    Numbers keep their layout, names their gender and script, addresses their type. Texts
+    Numbers keep their layout, card numbers a valid check digit, names their gender and script, addresses their type. Texts
     without any, null and empty texts stay as they are; so do all other
     columns, whatever their names. ``key`` decides the surrogates: keep it
     secret, and use it again to get the same ones.
@@ -114,12 +133,13 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _names(text: Column) -> Column:
-    """The parts of all names that follow a title, surnames first."""
+    """The parts of all names that follow a title or begin with a known given name, surnames first."""
     def parts(mention: Column) -> Column:
         titled = lambda wanted: mention.rlike(r"^(?:%s)\.? " % "|".join(
             t for group, titles in TITLES.items() if wanted in group for t in titles))
-        feminine, either, script = titled("f"), titled("n"), F.when(titled("cyrillic"), "cyrillic").otherwise("latin")
-        words = F.regexp_extract_all(F.regexp_replace(mention, r"^\S+ ", ""), F.lit(START + WORD), 0)
+        feminine = titled("f") | mention.rlike("^(?:%s) " % "|".join(KNOWN_NAMES["f"]))
+        either, script = titled("n"), F.when(titled("cyrillic"), "cyrillic").otherwise("latin")
+        words = F.regexp_extract_all(F.regexp_replace(mention, rf"^{TITLE}\.? ", ""), F.lit(START + WORD), 0)
 
         def part(word: Column, i: Column) -> Column:
             given, plain = i < F.size(words) - 1, F.initcap(word)
@@ -132,8 +152,8 @@ def _names(text: Column) -> Column:
 
         return F.transform(words, part)
 
-    return F.when(text.rlike(TITLE), F.array_sort(F.array_distinct(F.flatten(F.transform(
-        F.regexp_extract_all(text, F.lit(TITLED), 0), parts)))))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(
+        F.regexp_extract_all(text, F.lit(f"{TITLED}|{UNTITLED}"), 0), parts))))
 
 
 def _pattern(names: Column) -> Column:
@@ -147,7 +167,7 @@ def _pattern(names: Column) -> Column:
 
 def _found(text: Column, names: Column) -> Column:
     """All entities of a text as written, in order."""
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, _pattern(names), F.lit(0))).otherwise(
+    return F.when((F.size(names) > 0) | text.rlike(HINT), F.regexp_extract_all(text, _pattern(names), F.lit(0))).otherwise(
         F.array().cast("array<string>"))
 
 
@@ -196,6 +216,14 @@ def _from_digest(kind: Column, identity: Column, draw: Column, key: str, digest:
 
         return F.array_join(F.transform(F.split(text, ""), letter), "")
 
+    valid = lambda number: F.call_function("luhn_check", number)
+
+    def with_check_digit(number: Column) -> Column:
+        start = F.left(number, F.char_length(number) - 1)
+        complete = F.transform(F.array(*(F.lit(str(digit)) for digit in range(10))), lambda last: F.concat(start, last))
+        return F.get(F.filter(complete, valid), F.lit(0))
+
+    is_card = F.char_length(identity).between(15, 16) & valid(identity)
     domain = F.sha2(F.concat_ws("\n", F.lit(key), F.substring_index(identity, "@", -1)), 256)
     drawn = (F.when(kind == "mail", F.concat(same_shape(F.substring_index(identity, "@", 1), 0), more, F.lit("@mail-"),
                                              F.left(domain, F.lit(8)), F.lit(".example")))
@@ -204,7 +232,9 @@ def _from_digest(kind: Column, identity: Column, draw: Column, key: str, digest:
              .when(identity.rlike("^[0-9a-f]{16,}$") & kind.isin("token", "secret"),
                    F.concat(F.left(long_digest, F.char_length(identity)), more))
              .when(kind == "key", same_shape(identity, 4))
-             .when(kind == "number", F.concat(same_shape(identity, 1), F.translate(more, "abcdef", "246813"))))
+             .when(kind == "number", _once(
+                 F.concat(same_shape(identity, 1), F.translate(more, "abcdef", "246813")),
+                 lambda number: F.when(is_card, with_check_digit(number)).otherwise(number))))
     for script, end in SURNAME_ENDS.items():
         syllables = F.array(*map(F.lit, SYLLABLES[script]))
         middle = F.transform(F.sequence(F.lit(0), draw + 3), lambda i: F.get(

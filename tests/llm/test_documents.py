@@ -147,6 +147,18 @@ def test_classifier_ranks_held_out_documents(spark):
     assert {r["score"] for r in quality_classifier.score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_keeping_good_texts_agrees_with_their_scores(spark):
+    texts = [prose(60) for _ in range(100)] + [re.sub(" ", " | ", prose(60)) for _ in range(40)] + ["", None]
+    docs = documents(spark, texts)
+    docs = docs.union(docs.limit(3)).withColumn("features", F.lit("own"))
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 100, 3)], "doc_id long, quality int")
+    kept = quality_classifier.keep_good(docs, labels)
+    accepted = quality_classifier.score_quality(docs, labels).where("score >= 0.3")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r["doc_id"] for r in accepted.collect())
+    assert quality_classifier.keep_good(docs, labels.limit(0)).count() == docs.count()
+
+
 # --- mixing, sharding, packing
 
 
@@ -343,3 +355,38 @@ def test_further_kinds_of_personal_data_are_found_and_versions_stay(spark):
     assert all(re.fullmatch("see 2001:db8(:[0-9a-f]{4}){6} there", text) for text in changed[4:6])
     assert re.fullmatch(r"see DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d there", changed[6])
     assert [r["text"] for r in rows[len(texts):]] == kept
+
+
+def luhn(number: str) -> int:
+    digits = [int(c) for c in reversed(number) if c.isdigit()]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10
+
+
+def test_card_surrogates_keep_a_valid_check_digit(spark):
+    # Card numbers made up for the test, the last with a wrong check digit.
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "3400 000000 00009", "4111 1111 1111 1112"]
+    found = [r["text"] for r in surrogates.replace_entities(documents(spark, cards), "k").orderBy("doc_id").collect()]
+    assert not set(found) & set(cards) and len(set(found)) == 4
+    assert [re.sub(r"\d", "0", text) for text in found] == [re.sub(r"\d", "0", text) for text in cards]
+    assert [luhn(text) for text in found[:3]] == [0, 0, 0]
+
+
+def test_share_of_personal_data_found_and_of_finds_that_are_right(spark):
+    """Sentences made up for the test; what stands in braces is personal."""
+    marked = [
+        "Contact {John} {Smith} for details.", "{Maria} {Garcia} and {Peter} {Schmidt} wrote it.", "by {Mary} {Jane} {O'Neil}",
+        "Ask {Thomas} {J}. {Miller}, not {Miller} senior.", "Dr. {Priya} {Natarajan} agreed.", "from {Pierre} de la {Tour} with love",
+        "Write to {Wendell} {Quist} today.",  # not a frequent given name: missed
+        "mail {ann.b@corp.example} or {10.20.30.40}", "password: {hunter2222}", "Call {212-555-0147} now.",
+        "They met at Paul Street and Martin Luther King Park.", "Peter came alone. Mary, too.", "Anna University Press",
+        "King George Hospital", "Version 1.2.3.4 of John", "In Berlin, Paris and London it rained.", "The Daniel report", "Mr President spoke."]
+    texts = [re.sub("[{}]", "", text) for text in marked]
+    rows = surrogates.replace_entities(documents(spark, texts), "k").orderBy("doc_id").collect()
+    personal = hits = finds = 0
+    for text, plain, row in zip(marked, texts, rows, strict=True):
+        private = re.findall("{(.+?)}", text)
+        old, new = (re.findall(r"[^\s,:;]+", t.rstrip(".")) for t in (plain, row["text"]))
+        changed = [a for a, b in zip(old, new, strict=True) if a != b]
+        personal, finds = personal + len(private), finds + len(changed)
+        hits += sum(any(word.rstrip(".") == p for p in private) for word in changed)
+    assert hits / personal >= 0.9 and hits / finds >= 0.9, (hits, personal, finds)
