@@ -8,8 +8,11 @@ instead of adding a second copy.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +81,25 @@ def jdbc_writer(url: str, table: str, properties: dict[str, str] | None = None)
 
 
 def print_batch(df: DataFrame) -> None:
-    """Print every row whole, as a line of JSON; one partition at a time is held, however large the batch."""
-    for row in df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
-        print(row[0])
+    """Print every row whole, as a line of JSON.
+
+    The executors write the lines and compress them some thousands at a time.
+    The console takes these blocks one partition after the other, however
+    large the batch.
+    """
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = "".join(f"{line}\n" for line in batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_pydict({"lines": [zlib.compress(text.encode(), 1)]})
+
+    lines = df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    blocks = lines.mapInArrow(compressed, "lines binary").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        blocks.count()  # makes all partitions at once; the loop below asks for one at a time
+        for block in blocks.toLocalIterator(prefetchPartitions=True):
+            print(zlib.decompress(block[0]).decode(), end="")
+    finally:
+        blocks.unpersist()
 
 
 VERSION_PREFIX = "version="

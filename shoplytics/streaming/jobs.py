@@ -69,9 +69,14 @@ def console_events(messages: DataFrame, checkpoint: str, output: str | BatchWrit
     decoded = decode_raw_events(messages)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if printed:
-            print_batch(batch)
-        append_batch(batch, output, batch_id)
+        if not printed:
+            return append_batch(batch, output, batch_id)
+        rows = batch.persist()  # decoded once for both
+        try:
+            print_batch(rows)
+            append_batch(rows, output, batch_id)
+        finally:
+            rows.unpersist()
 
     return _foreach_batch(decoded, "append", checkpoint, handle, trigger, "event_console")
 

@@ -6,7 +6,9 @@ file per micro-batch. The events are made up for the test.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 import time
@@ -16,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shoplytics.sources.merged import read_merged
-from shoplytics.sources.sinks import latest_batch, read_batches
+from shoplytics.sources.sinks import latest_batch, print_batch, read_batches
 from shoplytics.sources.streams import read_file_stream
 from shoplytics.streaming import jobs
 
@@ -180,6 +182,16 @@ def test_console_stream_emits_each_message_once_across_restarts(spark, tmp_path,
     assert {r.timestamp for r in rows if r.user_id == 5} == {"bad"}
 
 
+def test_large_batches_reach_the_console_in_blocks(spark):
+    writes = []
+    console = io.StringIO()
+    console.write = writes.append
+    with contextlib.redirect_stdout(console):
+        print_batch(spark.range(20_000, numPartitions=4))
+    assert "".join(writes).splitlines() == [f'{{"id":{i}}}' for i in range(20_000)]
+    assert len(writes) < 100
+
+
 def test_stream_starts_from_chosen_offsets(spark, tmp_path):
     from shoplytics.sources.streams import from_offsets
 
