@@ -29,10 +29,16 @@ def _place_staged(spark: SparkSession, path: str, by: list[str], batch_id: int)
     return True
 
 
-def revise_partitions(spark: SparkSession, path: str, by: list[str], batch_id: int, revised: Callable[[], DataFrame]) -> None:
-    """Put the rows that ``revised`` returns in place of all partitions (by the columns ``by``) in which they lie."""
+def revise_partitions(spark: SparkSession, path: str, by: list[str], batch_id: int, revised: Callable[[], DataFrame],
+                      spread: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Put the rows that ``revised`` returns in place of all partitions (by the columns ``by``) in which they lie.
+
+    ``spread`` deals the rows to tasks; by default one task writes all of a partition.
+    """
     if not _place_staged(spark, path, by, batch_id):
-        (revised().withColumn(BATCH_COLUMN, F.lit(batch_id)).repartition(*by)
+        rows = revised()
+        rows = spread(rows) if spread else rows.repartition(*by)
+        (rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
          .write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(f"{path.rstrip('/')}-staging"))
         _place_staged(spark, path, by, batch_id)
 
@@ -73,7 +79,8 @@ EVENT_KEYS = ["event_day", "user_id", "product_id", "event_type", "event_time"]
 ARCHIVE_PARTITIONS = ["event_day", "bucket"]
 ARCHIVE_SCHEMA = "user_id int, product_id int, event_type string, event_time timestamp, event_day date, bucket int"
 BUCKETS = 16  # parts of a day, by the events' hash
-MAX_FILES = 16  # a bucket with so many files is rewritten as one
+MAX_FILES = 16  # a bucket to which so many batches have added is rewritten in one go
+TASK_ROWS = 250_000  # events that a task compares or writes, about
 
 
 def read_event_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -83,31 +90,52 @@ def read_event_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
-def archive_batch(events: DataFrame, path: str, batch_id: int, buckets: int = BUCKETS, max_files: int = MAX_FILES) -> None:
+def _by_place(rows: DataFrame, largest: int, total: int) -> DataFrame:
+    """Deal archive rows to tasks by day and bucket, in as many parts as the ``largest`` of these needs."""
+    parts = -(-largest // TASK_ROWS)
+    part = F.pmod(F.xxhash64("event_time", "user_id"), F.lit(max(parts, 1)))
+    return rows.repartition(_tasks(rows.sparkSession, total), *ARCHIVE_PARTITIONS, part)
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    return max(-(-rows // TASK_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def archive_batch(events: DataFrame, path: str, batch_id: int, buckets: int = BUCKETS, max_files: int = MAX_FILES,
+                  rows: int = 0) -> None:
     """Add those of ``events`` that the archive, partitioned by day and bucket, doesn't hold yet.
 
     Events are compared only with the buckets in which they would lie. Each
-    batch adds a file to these; a bucket that has ``max_files`` is instead
-    written anew together with the batch's events. ``buckets`` can't change
-    once the archive exists. A batch that is replayed adds nothing twice.
+    batch adds a file to these, or several if it is large; a bucket to which
+    ``max_files`` batches have added is instead written anew together with the
+    batch's events. ``buckets`` can't change once the archive exists. A batch
+    that is replayed adds nothing twice. ``rows``, about the number of events,
+    sets how many tasks share them, so that a large batch needs no more memory
+    in a task than a small one.
     """
     spark = events.sparkSession
     _place_staged(spark, path, ARCHIVE_PARTITIONS, batch_id)
     bucket = F.pmod(F.xxhash64(*EVENT_KEYS), F.lit(buckets)).cast("int")
     place = F.concat_ws("/", *ARCHIVE_PARTITIONS)
-    fresh = events.select(*EVENT_KEYS).distinct().withColumn("bucket", bucket).persist()
+    keys = [*EVENT_KEYS, "bucket"]
+    fresh = (events.select(*EVENT_KEYS).withColumn("bucket", bucket)
+             .repartition(_tasks(spark, rows), *keys).distinct().persist())
     try:
-        places = [row[0] for row in fresh.select(place).distinct().collect()]
-        stored = read_event_archive(spark, path).where(place.isin(places))
-        new = fresh.join(stored, [*EVENT_KEYS, "bucket"], "left_anti")
-        full = []
+        places = {row["place"]: row["count"] for row in fresh.groupBy(place.alias("place")).count().collect()}
+        stored = read_event_archive(spark, path).where(place.isin([*places]))
+        new = fresh.join(stored, keys, "left_anti")
+        full = {}
         if path_exists(spark, path):
-            files = stored.select(place.alias("place"), "_metadata.file_name").distinct().groupBy("place").count()
-            full = [row["place"] for row in files.where(F.col("count") >= max_files).collect()]
-        (new.where(~place.isin(full)).repartition(*ARCHIVE_PARTITIONS)
+            written = F.regexp_replace("_metadata.file_name", r"^part-\d+-", "")  # the same in all files of one batch
+            files = stored.select(place.alias("place"), written.alias("written")).groupBy("place").agg(
+                F.count_distinct("written").alias("batches"), F.count(F.lit(1)).alias("events"))
+            full = {row["place"]: row["events"] + places[row["place"]] for row in files.where(F.col("batches") >= max_files).collect()}
+        added = {name: count for name, count in places.items() if name not in full}
+        (_by_place(new.where(~place.isin([*full])), max(added.values(), default=0), sum(added.values()))
          .write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
         if full:  # last, as it takes away files that the comparison above reads
             revise_partitions(spark, path, ARCHIVE_PARTITIONS, batch_id,
-                              lambda: stored.where(place.isin(full)).unionByName(new.where(place.isin(full))))
+                              lambda: stored.where(place.isin([*full])).unionByName(new.where(place.isin([*full]))),
+                              lambda rows: _by_place(rows, max(full.values()), sum(full.values())))
     finally:
         fresh.unpersist()

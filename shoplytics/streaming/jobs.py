@@ -133,7 +133,7 @@ def archive_events(messages: DataFrame, checkpoint: str, archive: str, quarantin
         append_batch(invalid_messages(batch), quarantine, batch_id)
         valid = decode_events(batch).dropna(subset=list(EVENT_FIELDS))
         archive_batch(valid.withColumn("event_type", normalize_event_type(F.col("event_type")))
-                      .withColumn("event_day", utc_day(F.col("event_time"))), archive, batch_id)
+                      .withColumn("event_day", utc_day(F.col("event_time"))), archive, batch_id, rows=batch.count())
 
     return _foreach_batch(messages, "append", checkpoint, handle, trigger, "event_archive")
 
