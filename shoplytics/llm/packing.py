@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm.common import stored
@@ -16,15 +15,18 @@ from shoplytics.llm.tokens import word_tokenizer
 
 END = np.array([1], "<u4").tobytes()  # the id that ends every document
 GROUP = 50_000  # pieces packed together in one task
-PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
+PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 4096) -> DataFrame:
-    """Where every piece of every document of ``docs(doc_id, text)`` lies in which sequence.
+def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 4096, keep: str | Column = "ids") -> DataFrame:
+    """The token ids of every piece of every document of ``docs(doc_id, text)``, and where it lies in which sequence.
 
     A document is its tokens and an end token; only documents longer than a
-    sequence are cut. Returned are ``doc_id, piece, start, length, ids_crc32``
-    (a checksum of the piece's ids) and its ``sequence_id`` and ``offset``.
+    sequence are cut. Returned are ``doc_id, piece, start, length, ids`` (the
+    piece's ids as little-endian 32-bit numbers) and its ``sequence_id`` and
+    ``offset``. The ids of a sequence's pieces, joined by offset, are the sequence.
+    ``keep`` can put a column made of ``ids``, such as a checksum, in their place;
+    the ids are then neither stored nor shuffled.
     Null and empty texts are one end token. Repeated rows are packed each on
     its own, rows with a null doc_id too; other columns are ignored.
     ``tokenizer`` is the path of a word-level tokenizer file, which every
@@ -32,10 +34,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, sequence_tokens: int = 4096)
     whatever the size of the input.
     """
     cut = F.arrow_udf(lambda texts: _pieces(texts, tokenizer, sequence_tokens), PIECES)
-    pieces = stored(docs.select("doc_id", F.inline(cut(F.col("text").cast("binary")))), "pieces")
+    pieces = stored(docs.select("doc_id", F.inline(cut(F.col("text").cast("binary")))).select(
+        "doc_id", "piece", "start", "length", keep, F.monotonically_increasing_id().alias("row")), "pieces")
     groups = -(-pieces.count() // GROUP)
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return pieces.repartition(max(groups, 1)).mapInArrow(lambda batches: _pack_group(batches, sequence_tokens), schema)
+    places = pieces.select("row", "length").repartition(max(groups, 1)).mapInArrow(
+        lambda batches: _pack_group(batches, sequence_tokens), "row long, sequence_id long, offset long")
+    return pieces.join(places, "row").drop("row")
 
 
 def _pieces(texts: pa.Array, tokenizer: str, size: int) -> pa.Array:
@@ -44,11 +48,11 @@ def _pieces(texts: pa.Array, tokenizer: str, size: int) -> pa.Array:
         ids += END
         for piece, start in enumerate(range(0, len(ids), 4 * size)):
             part = ids[start:start + 4 * size]
-            for column, value in zip(columns, (piece, start // 4, len(part) // 4, zlib.crc32(part))):
+            for column, value in zip(columns, (piece, start // 4, len(part) // 4, part)):
                 column.append(value)
         offsets.append(len(columns[0]))
-    fields = [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.int64()) for c in columns[1:])]
-    rows = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids_crc32"])
+    fields = map(pa.array, columns, (pa.int32(), pa.int64(), pa.int64(), pa.binary()))
+    rows = pa.StructArray.from_arrays([*fields], ["piece", "start", "length", "ids"])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
 
 
@@ -59,7 +63,7 @@ def _pack_group(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
     rows = pa.Table.from_batches(batches)
     sequence, offset = pack(rows["length"].to_numpy(), size)
     first = TaskContext.get().partitionId() << 32
-    packed = rows.append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
+    packed = rows.select(["row"]).append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(offset))
     yield from packed.combine_chunks().to_batches(max_chunksize=10_000)
 
 

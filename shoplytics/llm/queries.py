@@ -57,9 +57,9 @@ def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "documen
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document piece's place in token sequences of 4,096."""
+    """Every document piece's place in token sequences of 4,096, with a checksum of its ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(table(spark, folder, "documents"), tokenizer)
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer, keep=F.crc32("ids").alias("ids_crc32"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -240,6 +240,19 @@ def test_packing_places_every_token_once(spark, odd):
     assert packing.pack_documents(odd.limit(0), path).count() == 0
 
 
+def test_packed_pieces_hold_their_documents_token_ids(spark, odd):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    found = {}
+    for row in packing.pack_documents(odd.where("doc_id IS NOT NULL"), path, sequence_tokens=16).orderBy("doc_id", "piece").collect():
+        ids = np.frombuffer(row["ids"], "<u4").tolist()
+        assert len(ids) == row["length"] and len(found.setdefault(row["doc_id"], [])) == row["start"]
+        found[row["doc_id"]] += ids
+    assert found == {i: tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for i, t in enumerate(ODD)}
+
+
 # --- surrogates
 
 
