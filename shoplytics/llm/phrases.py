@@ -9,11 +9,12 @@ too rare to begin a phrase are left out beforehand.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ CELL_BITS, BLOCK_BITS = 26, 12  # counters of first two words, and how many of t
 GROUP_SIZE = 300_000  # suffixes that one group may hold
 SLICE = 1 << 20  # bytes of text taken apart at a time
 ROWS = 256  # texts copied out of an Arrow batch at a time
-WORDS_KEPT = 250_000  # different words or suffixes that a task gathers before passing them on
+BYTES_KEPT = 48 << 20  # of different words or suffixes that a task gathers, in all languages, before passing them on
+ROWS_SENT = 20_000  # words or suffixes in a batch that a task passes on
 BORDER = b"."
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BORDER * 9)
 
@@ -76,6 +78,35 @@ def _numbered(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     return coded.indices.to_numpy(), coded.dictionary.to_pylist()
 
 
+def _summed(tables: Iterable[pa.Table], most: int = BYTES_KEPT) -> Iterator[pa.Table]:
+    """The tables' rows, those that differ only in ``n`` put together with its sum.
+
+    Some 1.5 times ``most`` bytes are held; rows that come after that many different ones aren't added to them.
+    """
+    held, fresh = [], 0
+    for table in tables:
+        held.append(table)
+        fresh += table.nbytes
+        if fresh > most // 2:
+            held, fresh = [_sum(held)], 0
+            if held[0].nbytes > most:
+                yield held.pop()
+    if held:
+        yield _sum(held)
+    held.clear()
+    pa.default_memory_pool().release_unused()  # the worker process lives on
+
+
+def _sum(tables: list[pa.Table]) -> pa.Table:
+    rows = pa.concat_tables(tables)
+    keys = [name for name in rows.column_names if name != "n"]
+    # Equal texts are equally long. Grouping some lengths at a time takes less memory.
+    part = pc.bit_wise_and(pc.binary_length(rows["text"]), 3)
+    sums = [rows.filter(pc.equal(part, i)).group_by(keys, use_threads=False).aggregate([("n", "sum")]) for i in range(4)]
+    pa.default_memory_pool().release_unused()
+    return pa.concat_tables(sums).select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+
 def _starts(lang: str, codes: np.ndarray, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The cell of each word and its successor, and whether both are words."""
     hashes = np.fromiter((word != BORDER and xxhash.xxh64_intdigest(word) | 1 for word in distinct), np.uint64, len(distinct))[codes]
@@ -90,29 +121,27 @@ def _count_words_and_starts(texts: DataFrame) -> DataFrame:
     A cell's counter stops at 255.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, cells = defaultdict(Counter), np.zeros(1 << CELL_BITS, np.uint8)
-        totals = np.zeros(1 << CELL_BITS - BLOCK_BITS, np.int64)
-        for lang, words in _sliced(batches):
-            codes, distinct = _numbered(words)
-            start, both = _starts(lang, codes, distinct)
-            found, times = np.unique(start[both], return_counts=True)
-            cells[found] = np.minimum(cells[found] + times, 255)
-            totals += np.bincount(found >> BLOCK_BITS, times, len(totals)).astype(np.int64)
-            seen[lang].update(dict(zip(distinct, np.bincount(codes).tolist())))
-            if len(seen[lang]) > WORDS_KEPT:
-                yield rows(lang, seen.pop(lang))
-        yield from (rows(lang, words) for lang, words in seen.items())
+        cells, totals = np.zeros(1 << CELL_BITS, np.uint8), np.zeros(1 << CELL_BITS - BLOCK_BITS, np.int64)
+
+        def counts() -> Iterator[pa.Table]:
+            for lang, words in _sliced(batches):
+                codes, distinct = _numbered(words)
+                start, both = _starts(lang, codes, distinct)
+                found, times = np.unique(start[both], return_counts=True)
+                cells[found] = np.minimum(cells[found] + times, 255)
+                totals[:] += np.bincount(found >> BLOCK_BITS, times, len(totals)).astype(np.int64)
+                yield pa.table({"lang": pa.repeat(lang, len(distinct)), "text": pa.array(distinct, pa.binary()), "n": np.bincount(codes)})
+
+        for summed in _summed(counts()):
+            for some in summed.filter(pc.field("text") != BORDER).to_batches(ROWS_SENT):
+                yield pa.record_batch([some["lang"], some["text"].cast("string"), some["n"], pa.nulls(len(some), pa.int32()),
+                                       pa.nulls(len(some), pa.binary())], ["lang", "word", "n", "block", "cells"])
         used = np.flatnonzero(totals)
         for some in np.array_split(used, len(used) // 1000 + 1):
             parts = [cells[block << BLOCK_BITS:block + 1 << BLOCK_BITS].tobytes() for block in some]
             yield pa.record_batch([pa.nulls(len(some), pa.string()), pa.nulls(len(some), pa.string()), pa.array(totals[some]),
                                    pa.array(some.astype(np.int32)), pa.array(parts, pa.binary())], ["lang", "word", "n", "block", "cells"])
 
-    def rows(lang: str, words: Counter) -> pa.RecordBatch:
-        words.pop(BORDER, None)
-        return pa.record_batch([pa.repeat(lang, len(words)), pa.array(words, pa.binary()).cast("string"), pa.array(words.values(), pa.int64()),
-                                pa.nulls(len(words), pa.int32()), pa.nulls(len(words), pa.binary())], ["lang", "word", "n", "block", "cells"])
-
     # A task for each core, not for each file, keeps the counters' number small.
     return texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         count, "lang string, word string, n long, block int, cells binary")
@@ -135,9 +164,8 @@ def _suffixes(texts: DataFrame, starts: DataFrame, min_count: int, max_words: in
     groups, shares = _grouped(totals, group_size)
     shared = texts.sparkSession.sparkContext.broadcast((frequent.reshape(-1), groups, shares))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         frequent = shared.value[0]
-        seen, home = defaultdict(Counter), defaultdict(dict)
         for lang, words in _sliced(batches):
             start, both = _starts(lang, *_numbered(words))
             both &= frequent[start >> 3] >> (7 - (start & 7)).astype(np.uint8) & 1 == 1
@@ -147,20 +175,19 @@ def _suffixes(texts: DataFrame, starts: DataFrame, min_count: int, max_words: in
                 on &= more[i:i + len(both)]
                 length += on
             at = np.flatnonzero(length > 1)
-            suffixes = [b" ".join(words[i:j]) for i, j in zip(at.tolist(), (at + length[at]).tolist())]
-            seen[lang].update(suffixes)
-            home[lang].update(zip(suffixes, (start[at] >> BLOCK_BITS).tolist()))
-            if len(seen[lang]) > WORDS_KEPT:
-                yield rows(lang, seen.pop(lang), home.pop(lang))
-        yield from (rows(lang, suffixes, home[lang]) for lang, suffixes in seen.items())
-
-    def rows(lang: str, suffixes: Counter, home: dict[bytes, int]) -> pa.RecordBatch:
+            found = pa.array((b" ".join(words[i:j]) for i, j in zip(at.tolist(), (at + length[at]).tolist())), pa.binary(), size=len(at))
+            yield pa.table({"block": (start[at] >> BLOCK_BITS).astype(np.int32), "lang": pa.repeat(lang, len(at)), "text": found,
+                            "n": np.ones(len(at), np.int64)})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, groups, shares = shared.value
-        block = np.fromiter(home.values(), np.int64, len(home))  # in the order of the suffixes
-        share = shares[block]
-        own = np.fromiter(map(xxhash.xxh32_intdigest, suffixes), np.int64, len(suffixes)) if share.max(initial=1) > 1 else 0
-        return pa.record_batch([pa.array(groups[block] + own % share), pa.array(share > 1), pa.repeat(lang, len(suffixes)),
-                                pa.array(suffixes, pa.binary()), pa.array(suffixes.values(), pa.int64())], ["group", "divided", "lang", "suffix", "n"])
+        for summed in _summed(suffixes(batches)):
+            for some in summed.to_batches(ROWS_SENT):
+                block = some["block"].to_numpy()
+                share = shares[block]
+                own = np.fromiter(map(xxhash.xxh32_intdigest, some["text"].to_pylist()), np.int64, len(some)) if share.max() > 1 else 0
+                yield pa.record_batch([pa.array(groups[block] + own % share), pa.array(share > 1), some["lang"], some["text"], some["n"]],
+                                      ["group", "divided", "lang", "suffix", "n"])
 
     def subtree(group: pa.Table) -> pa.Table:
         """Totals of the nodes, which are phrases: what ends there and all that lies below."""

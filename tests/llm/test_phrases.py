@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from shoplytics.llm import phrases
@@ -56,3 +57,18 @@ def test_phrases_equal_a_plain_count(spark, group_size):
 def test_no_documents(spark):
     result = phrases.mine_phrases(spark.createDataFrame([], DOCS))
     assert result.count() == 0 and result.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+
+
+def test_memory_of_a_task_is_bounded_over_all_languages():
+    def tables():
+        for i in range(300):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.table({"lang": [f"l{i % 100}"] * 2000, "text": [b"%d-%d" % (i, j // 2) for j in range(2000)], "n": [1, 2] * 1000})
+
+    before, held, most = pa.total_allocated_bytes(), [], 1 << 20
+    sums = Counter()
+    for table in phrases._summed(tables(), most):
+        sums.update({(lang, word): n for lang, word, n in zip(*(table[c].to_pylist() for c in ("lang", "text", "n")))})
+        del table
+    assert sums == {(f"l{i % 100}", b"%d-%d" % (i, j)): 3 for i in range(300) for j in range(1000)}
+    assert max(held) < 4 * most
