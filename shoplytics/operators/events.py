clean_event_archive: decode each message once for the archive and the quarantine table

Symptom: The archive job read and decoded every batch of messages once for the quarantine table and again for the archive, and read it a third time to count it.
Evidence: On 4.0 million messages (0.09 GB) the query read 16.1 million rows, with two JSON parsing stages of 33 and 35 task seconds.
Fix: The stream decodes messages together with the reason why one is invalid; the batch keeps these rows until both tables are written.
Effect: at 1 GB of input CPU 1511 -> 950 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 5.41 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 9136 -> 6436 s, shuffle 26.79 -> 26.79 GB, spill 3.68 -> 3.87 GB, read 40.49 -> 43.62 GB, longest task 52 -> 46 s, peak JVM execution memory of a task 1485 -> 1116 MB; with hot keys, at 1 GB of input CPU 1304 -> 923 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 5.41 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -19,14 +19,16 @@ EVENT_FIELDS = ("user_id", "product_id", "event_type", "event_time")
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = (),
-                  fields: tuple[str, ...] = EVENT_FIELDS) -> DataFrame:
+                  fields: tuple[str, ...] = EVENT_FIELDS, with_reason: bool = False) -> DataFrame:
     """Parse every message into typed event fields, one row per message.
 
     Repeats are kept and undecodable messages become rows of nulls. ``keep``
     names message columns (such as ``partition`` and ``offset``) to carry
     along; ``fields`` picks the decoded fields a caller needs, so the JSON
     reader converts only those and the time text is parsed only when
-    ``event_time`` is asked for.
+    ``event_time`` is asked for. ``with_reason`` adds a column ``reason``: the
+    first reason why the message is invalid (see :func:`invalid_messages`),
+    null if it is valid.
 
     The payload is decoded exactly once per message. The decoded fields are
     emitted through a one-row generator (``inline``): a later filter on a
@@ -35,9 +37,17 @@ def decode_events(messages: DataFrame, keep: tuple[str, ...] = (),
     would inline the JSON parse once per reference.
     """
     payload = tuple("timestamp" if name == "event_time" else name for name in fields)
-    parsed = messages.select(*keep, parse_event_payload(F.col("value"), payload).alias("_event"))
-    event = F.struct(*[_decoded(name).alias(name) for name in fields])
-    return parsed.select(*keep, F.inline(F.array(event)))
+    event = [_decoded(name).alias(name) for name in fields]
+    if not with_reason:
+        parsed = messages.select(*keep, parse_event_payload(F.col("value"), payload).alias("_event"))
+        return parsed.select(*keep, F.inline(F.array(F.struct(*event))))
+    parsed = messages.select(*keep, F.col("value").isNull().alias("_null_value"),
+                             parse_event_payload(F.col("value"), payload).alias("_event"))
+    unusable = (F.when(F.col("_null_value"), F.lit("null_value"))
+                .when(F.col("_event").isNull() | F.col("_event.malformed").isNotNull(), F.lit("not_object")))
+    decoded = parsed.select(*keep, F.inline(F.array(F.struct(*event, unusable.alias("_unusable")))))
+    missing = [F.when(F.col(name).isNull(), F.lit(name)) for name in fields]
+    return decoded.select(*keep, *fields, F.coalesce("_unusable", *missing).alias("reason"))
 
 
 def _decoded(name: str) -> Column:
@@ -59,17 +69,13 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     Reasons, in the order they are tested: ``null_value``, ``not_object``,
     then the first of ``user_id``, ``product_id``, ``event_type``,
     ``event_time`` that decodes to null. Unknown or oddly spelled event types
-    are valid. Valid messages give no row; repeats are kept.
+    are valid. Valid messages give no row; repeats are kept. Messages that
+    :func:`decode_events` has decoded already, with their position and reason,
+    aren't decoded again.
     """
-    parsed = messages.select("partition", "offset", F.col("value").isNull().alias("_null_value"),
-                             parse_event_payload(F.col("value")).alias("_event"))
-    reason = (F.when(F.col("_null_value"), F.lit("null_value"))
-              .when(F.col("_event").isNull() | F.col("_event.malformed").isNotNull(), F.lit("not_object")))
-    for name in EVENT_FIELDS:
-        reason = reason.when(_decoded(name).isNull(), F.lit(name))
-    # Emitted through a generator so the filter below does not re-parse.
-    reasons = parsed.select("partition", "offset", F.inline(F.array(F.struct(reason.alias("reason")))))
-    return reasons.where(F.col("reason").isNotNull())
+    if "value" in messages.columns:
+        messages = decode_events(messages, keep=("partition", "offset"), with_reason=True)
+    return messages.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
 
 
 def event_type_audit(events: DataFrame) -> DataFrame:

@@ -129,13 +129,19 @@ def archive_events(messages: DataFrame, checkpoint: str, archive: str, quarantin
     Events are compared by their decoded values, with the type normalized, so
     a message sent again in any spelling adds nothing, however late it comes.
     """
+    decoded = decode_events(messages, keep=("partition", "offset"), with_reason=True)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(invalid_messages(batch), quarantine, batch_id)
-        valid = decode_events(batch).dropna(subset=list(EVENT_FIELDS))
-        archive_batch(valid.withColumn("event_type", normalize_event_type(F.col("event_type")))
-                      .withColumn("event_day", utc_day(F.col("event_time"))), archive, batch_id, rows=batch.count())
+        rows = batch.persist()  # decoded once for both tables
+        try:
+            append_batch(invalid_messages(rows), quarantine, batch_id)
+            valid = rows.dropna(subset=list(EVENT_FIELDS))
+            archive_batch(valid.withColumn("event_type", normalize_event_type(F.col("event_type")))
+                          .withColumn("event_day", utc_day(F.col("event_time"))), archive, batch_id, rows=rows.count())
+        finally:
+            rows.unpersist()
 
-    return _foreach_batch(messages, "append", checkpoint, handle, trigger, "event_archive")
+    return _foreach_batch(decoded, "append", checkpoint, handle, trigger, "event_archive")
 
 
 def exact_funnel(messages: DataFrame, checkpoint: str, target: str, width: str = WINDOW_WIDTH,

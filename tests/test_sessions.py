@@ -83,6 +83,23 @@ def test_archive_keeps_an_event_once_over_batches_and_restarts(spark, tmp_path):
     assert len(found) == 2 and spark.read.parquet(aside).count() == 1
 
 
+def test_archive_reads_each_message_once_and_sets_invalid_ones_aside(spark, tmp_path):
+    # Messages made up for the test, most of them broken on purpose; two come twice.
+    event = '{"user_id":1,"product_id":2,"event_type":"click","timestamp":"2026-10-05T12:00:00"}'
+    values = [event, event, None, "broken", "", event.replace("1,", '"1",', 1), event.replace("2,", "null,", 1),
+              event.replace('"click"', "null"), event.replace("2026", "soon"), "broken", "[1]", event.replace("}", ""), "\xff"]
+    rows = [(0, min(i, 11), None if value is None else bytearray(value.encode("latin-1"))) for i, value in enumerate(values)]
+    source, stored, aside = (str(tmp_path / name) for name in ("messages", "archive", "aside"))
+    spark.createDataFrame(rows, "partition int, offset long, value binary").write.parquet(source)
+    query = jobs.archive_events(read_file_stream(spark, source), str(tmp_path / "checkpoint"), stored, aside, trigger="available_now")
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == len(rows)
+    assert read_event_archive(spark, stored).count() == 1
+    assert sorted((r["offset"], r["reason"]) for r in spark.read.parquet(aside).collect()) == [
+        (2, "null_value"), (3, "not_object"), (4, "not_object"), (5, "user_id"), (6, "product_id"), (7, "event_type"),
+        (8, "event_time"), (9, "not_object"), (10, "not_object"), (11, "not_object"), (11, "not_object")]
+
+
 def test_jobs_write_through_a_given_writer(spark, tmp_path):
     source, batches = str(tmp_path / "messages"), []
     value = bytearray(b'{"user_id":1,"product_id":2,"event_type":"click","timestamp":"2026-10-05T12:00:00"}')
