@@ -9,7 +9,7 @@ component that brings all of a shard to the same length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from shoplytics.llm.common import stored
 SHARD_ROWS = 8192
 LINKS = 24  # neighbours of a node on the lowest level; half as many above
 BREADTH = 64  # candidates kept while searching
+BLOCK = 128  # vectors compared with their candidates at a time; more would no longer fit a processor's cache
 INDEX = "shard int, ids array<long>, firsts array<int>, vectors array<double>, sizes array<int>, links array<int>"
 
 
@@ -106,9 +107,15 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
                 yield from _answers(graph, ids, firsts, query_ids[first:first + 512], asked[first:first + 512], k)
 
 
+def _in_blocks(step: Callable[..., np.ndarray], *rows: np.ndarray) -> np.ndarray:
+    """What ``step`` makes of the rows, ``BLOCK`` of them at a time."""
+    return np.concatenate([step(*(part[first:first + BLOCK] for part in rows)) for first in range(0, max(1, len(rows[0])), BLOCK)])
+
+
 def _answers(graph: Graph, ids: np.ndarray, firsts: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
              k: int) -> Iterator[pa.RecordBatch]:
-    nodes = graph.search(np.column_stack([queries, np.zeros(len(queries))]), max(2 * BREADTH, 4 * k))
+    breadth = max(2 * BREADTH, 4 * k)
+    nodes = _in_blocks(lambda part: graph.search(part, breadth), np.column_stack([queries, np.zeros(len(queries))]))
     out: tuple[list, list, list] = ([], [], [])
     for query_id, query, near in zip(query_ids, queries, nodes):
         near = near[near >= 0]
@@ -157,9 +164,10 @@ class Graph:
         nearest = np.argsort(own, axis=1)[:, :BREADTH // 2]
         near = np.where(np.take_along_axis(own, nearest, axis=1) < np.inf, nearest + done, -1)
         if done:
-            near = np.column_stack([near, self.search(self.vectors[new], BREADTH, level, done)])
+            near = np.column_stack([near, _in_blocks(lambda part: self.search(part, BREADTH, level, done), self.vectors[new])])
         links = self.levels[level]
-        links[new] = self._diverse(new, near, links.shape[1])
+        diverse = lambda nodes, near: self._diverse(nodes, near, links.shape[1])
+        links[new] = _in_blocks(diverse, new, near)
         source, column = np.nonzero(links[new] >= 0)
         target = links[new][source, column]
         order = np.lexsort((-(self.vectors[new[source]] * self.vectors[target]).sum(axis=1), target))
@@ -169,11 +177,11 @@ class Graph:
         kept = place < links.shape[1]  # a node weighs its nearest new neighbours against those it has
         offered = np.full((len(nodes), links.shape[1]), -1)
         offered[np.searchsorted(nodes, target[kept]), place[kept]] = source[kept]
-        links[nodes] = self._diverse(nodes, np.column_stack([links[nodes], offered]), links.shape[1])
+        links[nodes] = _in_blocks(diverse, nodes, np.column_stack([links[nodes], offered]))
 
     def _distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Negative inner products of each query with its own row of nodes; infinite for none."""
-        return np.where(nodes < 0, np.inf, -np.matmul(self.vectors[nodes], queries[:, :, None])[:, :, 0])
+        return np.where(nodes < 0, np.inf, -np.matmul(self.vectors.take(nodes, axis=0), queries[:, :, None])[:, :, 0])
 
     def _diverse(self, nodes: np.ndarray, near: np.ndarray, size: int) -> np.ndarray:
         """Up to ``size`` neighbours for each node, leaving out those nearer to a chosen one than to the node.
@@ -186,7 +194,8 @@ class Graph:
         distance = self._distances(self.vectors[nodes], near)
         order = np.argsort(distance, axis=1)
         near, distance = np.take_along_axis(near, order, axis=1), np.take_along_axis(distance, order, axis=1)
-        between = -np.matmul(self.vectors[near], self.vectors[near].transpose(0, 2, 1))
+        vectors = self.vectors.take(near, axis=0)
+        between = -np.matmul(vectors, vectors.transpose(0, 2, 1))
         chosen = np.zeros(near.shape, bool)
         for i in range(near.shape[1]):
             covered = (chosen & (between[:, i] < distance[:, i:i + 1])).any(axis=1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -96,3 +97,15 @@ def test_nearest_vectors_have_high_recall_and_exact_ties(spark, monkeypatch):
     few = nearest.nearest_vectors(frame.where("vec_id < 5"), frame.where("vec_id = 0"), k=20)
     assert few.count() == 4
     assert nearest.nearest_vectors(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_a_graph_is_built_in_small_blocks_and_does_not_depend_on_their_size(monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(3000, 32))
+    tracemalloc.start()
+    graph = nearest.Graph.build(vectors)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 50e6  # comparing all new vectors at once takes 130 MB
+    monkeypatch.setattr(nearest, "BLOCK", len(vectors))
+    assert all(map(np.array_equal, graph.levels, nearest.Graph.build(vectors).levels))
+    assert [level.tolist() for level in nearest.Graph.build(vectors[:1]).levels] == [[[-1] * nearest.LINKS]]
